@@ -6,10 +6,14 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from trailpulse.operators import cleaning, usage
-from trailpulse.plans.sql_fragments import clean_feed_sql, counter_readings_sql, trail_map_sql
-from trailpulse.schemas import ALL_FEEDS, BIDIRECTIONAL, INFRARED, OBJECTS, VIBRATION, WEATHER, WIFI, FeedSpec
+from pyspark.sql import functions as F
+
+from trailpulse.operators import cleaning, readings, usage
+from trailpulse.plans.sql_fragments import clean_feed_sql, counter_readings_sql, parse_datetime_sql, trail_map_sql
+from trailpulse.schemas import (ALL_FEEDS, BIDIRECTIONAL, INFRARED, OBJECTS, STACK_ORDER, VIBRATION, WEATHER, WIFI,
+                                FeedSpec)
+from trailpulse.session import output_root
+from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
 
 # Default query hour of the usage reports; the record always spans it.
@@ -72,8 +76,7 @@ VALIDATE_FEEDS_SQL = " UNION ALL ".join(
     f"""SELECT '{spec.table}' AS feed, seq, dev_id, datetime AS datetime_text,
        CASE WHEN dev_id IS NULL THEN 'no_device' ELSE 'bad_datetime' END AS reason
 FROM {spec.table}
-WHERE dev_id IS NULL OR (CASE WHEN regexp_full_match(datetime, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}} \\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}}$')
-                         THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END) IS NULL""" for spec in ALL_FEEDS)
+WHERE dev_id IS NULL OR ({parse_datetime_sql("datetime")}) IS NULL""" for spec in ALL_FEEDS)
 
 
 def null_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,3 +145,265 @@ SELECT trail_id, site, name, CASE WHEN has THEN dev_id END AS dev_id, CASE WHEN
        CASE WHEN NOT has THEN 'no_sensor' WHEN av - bv IS NULL THEN 'no_reading'
             WHEN av - bv < 0 THEN 'negative' ELSE 'ok' END AS outcome
 FROM j"""
+
+
+# ---------------------------------------------------------------- readings
+
+DEFAULT_SLICE_START = dt.datetime(2024, 2, 1)
+DEFAULT_SLICE_DAYS = 3
+DEFAULT_FREQ = "W"
+DEFAULT_WEEKDAY = "Sunday"
+DEFAULT_DEVICE = "fpc-0a17"
+DEFAULT_MEASURE = "nonNegDifCount1"
+DEFAULT_OCCUPANCY_AT = dt.datetime(2024, 2, 29, 10, 0, 0)
+DEFAULT_WEAR_THRESHOLD = 100
+
+
+def _ts(value: dt.datetime) -> str:
+    return f"TIMESTAMP '{value:%Y-%m-%d %H:%M:%S}'"
+
+
+def first_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One cleaned two-channel reading per device and hour, the earliest uploaded."""
+    return readings.first_reading(clean_bidirectional(spark, base_dir))
+
+
+FIRST_READING_SQL = f"""
+SELECT dev_id, datetime, seq, count1, count2, nonNegDifCount1, nonNegDifCount2, nonNegDigActivity, site
+FROM ({CLEAN_BIDIRECTIONAL_SQL})
+QUALIFY row_number() OVER (PARTITION BY dev_id, datetime ORDER BY seq) = 1"""
+
+
+def time_slice(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_SLICE_START,
+               days: int = DEFAULT_SLICE_DAYS) -> DataFrame:
+    """Cleaned two-channel readings from ``start`` through ``start + days`` days."""
+    return readings.time_slice(clean_bidirectional(spark, base_dir), start, days)
+
+
+TIME_SLICE_SQL = f"""
+SELECT * FROM ({CLEAN_BIDIRECTIONAL_SQL})
+WHERE datetime BETWEEN {_ts(DEFAULT_SLICE_START)} AND {_ts(DEFAULT_SLICE_START + dt.timedelta(days=DEFAULT_SLICE_DAYS))}"""
+
+
+def period_totals(spark: SparkSession, base_dir: str, freq: str = DEFAULT_FREQ) -> DataFrame:
+    """Two-channel counter totals per device and calendar period."""
+    return readings.period_totals(clean_bidirectional(spark, base_dir), freq, BIDIRECTIONAL.kept)
+
+
+_BIDIR_SUMS = ", ".join(f"CAST(coalesce(s.{c}, 0) AS BIGINT) AS {c}" for c in BIDIRECTIONAL.kept)
+PERIOD_TOTALS_SQL = f"""
+WITH c AS ({CLEAN_BIDIRECTIONAL_SQL}),
+l AS (SELECT *, CAST(date_trunc('week', datetime) + INTERVAL 6 DAY AS TIMESTAMP) AS period FROM c),
+s AS (SELECT dev_id, period, {", ".join(f"sum({c}) AS {c}" for c in BIDIRECTIONAL.kept)} FROM l GROUP BY dev_id, period),
+b AS (SELECT dev_id, max(site) AS site, min(period) AS lo, max(period) AS hi FROM l GROUP BY dev_id),
+sp AS (SELECT dev_id, site, unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS period FROM b)
+SELECT sp.dev_id, CAST(sp.period AS TIMESTAMP) AS period, CAST(sp.period AS DATE) AS date, dayname(sp.period) AS day_name,
+       {_BIDIR_SUMS}, sp.site
+FROM sp LEFT JOIN s ON s.dev_id = sp.dev_id AND s.period = sp.period"""
+
+
+def _stack_parts(spark: SparkSession, base_dir: str) -> list[tuple[FeedSpec, DataFrame]]:
+    return [(spec, cleaned(spark, base_dir, spec)) for spec in STACK_ORDER]
+
+
+def all_device_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned readings of five feeds stacked, a device kept only in the last family that lists it."""
+    measures = readings.stacked_measures(STACK_ORDER)
+    stacked = readings.stack_families(_stack_parts(spark, base_dir), measures)
+    return stacked.select("family", "seq", "dev_id", "datetime", "site", *measures)
+
+
+def device_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals of every measure per device across five cleaned feeds, gap days as 0."""
+    measures = readings.stacked_measures(STACK_ORDER)
+    parts = [(spec, readings.daily_totals(df, spec.kept)) for spec, df in _stack_parts(spark, base_dir)]
+    stacked = readings.stack_families(parts, measures)
+    return stacked.select("family", "dev_id", "site", "date", "day_name", *measures)
+
+
+def filter_weekday(spark: SparkSession, base_dir: str, day: str = DEFAULT_WEEKDAY) -> DataFrame:
+    """Daily device totals on one weekday only (full English name, exact case)."""
+    return device_daily_rollup(spark, base_dir).filter(F.col("day_name") == day)
+
+
+def _stack_sql(per_family: dict[str, str], columns_of, key_cols: str) -> str:
+    measures = readings.stacked_measures(STACK_ORDER)
+    parts = []
+    for rank, spec in enumerate(STACK_ORDER):
+        cols = ", ".join(columns_of(spec, c) for c in measures)
+        parts.append(f"SELECT '{spec.family}' AS family, {rank} AS rnk, {key_cols}, {cols} FROM ({per_family[spec.family]})")
+    union = " UNION ALL ".join(parts)
+    return f"""SELECT family, {key_cols}, {", ".join(measures)} FROM ({union})
+QUALIFY rnk = max(rnk) OVER (PARTITION BY dev_id)"""
+
+
+def _null_or(spec: FeedSpec, column: str) -> str:
+    if column in spec.kept:
+        return column
+    for other in STACK_ORDER:
+        if column in other.kept:
+            sql_type = "DOUBLE" if other.dtype(column).typeName() == "double" else "BIGINT"
+            return f"CAST(NULL AS {sql_type}) AS {column}"
+    raise KeyError(column)
+
+
+ALL_DEVICE_READINGS_SQL = _stack_sql({spec.family: clean_feed_sql(spec) for spec in STACK_ORDER}, _null_or,
+                                     "seq, dev_id, datetime, site")
+
+
+def _daily_sql(spec: FeedSpec) -> str:
+    sums = ", ".join(f"sum({c}) AS {c}" for c in spec.kept)
+    outs = ", ".join(f"CAST(coalesce(d.{c}, 0) AS {'DOUBLE' if spec.dtype(c).typeName() == 'double' else 'BIGINT'}) AS {c}"
+                     for c in spec.kept)
+    return f"""
+WITH c AS ({clean_feed_sql(spec)}),
+d AS (SELECT dev_id, CAST(datetime AS DATE) AS date, {sums} FROM c GROUP BY 1, 2),
+b AS (SELECT dev_id, max(site) AS site, min(CAST(datetime AS DATE)) AS lo, max(CAST(datetime AS DATE)) AS hi FROM c GROUP BY 1),
+sp AS (SELECT dev_id, site, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b)
+SELECT sp.dev_id, sp.site, sp.date, dayname(sp.date) AS day_name, {outs}
+FROM sp LEFT JOIN d ON d.dev_id = sp.dev_id AND d.date = sp.date"""
+
+
+DEVICE_DAILY_ROLLUP_SQL = _stack_sql({spec.family: _daily_sql(spec) for spec in STACK_ORDER}, _null_or,
+                                     "dev_id, site, date, day_name")
+FILTER_WEEKDAY_SQL = f"SELECT * FROM ({DEVICE_DAILY_ROLLUP_SQL}) WHERE day_name = '{DEFAULT_WEEKDAY}'"
+
+
+def device_reading_at(spark: SparkSession, base_dir: str, dev_id: str = DEFAULT_DEVICE,
+                      measure: str = DEFAULT_MEASURE, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One measure of one device at exactly one hour, from that device's cleaned feed."""
+    parts = [(spec, cleaned(spark, base_dir, spec)) for spec in ALL_FEEDS]
+    return readings.device_value_at(parts, dev_id, measure, at)
+
+
+DEVICE_READING_AT_SQL = f"""
+SELECT '{DEFAULT_DEVICE}' AS dev_id, '{DEFAULT_MEASURE}' AS measure, {_ts(DEFAULT_AS_OF)} AS at,
+       v AS value, CASE WHEN v IS NULL THEN 'no_reading' ELSE 'ok' END AS outcome
+FROM (SELECT (SELECT CAST({DEFAULT_MEASURE} AS DOUBLE) FROM ({CLEAN_BIDIRECTIONAL_SQL})
+              WHERE dev_id = '{DEFAULT_DEVICE}' AND datetime = {_ts(DEFAULT_AS_OF)} ORDER BY seq LIMIT 1) AS v)"""
+
+
+def split_by_device(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store cleaned two-channel readings as one folder per device; rows written per device."""
+    root = out_root or output_root(spark)
+    run = new_run_id()
+    data = clean_bidirectional(spark, base_dir)
+    path = write_snapshot(data, root, "bidir_by_device", run, partition_by=["dev_id"])
+    stored = spark.read.schema(data.schema).parquet(path)
+    return stored.groupBy("dev_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+SPLIT_BY_DEVICE_SQL = f"SELECT dev_id, count(*) AS rows FROM ({CLEAN_BIDIRECTIONAL_SQL}) GROUP BY dev_id"
+
+
+def clean_all_feeds(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Clean all six feeds, store cleaned tables (by reading date) and quarantined rows; counts per feed.
+
+    Each run writes fresh snapshots and commits them, so a rerun replaces
+    what readers see.  The returned counts are read back from what was stored.
+    """
+    root = out_root or output_root(spark)
+    run = new_run_id()
+    reports = []
+    for spec in ALL_FEEDS:
+        raw = read_table(spark, base_dir, spec.table)
+        clean_path = write_snapshot(cleaning.clean_feed(raw, spec).withColumn("date", F.to_date("datetime")),
+                                    root, f"clean_{spec.family}", run, partition_by=["date"])
+        bad_path = write_snapshot(cleaning.quarantine(raw, spec.table), root, f"quarantine_{spec.family}", run)
+        family = F.lit(spec.family).alias("family")
+        counts = (raw.agg(F.count(F.lit(1)).alias("rows_in")).select(family, "rows_in")
+                  .join(spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
+                        .select(family, "rows_quarantined"), "family")
+                  .join(spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows_out"))
+                        .select(family, "rows_out"), "family"))
+        reports.append(counts)
+    return reduce(DataFrame.unionByName, reports)
+
+
+CLEAN_ALL_FEEDS_SQL = " UNION ALL ".join(
+    f"""SELECT '{spec.family}' AS family, (SELECT count(*) FROM {spec.table}) AS rows_in,
+       (SELECT count(*) FROM {spec.table} WHERE dev_id IS NULL OR ({parse_datetime_sql('datetime')}) IS NULL) AS rows_quarantined,
+       (SELECT count(*) FROM ({clean_feed_sql(spec)})) AS rows_out""" for spec in ALL_FEEDS)
+
+
+# ------------------------------------------------------------ trail usage
+
+def trail_riders(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Riders on every trail during hour ``at``."""
+    return usage.trail_riders(trail_sensor_map(spark, base_dir), counter_readings(spark, base_dir), at)
+
+
+TRAIL_RIDERS_SQL = f"""
+WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL}),
+j AS (SELECT m.*, (m.dev_id IS NOT NULL AND m.metric IS NOT NULL) AS has,
+             CASE m.counter WHEN 'nonNegDifCount1' THEN r.nonNegDifCount1 WHEN 'nonNegDifCount2' THEN r.nonNegDifCount2
+                            WHEN 'nonNegPeopleCount' THEN r.nonNegPeopleCount END AS v
+      FROM m LEFT JOIN r ON r.fam = m.fam AND r.dev_id = m.dev_id AND r.datetime = {_ts(DEFAULT_AS_OF)})
+SELECT trail_id, site, name, CASE WHEN has THEN dev_id END AS dev_id, CASE WHEN has THEN counter END AS counter,
+       {_ts(DEFAULT_AS_OF)} AS at, CASE WHEN has THEN v END AS riders,
+       CASE WHEN NOT has THEN 'no_sensor' WHEN v IS NULL THEN 'no_reading' ELSE 'ok' END AS outcome
+FROM j"""
+
+
+def wear_alerts(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                threshold: int = DEFAULT_WEAR_THRESHOLD) -> DataFrame:
+    """Trails whose riders since maintenance reached ``threshold`` at ``as_of``."""
+    return usage.wear_alerts(trail_wear(spark, base_dir, as_of), threshold)
+
+
+WEAR_ALERTS_SQL = f"""SELECT trail_id, site, name, riders FROM ({TRAIL_WEAR_SQL})
+WHERE outcome = 'ok' AND riders >= {DEFAULT_WEAR_THRESHOLD}"""
+
+
+def park_occupancy(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_OCCUPANCY_AT,
+                   cutoff: dt.datetime = usage.OCCUPANCY_CUTOFF) -> DataFrame:
+    """Wi-Fi occupancy of each park at hour ``at`` (shifted 14 hours before ``cutoff``)."""
+    return usage.park_occupancy(clean_wifi(spark, base_dir), at, cutoff)
+
+
+_LOOKUP_AT = DEFAULT_OCCUPANCY_AT + dt.timedelta(hours=usage.OCCUPANCY_SHIFT_HOURS) \
+    if DEFAULT_OCCUPANCY_AT < usage.OCCUPANCY_CUTOFF else DEFAULT_OCCUPANCY_AT
+PARK_OCCUPANCY_SQL = f"""
+WITH c AS ({CLEAN_WIFI_SQL}),
+f AS (SELECT site, dev_id, current FROM c WHERE datetime = {_ts(_LOOKUP_AT)}
+      QUALIFY row_number() OVER (PARTITION BY site ORDER BY seq) = 1)
+SELECT s.site, {_ts(DEFAULT_OCCUPANCY_AT)} AS requested_at, {_ts(_LOOKUP_AT)} AS lookup_at,
+       CASE WHEN f.current IS NOT NULL THEN f.dev_id END AS dev_id, f.current AS occupancy,
+       CASE WHEN f.current IS NOT NULL THEN 'ok' ELSE 'no_reading' END AS outcome
+FROM (SELECT DISTINCT site FROM c) s LEFT JOIN f ON f.site = s.site"""
+
+
+def hourly_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return usage.hourly_trail_riders(trail_sensor_map(spark, base_dir), counter_readings(spark, base_dir))
+
+
+def trail_daily_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Riders per trail per calendar day over the whole record."""
+    return usage.trail_daily_riders(hourly_riders(spark, base_dir))
+
+
+_HOURLY_RIDERS_SQL = f"""
+WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL})
+SELECT m.trail_id, r.datetime AS hour,
+       CASE m.counter WHEN 'nonNegDifCount1' THEN r.nonNegDifCount1 WHEN 'nonNegDifCount2' THEN r.nonNegDifCount2
+                      WHEN 'nonNegPeopleCount' THEN r.nonNegPeopleCount END AS riders
+FROM m JOIN r ON r.fam = m.fam AND r.dev_id = m.dev_id
+WHERE m.dev_id IS NOT NULL AND m.metric IS NOT NULL"""
+
+TRAIL_DAILY_RIDERS_SQL = f"""
+WITH h AS ({_HOURLY_RIDERS_SQL}),
+d AS (SELECT trail_id, CAST(hour AS DATE) AS date, sum(riders) AS riders FROM h GROUP BY 1, 2),
+b AS (SELECT trail_id, min(date) AS lo, max(date) AS hi FROM d GROUP BY 1),
+sp AS (SELECT trail_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b)
+SELECT sp.trail_id, sp.date, CAST(coalesce(d.riders, 0) AS BIGINT) AS riders
+FROM sp LEFT JOIN d ON d.trail_id = sp.trail_id AND d.date = sp.date"""
+
+
+def hourly_traffic_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of hourly riders per trail."""
+    return usage.traffic_quantiles(hourly_riders(spark, base_dir))
+
+
+HOURLY_TRAFFIC_EXACT_SQL = f"""
+SELECT trail_id, count(*) AS n, list(riders ORDER BY riders) AS sorted_values
+FROM ({_HOURLY_RIDERS_SQL}) WHERE riders IS NOT NULL GROUP BY trail_id"""
