@@ -41,7 +41,7 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str],
-                 block: Column) -> DataFrame:
+                 block: Column, null_keys: bool = False) -> DataFrame:
     """Replace each NULL in ``columns`` by the last earlier non-NULL value of its key group.
 
     "Earlier" follows ``order``.  One window over a whole key group would put
@@ -50,6 +50,8 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     filled on its own, the last non-NULL value of every block is carried
     forward over the small block table, and the carried values fill what is
     still NULL at the start of each block.  Leading NULLs of a group stay.
+    Set ``null_keys`` when a key may be NULL (NULL keys then form a group);
+    otherwise plain equality keeps the join on the fill's own partitioning.
     """
     keys, order, columns = list(keys), list(order), list(columns)
     blocked = df.withColumn("_blk", block)
@@ -65,8 +67,13 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     carried = tails.select(*keys, "_blk",
                            *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns])
 
-    joined = local.join(carried, [*keys, "_blk"], "left")
-    return joined.select(*others, *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) for c in columns])
+    carried = carried.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_blk").alias("_key_blk"),
+                             *[f"_carry_{c}" for c in columns])
+    same = (lambda a, b: a.eqNullSafe(b)) if null_keys else (lambda a, b: a == b)
+    match = [same(local[k], carried[f"_key_{k}"]) for k in keys] + [local["_blk"] == carried["_key_blk"]]
+    joined = local.join(carried, match, "left")
+    return joined.select(*[local[c] for c in others],
+                         *[F.coalesce(local[c], carried[f"_carry_{c}"]).alias(c) for c in columns]).drop("_blk")
 
 
 def _is_floating(spec: FeedSpec, column: str) -> bool:
