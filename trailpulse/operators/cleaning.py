@@ -41,7 +41,7 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str],
-                 block: Column, null_keys: bool = False) -> DataFrame:
+                 block: Column, null_keys: bool = False, initial: DataFrame | None = None) -> DataFrame:
     """Replace each NULL in ``columns`` by the last earlier non-NULL value of its key group.
 
     "Earlier" follows ``order``.  One window over a whole key group would put
@@ -52,6 +52,8 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     still NULL at the start of each block.  Leading NULLs of a group stay.
     Set ``null_keys`` when a key may be NULL (NULL keys then form a group);
     otherwise plain equality keeps the join on the fill's own partitioning.
+    ``initial`` (keys and columns) holds values known from before the first
+    row of each group, e.g. from history that is not being recomputed.
     """
     keys, order, columns = list(keys), list(order), list(columns)
     blocked = df.withColumn("_blk", block)
@@ -63,7 +65,11 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     position = F.struct(*order)
     tails = blocked.groupBy(*keys, "_blk").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    if initial is not None:
+        blk_type = tails.schema["_blk"].dataType
+        tails = tails.unionByName(initial.select(*keys, F.lit(None).cast(blk_type).alias("_blk"), *columns))
+    before = (Window.partitionBy(*keys).orderBy(F.col("_blk").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
     carried = tails.select(*keys, "_blk",
                            *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns])
 
@@ -92,7 +98,23 @@ def clamp_expressions(spec: FeedSpec) -> dict[str, Column]:
     return exprs
 
 
-def clean_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def last_values(parsed_valid: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Last non-NULL value of each column per device, by (datetime, seq): the fill carried into later rows."""
+    position = F.struct("datetime", "seq")
+    return parsed_valid.groupBy("dev_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
+
+
+def _valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    kept = spec.kept
+    parsed = parse_readings(raw.select("seq", "dev_id", "datetime", *kept, "site"))
+    valid = parsed.filter(F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
+    measures = {c: (F.when(~F.isnan(c), F.col(c)) if _is_floating(spec, c) else F.col(c)) for c in kept}
+    return valid.select("seq", "dev_id", F.col("_ts").alias("datetime"),
+                        *[e.alias(c) for c, e in measures.items()], "site")
+
+
+def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None) -> DataFrame:
     """Cleaned rows of one raw feed: ``seq, dev_id, datetime, <kept measures>, site``.
 
     Rows without a device or with an invalid reading time are left out (see
@@ -100,15 +122,17 @@ def clean_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     NULL measure (NaN counts as NULL) takes the last earlier value; dropped
     columns go; rows equal in device, time, site and every kept measure
     collapse to the lowest seq; then the feed's clamps apply.
+
+    ``before`` optionally holds raw rows that precede every row of ``raw``
+    for the same device (earlier reading time): they are not cleaned again
+    but supply the values carried into the first gaps, which lets a stream
+    recompute only the days a late upload touched.
     """
     kept = spec.kept
-    parsed = parse_readings(raw.select("seq", "dev_id", "datetime", *kept, "site"))
-    valid = parsed.filter(F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
-    measures = {c: (F.when(~F.isnan(c), F.col(c)) if _is_floating(spec, c) else F.col(c)) for c in kept}
-    valid = valid.select("seq", "dev_id", F.col("_ts").alias("datetime"), *[e.alias(c) for c, e in measures.items()],
-                         "site")
+    valid = _valid_rows(raw, spec)
+    initial = last_values(_valid_rows(before, spec), kept) if before is not None else None
     day = F.to_date("datetime")
-    filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=day)
+    filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=day, initial=initial)
     # The reading date is implied by the time; grouping by it too lets the
     # repeat removal reuse the (device, date) partitioning of the fill.
     deduped = (filled.withColumn("_day", day)
