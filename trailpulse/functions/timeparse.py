@@ -22,9 +22,13 @@ def _parts(text: Column, pattern: str, count: int) -> list[Column]:
 
 
 def parse_datetime_text(text: Column) -> Column:
-    """``yyyy-M-d H:m:s`` text to TIMESTAMP_NTZ; NULL for anything else."""
-    y, mo, d, h, mi, s = _parts(text, DATETIME_PATTERN, 6)
-    return F.when(text.rlike(DATETIME_PATTERN) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    """``yyyy-M-d H:m:s`` text to TIMESTAMP_NTZ; NULL for anything else.
+
+    One pattern match checks the shape; one split then yields all six fields.
+    """
+    parts = F.split(text, "[- :]")
+    y, mo, d, h, mi, s = [F.get(parts, i).try_cast("int") for i in range(6)]
+    return F.when(text.rlike(DATETIME_PATTERN), F.when(s < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)))
 
 
 def parse_date_text(text: Column) -> Column:

@@ -40,20 +40,42 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
             .select(F.lit(feed).alias("feed"), "seq", "dev_id", F.col("datetime").alias("datetime_text"), "reason"))
 
 
+def order_key(df: DataFrame, order: Sequence[str]) -> Column:
+    """One orderable number for an ordering by ``order`` (one integer column, or a timestamp then an integer).
+
+    A single fixed-width key lets ``max_by`` aggregate in a hash table with a
+    map-side combine, where a struct key would force a sort-based aggregate.
+    Timestamp then integer becomes ``micros * 2^64 + (integer + 2^63)`` as
+    DECIMAL(38,0), which preserves the order exactly.
+    """
+    order = list(order)
+    if len(order) == 1:
+        return F.col(order[0])
+    ts, tiebreak = order
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz")).cast("decimal(38,0)")
+    shifted = F.col(tiebreak).cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)")
+    return (micros * F.lit(str(2 ** 64)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
 def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str],
-                 block: Column, null_keys: bool = False, initial: DataFrame | None = None) -> DataFrame:
+                 block: Column, null_keys: bool = False, initial: DataFrame | None = None,
+                 keep_block: bool = False) -> DataFrame:
     """Replace each NULL in ``columns`` by the last earlier non-NULL value of its key group.
 
-    "Earlier" follows ``order``.  One window over a whole key group would put
-    a busy device into a single task, so the group is cut into blocks
-    (``block`` must grow with ``order``, e.g. the reading date): each block is
-    filled on its own, the last non-NULL value of every block is carried
-    forward over the small block table, and the carried values fill what is
-    still NULL at the start of each block.  Leading NULLs of a group stay.
-    Set ``null_keys`` when a key may be NULL (NULL keys then form a group);
-    otherwise plain equality keeps the join on the fill's own partitioning.
-    ``initial`` (keys and columns) holds values known from before the first
-    row of each group, e.g. from history that is not being recomputed.
+    "Earlier" follows ``order`` (one integer column, or a timestamp and an
+    integer tie-break).  One window over a whole key group would put a busy
+    device into a single task, so the group is cut into blocks (``block`` must
+    grow with ``order``, e.g. the reading date): each block is filled on its
+    own, the last non-NULL value of every block (a hash aggregate, combined
+    map-side) is carried forward over the small block table, and the carried
+    values fill what is still NULL at the start of each block.  Leading NULLs
+    of a group stay.  Set ``null_keys`` when a key may be NULL (NULL keys then
+    form a group); otherwise plain equality keeps the join on the fill's own
+    partitioning.  ``initial`` (keys and columns) holds values known from
+    before the first row of each group, e.g. from history that is not being
+    recomputed.  ``keep_block`` keeps the ``_blk`` column, whose partitioning
+    a following aggregation can reuse.
     """
     keys, order, columns = list(keys), list(order), list(columns)
     blocked = df.withColumn("_blk", block)
@@ -62,7 +84,7 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     others = [c for c in blocked.columns if c not in columns]
     local = blocked.select(*others, *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in columns])
 
-    position = F.struct(*order)
+    position = order_key(blocked, order)
     tails = blocked.groupBy(*keys, "_blk").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
     if initial is not None:
@@ -70,16 +92,15 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
         tails = tails.unionByName(initial.select(*keys, F.lit(None).cast(blk_type).alias("_blk"), *columns))
     before = (Window.partitionBy(*keys).orderBy(F.col("_blk").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = tails.select(*keys, "_blk",
+    carried = tails.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_blk").alias("_key_blk"),
                            *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns])
 
-    carried = carried.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_blk").alias("_key_blk"),
-                             *[f"_carry_{c}" for c in columns])
     same = (lambda a, b: a.eqNullSafe(b)) if null_keys else (lambda a, b: a == b)
     match = [same(local[k], carried[f"_key_{k}"]) for k in keys] + [local["_blk"] == carried["_key_blk"]]
     joined = local.join(carried, match, "left")
-    return joined.select(*[local[c] for c in others],
-                         *[F.coalesce(local[c], carried[f"_carry_{c}"]).alias(c) for c in columns]).drop("_blk")
+    out = joined.select(*[local[c] for c in others],
+                        *[F.coalesce(local[c], carried[f"_carry_{c}"]).alias(c) for c in columns])
+    return out if keep_block else out.drop("_blk")
 
 
 def _is_floating(spec: FeedSpec, column: str) -> bool:
@@ -100,7 +121,7 @@ def clamp_expressions(spec: FeedSpec) -> dict[str, Column]:
 
 def last_values(parsed_valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Last non-NULL value of each column per device, by (datetime, seq): the fill carried into later rows."""
-    position = F.struct("datetime", "seq")
+    position = order_key(parsed_valid, ["datetime", "seq"])
     return parsed_valid.groupBy("dev_id").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
 
@@ -131,13 +152,11 @@ def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None)
     kept = spec.kept
     valid = _valid_rows(raw, spec)
     initial = last_values(_valid_rows(before, spec), kept) if before is not None else None
-    day = F.to_date("datetime")
-    filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=day, initial=initial)
-    # The reading date is implied by the time; grouping by it too lets the
-    # repeat removal reuse the (device, date) partitioning of the fill.
-    deduped = (filled.withColumn("_day", day)
-               .groupBy("dev_id", "_day", "datetime", "site", *kept)
-               .agg(F.min("seq").alias("seq")))
+    filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=F.to_date("datetime"),
+                          initial=initial, keep_block=True)
+    # The block (reading date) is implied by the time; grouping by it too lets
+    # the repeat removal reuse the (device, date) partitioning of the fill.
+    deduped = filled.groupBy("dev_id", "_blk", "datetime", "site", *kept).agg(F.min("seq").alias("seq"))
     clamped = deduped.withColumns(clamp_expressions(spec))
     return clamped.select("seq", "dev_id", "datetime", *kept, "site")
 
