@@ -161,6 +161,12 @@ def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None)
     return clamped.select("seq", "dev_id", "datetime", *kept, "site")
 
 
+def valid_devices(raw: DataFrame) -> DataFrame:
+    """Devices with at least one row that cleaning keeps (exactly the devices of the cleaned feed)."""
+    parsed = parse_readings(raw.select("dev_id", "datetime"))
+    return parsed.filter(F.col("dev_id").isNotNull() & F.col("_ts").isNotNull()).select("dev_id").distinct()
+
+
 def null_check(raw: DataFrame, feed: str) -> DataFrame:
     """Per column of a raw feed: rows, missing cells (NULL, or NaN in floating columns) and whether any."""
     fields = raw.schema.fields

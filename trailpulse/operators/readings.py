@@ -128,12 +128,15 @@ def daily_totals(cleaned: DataFrame, measures: Sequence[str]) -> DataFrame:
                     *[F.coalesce(F.col(c), F.lit(0).cast(cleaned.schema[c].dataType)).alias(c) for c in measures]))
 
 
-def stack_families(parts: Sequence[tuple[FeedSpec, DataFrame]], all_measures: Sequence[str]) -> DataFrame:
+def stack_families(parts: Sequence[tuple[FeedSpec, DataFrame]], all_measures: Sequence[str],
+                   devices: Sequence[DataFrame] | None = None) -> DataFrame:
     """Stack per-family tables; a dev_id present in several families keeps only the last family's rows.
 
     The device-to-family decision is made on the small table of distinct
     (device, family rank) pairs and applied with a join, so no device's rows
-    need to meet in one task.
+    need to meet in one task.  ``devices`` optionally gives, per part, a
+    table of the devices that part holds (cheaper to compute than the part
+    itself, e.g. from raw rows); by default they are taken from the parts.
     """
     ranked = []
     for rank, (spec, df) in enumerate(parts):
@@ -143,7 +146,12 @@ def stack_families(parts: Sequence[tuple[FeedSpec, DataFrame]], all_measures: Se
                                 *[c for c in df.columns if c not in all_measures],
                                 *[e.alias(c) for c, e in cols.items()]))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
-    owner = stacked.select("dev_id", "_rank").distinct().groupBy("dev_id").agg(F.max("_rank").alias("_rank"))
+    if devices is None:
+        present = stacked.select("dev_id", "_rank")
+    else:
+        present = reduce(DataFrame.unionByName, [d.select("dev_id", F.lit(rank).alias("_rank"))
+                                                 for rank, d in enumerate(devices)])
+    owner = present.groupBy("dev_id").agg(F.max("_rank").alias("_rank"))
     return stacked.join(owner, ["dev_id", "_rank"], "left_semi").drop("_rank")
 
 

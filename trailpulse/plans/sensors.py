@@ -206,10 +206,14 @@ def _stack_parts(spark: SparkSession, base_dir: str) -> list[tuple[FeedSpec, Dat
     return [(spec, cleaned(spark, base_dir, spec)) for spec in STACK_ORDER]
 
 
+def _stack_devices(spark: SparkSession, base_dir: str) -> list[DataFrame]:
+    return [cleaning.valid_devices(read_table(spark, base_dir, spec.table)) for spec in STACK_ORDER]
+
+
 def all_device_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned readings of five feeds stacked, a device kept only in the last family that lists it."""
     measures = readings.stacked_measures(STACK_ORDER)
-    stacked = readings.stack_families(_stack_parts(spark, base_dir), measures)
+    stacked = readings.stack_families(_stack_parts(spark, base_dir), measures, _stack_devices(spark, base_dir))
     return stacked.select("family", "seq", "dev_id", "datetime", "site", *measures)
 
 
@@ -217,7 +221,7 @@ def device_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily totals of every measure per device across five cleaned feeds, gap days as 0."""
     measures = readings.stacked_measures(STACK_ORDER)
     parts = [(spec, readings.daily_totals(df, spec.kept)) for spec, df in _stack_parts(spark, base_dir)]
-    stacked = readings.stack_families(parts, measures)
+    stacked = readings.stack_families(parts, measures, _stack_devices(spark, base_dir))
     return stacked.select("family", "dev_id", "site", "date", "day_name", *measures)
 
 
