@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailpulse.operators import cleaning, readings, usage
+from trailpulse.operators import cleaning, forecast, readings, usage
 from trailpulse.plans.sql_fragments import clean_feed_sql, counter_readings_sql, parse_datetime_sql, trail_map_sql
 from trailpulse.schemas import (ALL_FEEDS, BIDIRECTIONAL, INFRARED, OBJECTS, STACK_ORDER, VIBRATION, WEATHER, WIFI,
                                 FeedSpec)
@@ -411,3 +411,11 @@ def hourly_traffic_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 HOURLY_TRAFFIC_EXACT_SQL = f"""
 SELECT trail_id, count(*) AS n, list(riders ORDER BY riders) AS sorted_values
 FROM ({_HOURLY_RIDERS_SQL}) WHERE riders IS NOT NULL GROUP BY trail_id"""
+
+
+def trail_traffic_forecast(spark: SparkSession, base_dir: str, horizon_hours: int = 168) -> DataFrame:
+    """Next week's hourly riders per trail from counter history and park weather."""
+    trail_map = trail_sensor_map(spark, base_dir)
+    weather = forecast.site_weather(clean_weather(spark, base_dir))
+    return forecast.fit_and_forecast(hourly_riders(spark, base_dir), trail_map, weather,
+                                     horizon_hours=horizon_hours)
