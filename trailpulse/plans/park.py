@@ -8,10 +8,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailpulse.operators import accounts, clock, maintenance, trails, volunteers
+from trailpulse.operators import accounts, clock, condition, maintenance, trails, volunteers
 from trailpulse.plans import sensors
 from trailpulse.plans.sql_fragments import parse_datetime_sql, trail_map_sql
-from trailpulse.session import output_root
+from trailpulse.session import output_root, workspace_dir
 from trailpulse.sources import geojson
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
@@ -475,3 +475,22 @@ def complete_maintenance(spark: SparkSession, base_dir: str, out_root: str | Non
         root, "trails_after_completion", run)
     return spark.read.parquet(result_path)
 
+
+
+# ---------------------------------------------------------- condition model
+
+def condition_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trail-day features and labels of the condition model."""
+    posts = trails.status_posts(read_table(spark, base_dir, "form_posts")).join(
+        read_table(spark, base_dir, "form_posts").select("post_id", "posted_at"), "post_id")
+    return condition.condition_panel(sensors.trail_daily_riders(spark, base_dir),
+                                     sensors.trail_sensor_map(spark, base_dir),
+                                     sensors.clean_weather(spark, base_dir), posts)
+
+
+def trail_condition_model(spark: SparkSession, base_dir: str,
+                          threshold: float = condition.ALERT_PROBABILITY) -> DataFrame:
+    """Per trail: probability that staff mark it red within a week, from wear, weather and status history."""
+    workspace_dir(spark)
+    # The fit makes many passes; cut the lineage so they read the panel, not the raw feeds.
+    return condition.condition_alerts(condition_panel(spark, base_dir).checkpoint(), threshold)

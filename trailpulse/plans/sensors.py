@@ -12,7 +12,7 @@ from trailpulse.operators import cleaning, forecast, readings, usage
 from trailpulse.plans.sql_fragments import clean_feed_sql, counter_readings_sql, parse_datetime_sql, trail_map_sql
 from trailpulse.schemas import (ALL_FEEDS, BIDIRECTIONAL, INFRARED, OBJECTS, STACK_ORDER, VIBRATION, WEATHER, WIFI,
                                 FeedSpec)
-from trailpulse.session import output_root
+from trailpulse.session import output_root, workspace_dir
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
 
@@ -415,7 +415,9 @@ FROM ({_HOURLY_RIDERS_SQL}) WHERE riders IS NOT NULL GROUP BY trail_id"""
 
 def trail_traffic_forecast(spark: SparkSession, base_dir: str, horizon_hours: int = 168) -> DataFrame:
     """Next week's hourly riders per trail from counter history and park weather."""
+    workspace_dir(spark)
     trail_map = trail_sensor_map(spark, base_dir)
-    weather = forecast.site_weather(clean_weather(spark, base_dir))
-    return forecast.fit_and_forecast(hourly_riders(spark, base_dir), trail_map, weather,
-                                     horizon_hours=horizon_hours)
+    # The fit makes many passes; cut the lineage so they read stored inputs, not the raw feeds.
+    weather = forecast.site_weather(clean_weather(spark, base_dir)).checkpoint()
+    hourly = hourly_riders(spark, base_dir).checkpoint()
+    return forecast.fit_and_forecast(hourly, trail_map, weather, horizon_hours=horizon_hours)
