@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailpulse.operators.gaps import fill_gap_days, fill_gaps
 from trailpulse.schemas import FeedSpec
 
 
@@ -105,27 +106,21 @@ def period_totals(cleaned: DataFrame, freq: str, measures: Sequence[str]) -> Dat
         cleaned = cleaned.join(firsts, "dev_id")
         origin = F.col("_origin")
     labelled = cleaned.withColumn("period", _period_label(freq, F.col("datetime"), origin))
-    sums = labelled.groupBy("dev_id", "period").agg(*[F.sum(c).alias(c) for c in measures])
-    spans = labelled.groupBy("dev_id").agg(F.min("period").alias("_lo"), F.max("period").alias("_hi"),
-                                           F.max("site").alias("site"))
-    spine = spans.select("dev_id", "site", F.explode(_period_spine(F.col("_lo"), F.col("_hi"), freq)).alias("period"))
-    out = spine.join(sums, ["dev_id", "period"], "left")
-    return out.select("dev_id", "period", F.to_date("period").alias("date"),
-                      F.date_format("period", "EEEE").alias("day_name"),
-                      *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in measures], "site")
+    sums = labelled.groupBy("dev_id", "period").agg(F.max("site").alias("site"),
+                                                     *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+    filled = fill_gaps(sums, ["dev_id"], "period", measures, lambda a, b: _period_spine(a, b, freq))
+    return filled.select("dev_id", "period", F.to_date("period").alias("date"),
+                         F.date_format("period", "EEEE").alias("day_name"), *measures, "site")
 
 
 def daily_totals(cleaned: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum of each measure per device and date, gap dates between a device's first and last as 0."""
     measures = list(measures)
     daily = cleaned.groupBy("dev_id", F.to_date("datetime").alias("date")).agg(
-        *[F.sum(c).alias(c) for c in measures])
-    spans = cleaned.groupBy("dev_id").agg(F.min(F.to_date("datetime")).alias("_lo"),
-                                          F.max(F.to_date("datetime")).alias("_hi"), F.max("site").alias("site"))
-    spine = spans.select("dev_id", "site", F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    return (spine.join(daily, ["dev_id", "date"], "left")
-            .select("dev_id", "site", "date", F.date_format("date", "EEEE").alias("day_name"),
-                    *[F.coalesce(F.col(c), F.lit(0).cast(cleaned.schema[c].dataType)).alias(c) for c in measures]))
+        F.max("site").alias("site"),
+        *[F.coalesce(F.sum(c), F.lit(0).cast(cleaned.schema[c].dataType)).alias(c) for c in measures])
+    filled = fill_gap_days(daily, ["dev_id"], measures)
+    return filled.select("dev_id", "site", "date", F.date_format("date", "EEEE").alias("day_name"), *measures)
 
 
 def stack_families(parts: Sequence[tuple[FeedSpec, DataFrame]], all_measures: Sequence[str],

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailpulse.functions.text import null_if_missing_marker
+from trailpulse.operators.gaps import fill_gap_days
 from trailpulse.functions.timeparse import parse_datetime_text
 from trailpulse.schemas import BIDIRECTIONAL, INFRARED
 
@@ -124,31 +125,29 @@ def trail_wear(trail_map: DataFrame, readings: DataFrame, as_of: dt.datetime | C
     one per trail); ``riders`` is the difference.  ``outcome``: ``no_sensor``;
     ``no_reading`` when the maintenance time or either reading is missing;
     ``negative`` when the counter went down (e.g. after a reset); else ``ok``.
+    Both lookups are rows of one request table, so the readings are joined
+    (and cleaned) once.
     """
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
     trails = (_sensor_requests(trail_map).withColumn("maintained_at", F.col("last_maintenance"))
               .withColumn("as_of", as_of_col))
-    sensed = trails.filter("has_sensor")
-    requests = (sensed.select("family", "dev_id", F.col("maintained_at").alias("at"))
-                .unionByName(sensed.select("family", "dev_id", F.col("as_of").alias("at")))
+    lookups = F.array(F.struct(F.lit("before").alias("role"), F.col("maintained_at").alias("at")),
+                      F.struct(F.lit("after").alias("role"), F.col("as_of").alias("at")))
+    requests = (trails.filter("has_sensor").select("trail_id", "family", "dev_id", "metric",
+                                                   F.explode(lookups).alias("_l"))
+                .select("trail_id", "family", "dev_id", "metric", "_l.role", "_l.at")
                 .filter(F.col("at").isNotNull()))
     found = readings_at(readings, requests)
-    pick = found.select("family", "dev_id", "datetime", "count1", "count2", "peopleCount")
-
-    def counts_at(time_col: str, alias: str) -> DataFrame:
-        return pick.select("family", "dev_id", F.col("datetime").alias(time_col),
-                           *[F.col(c).alias(f"{alias}_{c}") for c in ("count1", "count2", "peopleCount")])
-
-    joined = (trails.join(counts_at("maintained_at", "b"), ["family", "dev_id", "maintained_at"], "left")
-              .join(counts_at("as_of", "a"), ["family", "dev_id", "as_of"], "left"))
-
-    def metric_of(prefix: str) -> Column:
-        return (F.when(F.col("metric") == "count1", F.col(f"{prefix}_count1"))
-                .when(F.col("metric") == "count2", F.col(f"{prefix}_count2"))
-                .when(F.col("metric") == "peopleCount", F.col(f"{prefix}_peopleCount")))
-
+    value = (F.when(F.col("metric") == "count1", F.col("count1"))
+             .when(F.col("metric") == "count2", F.col("count2"))
+             .when(F.col("metric") == "peopleCount", F.col("peopleCount")))
+    values = (requests.join(found.withColumnRenamed("datetime", "at"), ["family", "dev_id", "at"])
+              .groupBy("trail_id")
+              .agg(F.max(F.when(F.col("role") == "before", value)).alias("_before"),
+                   F.max(F.when(F.col("role") == "after", value)).alias("_after")))
+    joined = trails.join(values, "trail_id", "left")
     has = F.col("has_sensor")
-    before, after = metric_of("b"), metric_of("a")
+    before, after = F.col("_before"), F.col("_after")
     riders = after - before
     return joined.select(
         "trail_id", "site", "name",
@@ -200,10 +199,7 @@ def trail_daily_riders(hourly: DataFrame) -> DataFrame:
     """Riders per trail and calendar day from hourly riders, every day between a trail's first and last included (0 when empty)."""
     daily = hourly.groupBy("trail_id", F.to_date("hour").alias("date")).agg(
         F.coalesce(F.sum("riders"), F.lit(0)).cast("bigint").alias("riders"))
-    span = daily.groupBy("trail_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = span.select("trail_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    return (spine.join(daily, ["trail_id", "date"], "left")
-            .select("trail_id", "date", F.coalesce("riders", F.lit(0)).cast("bigint").alias("riders")))
+    return fill_gap_days(daily, ["trail_id"], ["riders"]).select("trail_id", "date", "riders")
 
 
 def traffic_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -304,23 +305,27 @@ def clean_all_feeds(spark: SparkSession, base_dir: str, out_root: str | None = N
     """Clean all six feeds, store cleaned tables (by reading date) and quarantined rows; counts per feed.
 
     Each run writes fresh snapshots and commits them, so a rerun replaces
-    what readers see.  The returned counts are read back from what was stored.
+    what readers see.  The six feeds are independent, so their jobs are
+    submitted together and share the cluster.  The returned counts are read
+    back from what was stored.
     """
     root = out_root or output_root(spark)
     run = new_run_id()
-    reports = []
-    for spec in ALL_FEEDS:
+
+    def store_feed(spec: FeedSpec) -> DataFrame:
         raw = read_table(spark, base_dir, spec.table)
         clean_path = write_snapshot(cleaning.clean_feed(raw, spec).withColumn("date", F.to_date("datetime")),
                                     root, f"clean_{spec.family}", run, partition_by=["date"])
         bad_path = write_snapshot(cleaning.quarantine(raw, spec.table), root, f"quarantine_{spec.family}", run)
         family = F.lit(spec.family).alias("family")
-        counts = (raw.agg(F.count(F.lit(1)).alias("rows_in")).select(family, "rows_in")
-                  .join(spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-                        .select(family, "rows_quarantined"), "family")
-                  .join(spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows_out"))
-                        .select(family, "rows_out"), "family"))
-        reports.append(counts)
+        return (raw.agg(F.count(F.lit(1)).alias("rows_in")).select(family, "rows_in")
+                .join(spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("rows_quarantined"))
+                      .select(family, "rows_quarantined"), "family")
+                .join(spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows_out"))
+                      .select(family, "rows_out"), "family"))
+
+    with ThreadPoolExecutor(max_workers=len(ALL_FEEDS)) as pool:
+        reports = list(pool.map(store_feed, ALL_FEEDS))
     return reduce(DataFrame.unionByName, reports)
 
 
