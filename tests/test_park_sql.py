@@ -27,6 +27,9 @@ CASES = [
     (rides.latest_position, rides.LATEST_POSITION_SQL),
     (rides.trail_edges, rides.TRAIL_EDGES_SQL),
     (rides.trail_start_nodes, rides.TRAIL_START_NODES_SQL),
+    (rides.ride_progress, rides.RIDE_PROGRESS_SQL),
+    (rides.challenge_outcomes, rides.CHALLENGE_OUTCOMES_SQL),
+    (rides.routes_via_trail, rides.ROUTES_VIA_TRAIL_SQL),
 ]
 
 

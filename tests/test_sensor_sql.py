@@ -30,6 +30,8 @@ CASES = [
     (sensors.trail_daily_riders, sensors.TRAIL_DAILY_RIDERS_SQL),
     (sensors.split_by_device, sensors.SPLIT_BY_DEVICE_SQL),
     (sensors.clean_all_feeds, sensors.CLEAN_ALL_FEEDS_SQL),
+    (sensors.null_check, sensors.NULL_CHECK_SQL),
+    (sensors.feed_inventory, sensors.FEED_INVENTORY_SQL),
 ]
 
 

@@ -96,11 +96,24 @@ DISTINCT_DEVICES_SQL = " UNION ALL ".join(
 FROM {spec.table} WHERE dev_id IS NOT NULL GROUP BY dev_id""" for spec in ALL_FEEDS)
 
 
+NULL_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{spec.table}' AS feed, '{f.name}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE "{f.name}" IS NULL{f' OR isnan("{f.name}")' if f.dataType.typeName() == 'double' else ''}) AS null_count,
+       count(*) FILTER (WHERE "{f.name}" IS NULL{f' OR isnan("{f.name}")' if f.dataType.typeName() == 'double' else ''}) > 0 AS has_nulls
+FROM {spec.table}""" for spec in ALL_FEEDS for f in spec.schema.fields)
+
+
 def feed_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, devices and valid time span per raw feed and site."""
     return _per_feed(spark, base_dir, cleaning.feed_inventory)
 
 
+FEED_INVENTORY_SQL = " UNION ALL ".join(
+    f"""SELECT '{spec.table}' AS feed, site, count(*) AS rows, count(DISTINCT dev_id) AS devices,
+       min({parse_datetime_sql("datetime")}) AS first_at, max({parse_datetime_sql("datetime")}) AS last_at
+FROM {spec.table} GROUP BY site""" for spec in ALL_FEEDS)
+
+
 def first_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """First ``n`` raw two-channel counter rows in upload order."""
     return cleaning.first_rows(read_table(spark, base_dir, BIDIRECTIONAL.table), n)
@@ -426,3 +439,22 @@ def trail_traffic_forecast(spark: SparkSession, base_dir: str, horizon_hours: in
     weather = forecast.site_weather(clean_weather(spark, base_dir)).checkpoint()
     hourly = hourly_riders(spark, base_dir).checkpoint()
     return forecast.fit_and_forecast(hourly, trail_map, weather, horizon_hours=horizon_hours)
+
+
+LIVE_TRAIL_WEAR_SQL = f"""
+WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL}),
+latest AS (SELECT fam, dev_id, max(datetime) AS latest_at FROM r GROUP BY 1, 2),
+j AS (
+  SELECT m.trail_id, m.dev_id, m.metric, (m.dev_id IS NOT NULL AND m.metric IS NOT NULL) AS has, l.latest_at,
+         CASE m.metric WHEN 'count1' THEN b.count1 WHEN 'count2' THEN b.count2 WHEN 'peopleCount' THEN b.peopleCount END AS bv,
+         CASE m.metric WHEN 'count1' THEN a.count1 WHEN 'count2' THEN a.count2 WHEN 'peopleCount' THEN a.peopleCount END AS av
+  FROM m
+  LEFT JOIN latest l ON l.fam = m.fam AND l.dev_id = m.dev_id
+  LEFT JOIN r b ON b.fam = m.fam AND b.dev_id = m.dev_id AND b.datetime = m.last_maintenance
+  LEFT JOIN r a ON a.fam = m.fam AND a.dev_id = m.dev_id AND a.datetime = l.latest_at)
+SELECT trail_id, CASE WHEN has THEN dev_id END AS dev_id, CASE WHEN has THEN metric END AS metric,
+       CASE WHEN has THEN latest_at END AS latest_at, CASE WHEN has THEN bv END AS before_count,
+       CASE WHEN has THEN av END AS after_count, CASE WHEN has THEN av - bv END AS riders,
+       CASE WHEN NOT has THEN 'no_sensor' WHEN av - bv IS NULL THEN 'no_reading'
+            WHEN av - bv < 0 THEN 'negative' ELSE 'ok' END AS outcome
+FROM j"""
