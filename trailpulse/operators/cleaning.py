@@ -135,7 +135,22 @@ def _valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
                         *[e.alias(c) for c, e in measures.items()], "site")
 
 
-def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None) -> DataFrame:
+def day_tails(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per device and reading date, the last non-NULL value of each kept measure (what that day carries forward)."""
+    valid = _valid_rows(raw, spec)
+    position = order_key(valid, ["datetime", "seq"])
+    return valid.groupBy("dev_id", F.to_date("datetime").alias("date")).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in spec.kept])
+
+
+def carry_from_tails(tails: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per device, the last non-NULL value of each column over its day tails (latest day first)."""
+    return tails.groupBy("dev_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.unix_date("date"))).alias(c) for c in columns])
+
+
+def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None,
+               initial: DataFrame | None = None) -> DataFrame:
     """Cleaned rows of one raw feed: ``seq, dev_id, datetime, <kept measures>, site``.
 
     Rows without a device or with an invalid reading time are left out (see
@@ -147,11 +162,13 @@ def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None)
     ``before`` optionally holds raw rows that precede every row of ``raw``
     for the same device (earlier reading time): they are not cleaned again
     but supply the values carried into the first gaps, which lets a stream
-    recompute only the days a late upload touched.
+    recompute only the days a late upload touched.  ``initial`` gives those
+    carried values directly (``dev_id`` and the kept measures).
     """
     kept = spec.kept
     valid = _valid_rows(raw, spec)
-    initial = last_values(_valid_rows(before, spec), kept) if before is not None else None
+    if before is not None:
+        initial = last_values(_valid_rows(before, spec), kept)
     filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=F.to_date("datetime"),
                           initial=initial, keep_block=True)
     # The block (reading date) is implied by the time; grouping by it too lets

@@ -78,8 +78,9 @@ def occupancy_stream(spark: SparkSession, base_dir: str, out_root: str | None =
     occupancy = f"{root}/occupancy"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        touched, _ = feeds.clean_micro_batch(tables, batch, batch_id)
-        feeds.occupancy_micro_batch(tables, occupancy, touched, batch_id)
+        touched, buckets, earliest = feeds.clean_micro_batch(tables, batch, batch_id)
+        if buckets:
+            feeds.occupancy_micro_batch(tables, occupancy, touched, earliest, batch_id)
 
     stream = feeds.read_feed_stream(spark, source_dir or base_dir, WIFI, max_files_per_trigger=max_files_per_trigger)
     feeds.run_until_caught_up(stream, _handler(step), f"{root}/_checkpoint")
@@ -99,9 +100,9 @@ def _counter_streams(spark: SparkSession, base_dir: str, root: str, source_dir:
         tables = feeds.FeedTables(f"{root}/{spec.family}", spec)
 
         def step(batch: DataFrame, batch_id: int, tables=tables, spec=spec) -> None:
-            touched, buckets = feeds.clean_micro_batch(tables, batch, batch_id)
+            touched, buckets, earliest = feeds.clean_micro_batch(tables, batch, batch_id)
             if buckets:
-                derive(tables, f"{root}/{spec.family}/derived", trail_map, touched, buckets, batch_id)
+                derive(tables, f"{root}/{spec.family}/derived", trail_map, touched, buckets, earliest, batch_id)
 
         stream = feeds.read_feed_stream(spark, source_dir or base_dir, spec,
                                         max_files_per_trigger=max_files_per_trigger)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
@@ -53,17 +53,38 @@ def clean_schema(spec: FeedSpec) -> StructType:
     return StructType(fields)
 
 
+def _bronze_schema(spec: FeedSpec) -> StructType:
+    return StructType(list(spec.schema.fields) + [StructField("_day", DateType())])
+
+
+def _tails_schema(spec: FeedSpec) -> StructType:
+    return StructType([StructField("dev_id", StringType()), StructField("date", DateType())]
+                      + [StructField(c, spec.dtype(c)) for c in spec.kept])
+
+
+LATEST_SCHEMA = StructType([StructField("dev_id", StringType()), StructField("latest_at", TimestampNTZType())])
+
+
 class FeedTables:
-    """Folders of one streamed feed under ``root``."""
+    """Folders of one streamed feed under ``root``.
+
+    ``bronze`` holds the raw rows by bucket and reading day, ``clean`` the
+    cleaned rows by bucket and date (newest version per device and date),
+    ``tails`` the last value of each measure per device and day (what a day
+    carries into later days), ``latest`` each device's latest reading hour.
+    """
 
     def __init__(self, root: str, spec: FeedSpec):
         self.root, self.spec = root, spec
         self.bronze = f"{root}/bronze"
         self.quarantine = f"{root}/quarantine"
         self.clean = f"{root}/clean"
+        self.tails = f"{root}/tails"
+        self.latest = f"{root}/latest"
 
-    def current_clean(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
-        return store.read_current(spark, self.clean, clean_schema(self.spec), ["dev_id", "date"], buckets)
+    def current_clean(self, spark: SparkSession, buckets: list[int] | None = None,
+                      where: Column | None = None) -> DataFrame:
+        return store.read_current(spark, self.clean, clean_schema(self.spec), ["dev_id", "date"], buckets, where)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         schema = StructType([StructField("feed", StringType()),
@@ -74,35 +95,45 @@ class FeedTables:
         return store.read_committed(spark, self.quarantine, schema).drop("batch")
 
 
-def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int], object]:
     """Store one raw micro-batch and re-clean the touched devices from their earliest touched day.
 
-    Returns the touched devices (``dev_id, site, _from``) and their buckets.
+    Only bronze days from that day on are read (partition pruning); the
+    values carried into it come from the stored day tails.  Returns the
+    touched devices (``dev_id, _site, _from, _last``), their buckets and the
+    earliest touched day.
     """
     spark, spec = batch.sparkSession, tables.spec
-    store.append_batch(batch, tables.bronze, batch_id, "dev_id")
+    day = F.to_date(cleaning.parse_datetime_text(F.col("datetime")))
+    store.append_batch(batch.withColumn("_day", day), tables.bronze, batch_id, "dev_id", partition_by=("_day",))
     store.append_batch(cleaning.quarantine(batch, spec.table), tables.quarantine, batch_id, "seq")
     parsed = cleaning.parse_readings(batch.select("dev_id", "datetime", "site")).filter(
         F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
-    touched = parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("site").alias("_site"))
+    touched = parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("site").alias("_site"),
+                                           F.max("_ts").alias("_last"))
     buckets = store.buckets_of(touched, "dev_id")
     if not buckets:
-        return touched, buckets
-    history = store.read_committed(spark, tables.bronze, spec.schema, buckets).drop("batch").join(
-        touched.select("dev_id", "_from"), "dev_id")
-    day = F.to_date(cleaning.parse_datetime_text(F.col("datetime")))
-    recent = history.filter(day >= F.col("_from")).drop("_from")
-    earlier = history.filter(day < F.col("_from")).drop("_from")
-    cleaned = cleaning.clean_feed(recent, spec, before=earlier).withColumn("date", F.to_date("datetime"))
-    store.append_batch(cleaned, tables.clean, batch_id, "dev_id")
-    return touched, buckets
-
-
-def occupancy_micro_batch(tables: FeedTables, occupancy_table: str, touched: DataFrame, batch_id: int) -> None:
+        return touched, buckets, None
+    earliest = touched.agg(F.min("_from")).first()[0]
+    starts = touched.select("dev_id", "_from")
+    recent = (store.read_committed(spark, tables.bronze, _bronze_schema(spec), buckets, F.col("_day") >= F.lit(earliest))
+              .join(starts, "dev_id").filter(F.col("_day") >= F.col("_from")).drop("_from", "_day", "batch"))
+    carried_tails = (store.read_current(spark, tables.tails, _tails_schema(spec), ["dev_id", "date"], buckets)
+                     .join(starts, "dev_id").filter(F.col("date") < F.col("_from")))
+    initial = cleaning.carry_from_tails(carried_tails, spec.kept)
+    cleaned = cleaning.clean_feed(recent, spec, initial=initial).withColumn("date", F.to_date("datetime"))
+    store.append_batch(cleaned, tables.clean, batch_id, "dev_id", partition_by=("date",))
+    store.append_batch(cleaning.day_tails(recent, spec), tables.tails, batch_id, "dev_id")
+    return touched, buckets, earliest
+
+
+def occupancy_micro_batch(tables: FeedTables, occupancy_table: str, touched: DataFrame, earliest,
+                          batch_id: int) -> None:
     """Recompute park occupancy for the parks and days a Wi-Fi micro-batch touched."""
     spark = touched.sparkSession
     sites = touched.groupBy(F.col("_site").alias("site")).agg(F.min("_from").alias("_from"))
-    rows = tables.current_clean(spark).join(sites, "site").filter(F.col("date") >= F.col("_from"))
+    rows = (tables.current_clean(spark, where=F.col("date") >= F.lit(earliest)).join(sites, "site")
+            .filter(F.col("date") >= F.col("_from")))
     first = rows.groupBy("site", F.col("datetime").alias("hour")).agg(
         F.min_by(F.struct("dev_id", "current"), F.col("seq")).alias("_r"))
     out = first.select("site", "hour", "_r.dev_id", F.col("_r.current").alias("occupancy"),
@@ -111,25 +142,37 @@ def occupancy_micro_batch(tables: FeedTables, occupancy_table: str, touched: Dat
 
 
 def riders_micro_batch(tables: FeedTables, riders_table: str, trail_map: DataFrame, touched: DataFrame,
-                       buckets: list[int], batch_id: int) -> None:
+                       buckets: list[int], earliest, batch_id: int) -> None:
     """Recompute hourly riders for trails whose device a counter micro-batch touched, from the touched days on."""
     spark = touched.sparkSession
-    rows = (tables.current_clean(spark, buckets).join(touched.select("dev_id", "_from"), "dev_id")
-            .filter(F.col("date") >= F.col("_from")))
+    rows = (tables.current_clean(spark, buckets, F.col("date") >= F.lit(earliest))
+            .join(touched.select("dev_id", "_from"), "dev_id").filter(F.col("date") >= F.col("_from")))
     readings = _as_counter_readings(rows, tables.spec)
     hourly = usage.hourly_trail_riders(trail_map, readings)
     store.append_batch(hourly.withColumn("date", F.to_date("hour")), riders_table, batch_id, "trail_id")
 
 
 def wear_micro_batch(tables: FeedTables, wear_table: str, trail_map: DataFrame, touched: DataFrame,
-                     buckets: list[int], batch_id: int) -> None:
-    """Recompute wear at the latest reported hour for trails whose device a micro-batch touched."""
+                     buckets: list[int], earliest, batch_id: int) -> None:
+    """Recompute wear at the latest reported hour for trails whose device a micro-batch touched.
+
+    Each device's latest hour is kept in a small table, so the lookups read
+    only the cleaned days holding a maintenance time or a latest hour.
+    """
     spark = touched.sparkSession
-    rows = tables.current_clean(spark, buckets).join(touched.select("dev_id"), "dev_id")
-    readings = _as_counter_readings(rows, tables.spec)
-    latest = rows.groupBy("dev_id").agg(F.max("datetime").alias("latest_at"))
+    stored = store.read_current(spark, tables.latest, LATEST_SCHEMA, ["dev_id"], buckets)
+    latest = (touched.select("dev_id", F.col("_last").alias("latest_at")).unionByName(stored)
+              .join(touched.select("dev_id"), "dev_id", "left_semi")
+              .groupBy("dev_id").agg(F.max("latest_at").alias("latest_at")))
+    store.append_batch(latest, tables.latest, batch_id, "dev_id")
+    latest = store.read_current(spark, tables.latest, LATEST_SCHEMA, ["dev_id"], buckets).join(
+        touched.select("dev_id"), "dev_id", "left_semi")
     trails = trail_map.join(latest, "dev_id")
-    wear = usage.trail_wear(trails, readings, F.col("latest_at"))
+    days = [r[0] for r in trails.select(F.explode(F.array(F.to_date("last_maintenance"), F.to_date("latest_at"))))
+            .filter(F.col("col").isNotNull()).distinct().collect()]
+    rows = tables.current_clean(spark, buckets, F.col("date").isin(*days) if days else F.lit(False)).join(
+        touched.select("dev_id"), "dev_id", "left_semi")
+    wear = usage.trail_wear(trails, _as_counter_readings(rows, tables.spec), F.col("latest_at"))
     out = wear.join(trails.select("trail_id", "latest_at"), "trail_id").select(
         "trail_id", "dev_id", "metric", "latest_at", "before_count", "after_count", "riders", "outcome")
     store.append_batch(out, wear_table, batch_id, "trail_id")

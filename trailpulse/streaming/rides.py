@@ -1,7 +1,8 @@
 """Live ride tracking from the ping stream.
 
-Each micro-batch appends its pings to a bronze table once, then replays the
-challenges it touched over their counted pings: a ping copy counts if it
+Each micro-batch appends its pings to a bronze table once (by bucket and
+UTC day), then replays the challenges it touched over their counted pings,
+reading only the days since the earliest first ping of those challenges: a ping copy counts if it
 arrived within the lateness allowance of its measurement time, and a
 ping_id counts once.  Progress is written as a new version per challenge,
 a status event (``in_progress`` or ``complete``) is emitted for every
@@ -16,9 +17,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from trailpulse.functions.timeparse import utc_date
 from trailpulse.operators import rides
 from trailpulse.schemas import RIDE_PINGS
 from trailpulse.streaming import store
@@ -49,11 +51,18 @@ def on_time(pings: DataFrame, lateness: dt.timedelta) -> DataFrame:
         F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)")))
 
 
+FIRST_DAY_SCHEMA = StructType([StructField("challenge_id", LongType()), StructField("first_day", DateType())])
+BRONZE_SCHEMA = StructType(list(RIDE_PINGS.fields) + [StructField("_day", DateType())])
+
+
 class RideTables:
+    """``bronze`` holds pings by bucket and UTC day; ``first_days`` the first ping day of each challenge."""
+
     def __init__(self, root: str):
         self.bronze = f"{root}/bronze"
         self.progress = f"{root}/progress"
         self.events = f"{root}/events"
+        self.first_days = f"{root}/first_days"
 
     def current_progress(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
         return store.read_current(spark, self.progress, PROGRESS_SCHEMA, ["challenge_id"], buckets)
@@ -66,13 +75,21 @@ def ride_micro_batch(tables: RideTables, batch: DataFrame, batch_id: int, challe
                      radius: float, lateness: dt.timedelta) -> DataFrame:
     """Apply one micro-batch of pings; returns the progress rows of challenges that changed."""
     spark = batch.sparkSession
-    store.append_batch(batch, tables.bronze, batch_id, "challenge_id")
-    touched = batch.select("challenge_id").distinct()
+    day = utc_date(F.col("ts"))
+    store.append_batch(batch.withColumn("_day", day), tables.bronze, batch_id, "challenge_id", partition_by=("_day",))
+    starts = batch.groupBy("challenge_id").agg(F.min(day).alias("first_day"))
+    touched = starts.select("challenge_id")
     buckets = store.buckets_of(touched, "challenge_id")
     if not buckets:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    history = store.read_committed(spark, tables.bronze, RIDE_PINGS, buckets).drop("batch").join(
+    known = store.read_current(spark, tables.first_days, FIRST_DAY_SCHEMA, ["challenge_id"], buckets).join(
         touched, "challenge_id", "left_semi")
+    firsts = starts.unionByName(known).groupBy("challenge_id").agg(F.min("first_day").alias("first_day"))
+    store.append_batch(firsts, tables.first_days, batch_id, "challenge_id")
+    # Only bronze days from the earliest first ping of a touched challenge on can hold its pings.
+    earliest = firsts.agg(F.min("first_day")).first()[0]
+    history = (store.read_committed(spark, tables.bronze, BRONZE_SCHEMA, buckets, F.col("_day") >= F.lit(earliest))
+               .drop("batch", "_day").join(touched, "challenge_id", "left_semi"))
     mine = challenges.join(touched.withColumnRenamed("challenge_id", "id"), "id", "left_semi")
     progress = rides.ride_progress(mine, on_time(history, lateness), trails, radius)
     before = tables.current_progress(spark, buckets).join(touched, "challenge_id", "left_semi").select(

@@ -42,20 +42,29 @@ def is_committed(spark: SparkSession, table: str, batch: int) -> bool:
     return _commits(spark, table).filter(F.col("batch") == batch).limit(1).count() > 0
 
 
-def append_batch(df: DataFrame, table: str, batch: int, bucket_key: str) -> None:
-    """Write ``df`` as micro-batch ``batch`` of ``table`` exactly once (a committed batch is skipped)."""
+def append_batch(df: DataFrame, table: str, batch: int, bucket_key: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as micro-batch ``batch`` of ``table`` exactly once (a committed batch is skipped).
+
+    ``partition_by`` names further columns of ``df`` to partition by (e.g. a
+    day), so readers can prune on them as well as on the bucket.
+    """
     spark = df.sparkSession
     if is_committed(spark, table, batch):
         return
     attempt = "a" + uuid.uuid4().hex
     (df.withColumn("_bucket", bucket_of(F.col(bucket_key)))
      .withColumn("batch", F.lit(batch).cast("long")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("_bucket", "batch", "attempt").parquet(f"{table}/data"))
+     .write.mode("append").partitionBy("_bucket", *partition_by, "batch", "attempt").parquet(f"{table}/data"))
     spark.createDataFrame([(batch, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table}/_commits")
 
 
-def read_committed(spark: SparkSession, table: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
-    """All committed rows of ``table`` (optionally only some buckets), with their ``batch``."""
+def read_committed(spark: SparkSession, table: str, schema: StructType, buckets: list[int] | None = None,
+                   where: Column | None = None) -> DataFrame:
+    """All committed rows of ``table`` (optionally only some buckets, and rows matching ``where``), with ``batch``.
+
+    ``schema`` lists the stored columns including extra partition columns;
+    conditions on partition columns in ``where`` prune whole folders.
+    """
     full = StructType(list(schema.fields) + [StructField("_bucket", IntegerType()), StructField("batch", LongType()),
                                              StructField("attempt", StringType())])
     commits = _commits(spark, table)
@@ -68,14 +77,16 @@ def read_committed(spark: SparkSession, table: str, schema: StructType, buckets:
         raise
     if buckets is not None:
         data = data.filter(F.col("_bucket").isin(*buckets))
+    if where is not None:
+        data = data.filter(where)
     first = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return data.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("_bucket", "attempt")
 
 
 def read_current(spark: SparkSession, table: str, schema: StructType, keys: list[str],
-                 buckets: list[int] | None = None) -> DataFrame:
-    """Rows of the newest committed batch for each key of a versioned table."""
-    rows = read_committed(spark, table, schema, buckets)
+                 buckets: list[int] | None = None, where: Column | None = None) -> DataFrame:
+    """Rows of the newest committed batch for each key of a versioned table (``where`` may only test keys)."""
+    rows = read_committed(spark, table, schema, buckets, where)
     newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return rows.join(newest, [*keys, "batch"], "left_semi").drop("batch")
 
