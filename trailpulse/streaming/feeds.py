@@ -53,8 +53,17 @@ def clean_schema(spec: FeedSpec) -> StructType:
     return StructType(fields)
 
 
+def _stored_clean_schema(spec: FeedSpec) -> StructType:
+    return StructType(list(clean_schema(spec).fields) + [StructField("_month", DateType())])
+
+
 def _bronze_schema(spec: FeedSpec) -> StructType:
-    return StructType(list(spec.schema.fields) + [StructField("_day", DateType())])
+    return StructType(list(spec.schema.fields) + [StructField("_day", DateType()), StructField("_month", DateType())])
+
+
+def since(day_column: str, earliest) -> Column:
+    """Rows on or after day ``earliest``: month partitions are pruned, the day is checked per row."""
+    return (F.col("_month") >= F.trunc(F.lit(earliest), "month")) & (F.col(day_column) >= F.lit(earliest))
 
 
 def _tails_schema(spec: FeedSpec) -> StructType:
@@ -68,8 +77,8 @@ LATEST_SCHEMA = StructType([StructField("dev_id", StringType()), StructField("la
 class FeedTables:
     """Folders of one streamed feed under ``root``.
 
-    ``bronze`` holds the raw rows by bucket and reading day, ``clean`` the
-    cleaned rows by bucket and date (newest version per device and date),
+    ``bronze`` holds the raw rows by bucket and reading month, ``clean`` the
+    cleaned rows by bucket and month (newest version per device and date),
     ``tails`` the last value of each measure per device and day (what a day
     carries into later days), ``latest`` each device's latest reading hour.
     """
@@ -84,7 +93,8 @@ class FeedTables:
 
     def current_clean(self, spark: SparkSession, buckets: list[int] | None = None,
                       where: Column | None = None) -> DataFrame:
-        return store.read_current(spark, self.clean, clean_schema(self.spec), ["dev_id", "date"], buckets, where)
+        return store.read_current(spark, self.clean, _stored_clean_schema(self.spec), ["dev_id", "date"], buckets,
+                                  where).drop("_month")
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         schema = StructType([StructField("feed", StringType()),
@@ -105,7 +115,8 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
     """
     spark, spec = batch.sparkSession, tables.spec
     day = F.to_date(cleaning.parse_datetime_text(F.col("datetime")))
-    store.append_batch(batch.withColumn("_day", day), tables.bronze, batch_id, "dev_id", partition_by=("_day",))
+    store.append_batch(batch.withColumn("_day", day).withColumn("_month", F.trunc(day, "month")), tables.bronze,
+                       batch_id, "dev_id", partition_by=("_month",))
     store.append_batch(cleaning.quarantine(batch, spec.table), tables.quarantine, batch_id, "seq")
     parsed = cleaning.parse_readings(batch.select("dev_id", "datetime", "site")).filter(
         F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
@@ -116,13 +127,14 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
         return touched, buckets, None
     earliest = touched.agg(F.min("_from")).first()[0]
     starts = touched.select("dev_id", "_from")
-    recent = (store.read_committed(spark, tables.bronze, _bronze_schema(spec), buckets, F.col("_day") >= F.lit(earliest))
-              .join(starts, "dev_id").filter(F.col("_day") >= F.col("_from")).drop("_from", "_day", "batch"))
+    recent = (store.read_committed(spark, tables.bronze, _bronze_schema(spec), buckets, since("_day", earliest))
+              .join(starts, "dev_id").filter(F.col("_day") >= F.col("_from")).drop("_from", "_day", "_month", "batch"))
     carried_tails = (store.read_current(spark, tables.tails, _tails_schema(spec), ["dev_id", "date"], buckets)
                      .join(starts, "dev_id").filter(F.col("date") < F.col("_from")))
     initial = cleaning.carry_from_tails(carried_tails, spec.kept)
     cleaned = cleaning.clean_feed(recent, spec, initial=initial).withColumn("date", F.to_date("datetime"))
-    store.append_batch(cleaned, tables.clean, batch_id, "dev_id", partition_by=("date",))
+    store.append_batch(cleaned.withColumn("_month", F.trunc("date", "month")), tables.clean, batch_id, "dev_id",
+                       partition_by=("_month",))
     store.append_batch(cleaning.day_tails(recent, spec), tables.tails, batch_id, "dev_id")
     return touched, buckets, earliest
 
@@ -132,7 +144,7 @@ def occupancy_micro_batch(tables: FeedTables, occupancy_table: str, touched: Dat
     """Recompute park occupancy for the parks and days a Wi-Fi micro-batch touched."""
     spark = touched.sparkSession
     sites = touched.groupBy(F.col("_site").alias("site")).agg(F.min("_from").alias("_from"))
-    rows = (tables.current_clean(spark, where=F.col("date") >= F.lit(earliest)).join(sites, "site")
+    rows = (tables.current_clean(spark, where=since("date", earliest)).join(sites, "site")
             .filter(F.col("date") >= F.col("_from")))
     first = rows.groupBy("site", F.col("datetime").alias("hour")).agg(
         F.min_by(F.struct("dev_id", "current"), F.col("seq")).alias("_r"))
@@ -145,7 +157,7 @@ def riders_micro_batch(tables: FeedTables, riders_table: str, trail_map: DataFra
                        buckets: list[int], earliest, batch_id: int) -> None:
     """Recompute hourly riders for trails whose device a counter micro-batch touched, from the touched days on."""
     spark = touched.sparkSession
-    rows = (tables.current_clean(spark, buckets, F.col("date") >= F.lit(earliest))
+    rows = (tables.current_clean(spark, buckets, since("date", earliest))
             .join(touched.select("dev_id", "_from"), "dev_id").filter(F.col("date") >= F.col("_from")))
     readings = _as_counter_readings(rows, tables.spec)
     hourly = usage.hourly_trail_riders(trail_map, readings)
@@ -170,7 +182,9 @@ def wear_micro_batch(tables: FeedTables, wear_table: str, trail_map: DataFrame,
     trails = trail_map.join(latest, "dev_id")
     days = [r[0] for r in trails.select(F.explode(F.array(F.to_date("last_maintenance"), F.to_date("latest_at"))))
             .filter(F.col("col").isNotNull()).distinct().collect()]
-    rows = tables.current_clean(spark, buckets, F.col("date").isin(*days) if days else F.lit(False)).join(
+    months = sorted({d.replace(day=1) for d in days})
+    wanted = F.col("_month").isin(*months) & F.col("date").isin(*days) if days else F.lit(False)
+    rows = tables.current_clean(spark, buckets, wanted).join(
         touched.select("dev_id"), "dev_id", "left_semi")
     wear = usage.trail_wear(trails, _as_counter_readings(rows, tables.spec), F.col("latest_at"))
     out = wear.join(trails.select("trail_id", "latest_at"), "trail_id").select(

@@ -1,7 +1,7 @@
 """Live ride tracking from the ping stream.
 
 Each micro-batch appends its pings to a bronze table once (by bucket and
-UTC day), then replays the challenges it touched over their counted pings,
+UTC month, with the day kept for row filters), then replays the challenges it touched over their counted pings,
 reading only the days since the earliest first ping of those challenges: a ping copy counts if it
 arrived within the lateness allowance of its measurement time, and a
 ping_id counts once.  Progress is written as a new version per challenge,
@@ -52,11 +52,11 @@ def on_time(pings: DataFrame, lateness: dt.timedelta) -> DataFrame:
 
 
 FIRST_DAY_SCHEMA = StructType([StructField("challenge_id", LongType()), StructField("first_day", DateType())])
-BRONZE_SCHEMA = StructType(list(RIDE_PINGS.fields) + [StructField("_day", DateType())])
+BRONZE_SCHEMA = StructType(list(RIDE_PINGS.fields) + [StructField("_day", DateType()), StructField("_month", DateType())])
 
 
 class RideTables:
-    """``bronze`` holds pings by bucket and UTC day; ``first_days`` the first ping day of each challenge."""
+    """``bronze`` holds pings by bucket and UTC month; ``first_days`` the first ping day of each challenge."""
 
     def __init__(self, root: str):
         self.bronze = f"{root}/bronze"
@@ -76,7 +76,8 @@ def ride_micro_batch(tables: RideTables, batch: DataFrame, batch_id: int, challe
     """Apply one micro-batch of pings; returns the progress rows of challenges that changed."""
     spark = batch.sparkSession
     day = utc_date(F.col("ts"))
-    store.append_batch(batch.withColumn("_day", day), tables.bronze, batch_id, "challenge_id", partition_by=("_day",))
+    store.append_batch(batch.withColumn("_day", day).withColumn("_month", F.trunc(day, "month")), tables.bronze,
+                       batch_id, "challenge_id", partition_by=("_month",))
     starts = batch.groupBy("challenge_id").agg(F.min(day).alias("first_day"))
     touched = starts.select("challenge_id")
     buckets = store.buckets_of(touched, "challenge_id")
@@ -88,8 +89,9 @@ def ride_micro_batch(tables: RideTables, batch: DataFrame, batch_id: int, challe
     store.append_batch(firsts, tables.first_days, batch_id, "challenge_id")
     # Only bronze days from the earliest first ping of a touched challenge on can hold its pings.
     earliest = firsts.agg(F.min("first_day")).first()[0]
-    history = (store.read_committed(spark, tables.bronze, BRONZE_SCHEMA, buckets, F.col("_day") >= F.lit(earliest))
-               .drop("batch", "_day").join(touched, "challenge_id", "left_semi"))
+    recent = (F.col("_month") >= F.trunc(F.lit(earliest), "month")) & (F.col("_day") >= F.lit(earliest))
+    history = (store.read_committed(spark, tables.bronze, BRONZE_SCHEMA, buckets, recent)
+               .drop("batch", "_day", "_month").join(touched, "challenge_id", "left_semi"))
     mine = challenges.join(touched.withColumnRenamed("challenge_id", "id"), "id", "left_semi")
     progress = rides.ride_progress(mine, on_time(history, lateness), trails, radius)
     before = tables.current_progress(spark, buckets).join(touched, "challenge_id", "left_semi").select(

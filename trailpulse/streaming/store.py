@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-BUCKETS = 64
+BUCKETS = 8
 COMMIT_SCHEMA = "batch long, attempt string"
 
 
