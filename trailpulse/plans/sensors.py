@@ -68,9 +68,11 @@ def _per_feed(spark: SparkSession, base_dir: str, build) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def validate_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw row of the six feeds that cannot be cleaned, with its reason."""
-    return _per_feed(spark, base_dir, cleaning.quarantine)
+def validate_feeds(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every raw row of the six feeds that cannot be cleaned, with its reason; stored as the quarantine table."""
+    path = write_snapshot(_per_feed(spark, base_dir, cleaning.quarantine), out_root or output_root(spark),
+                          "quarantine", new_run_id())
+    return spark.read.parquet(path)
 
 
 VALIDATE_FEEDS_SQL = " UNION ALL ".join(
@@ -231,17 +233,24 @@ def all_device_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return stacked.select("family", "seq", "dev_id", "datetime", "site", *measures)
 
 
-def device_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily totals of every measure per device across five cleaned feeds, gap days as 0."""
+def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals of every measure per device across five cleaned feeds, gap days as 0 (not stored)."""
     measures = readings.stacked_measures(STACK_ORDER)
     parts = [(spec, readings.daily_totals(df, spec.kept)) for spec, df in _stack_parts(spark, base_dir)]
     stacked = readings.stack_families(parts, measures, _stack_devices(spark, base_dir))
     return stacked.select("family", "dev_id", "site", "date", "day_name", *measures)
 
 
+def device_daily_rollup(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """The daily rollup, stored as a table partitioned by date; returns what was stored."""
+    daily = daily_rollup(spark, base_dir)
+    path = write_snapshot(daily, out_root or output_root(spark), "device_daily", new_run_id(), partition_by=["date"])
+    return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
+
+
 def filter_weekday(spark: SparkSession, base_dir: str, day: str = DEFAULT_WEEKDAY) -> DataFrame:
     """Daily device totals on one weekday only (full English name, exact case)."""
-    return device_daily_rollup(spark, base_dir).filter(F.col("day_name") == day)
+    return daily_rollup(spark, base_dir).filter(F.col("day_name") == day)
 
 
 def _stack_sql(per_family: dict[str, str], columns_of, key_cols: str) -> str:
