@@ -45,10 +45,10 @@ def test_clean_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     source, out = tmp_path / "src", tmp_path / "out"
     source.mkdir()
     rest = _stage(small_dir, "bidir_readings", "seq", str(source), parts=6, first_n=2)
-    streams.clean_feeds_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1)
+    streams.clean_feeds_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1, compact_every=2)
     rest()
     got = streams.clean_feeds_stream(spark, small_dir, out_root=str(out), source_dir=str(source),
-                                     max_files_per_trigger=2)
+                                     max_files_per_trigger=2, compact_every=2)
     assert _rows(got) == _rows(sensors.clean_bidirectional(spark, small_dir))
     bad = streams.clean_feeds_stream_quarantine(spark, small_dir, out_root=str(out))
     raw = spark.read.parquet(os.path.join(small_dir, "bidir_readings.parquet"))
@@ -60,21 +60,21 @@ def test_occupancy_and_riders_streams_equal_batch(spark, small_dir, tmp_path):
     source.mkdir()
     rests = [_stage(small_dir, t, "seq", str(source), parts=4, first_n=1)
              for t in ("wifi_readings", "bidir_readings", "people_readings")]
-    streams.occupancy_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1)
-    streams.trail_riders_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1)
-    streams.live_trail_wear(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1)
+    streams.occupancy_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1, compact_every=2)
+    streams.trail_riders_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1, compact_every=2)
+    streams.live_trail_wear(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1, compact_every=2)
     for rest in rests:
         rest()
     occupancy = streams.occupancy_stream(spark, small_dir, out_root=str(out), source_dir=str(source),
-                                         max_files_per_trigger=1)
+                                         max_files_per_trigger=1, compact_every=2)
     from tests.helpers import duck
     _, want = duck(small_dir, streams.OCCUPANCY_STREAM_SQL)
     assert _rows(occupancy) == normalise(want)
     riders = streams.trail_riders_stream(spark, small_dir, out_root=str(out), source_dir=str(source),
-                                         max_files_per_trigger=1)
+                                         max_files_per_trigger=1, compact_every=2)
     assert _rows(riders) == _rows(sensors.hourly_riders(spark, small_dir))
     wear = streams.live_trail_wear(spark, small_dir, out_root=str(out), source_dir=str(source),
-                                   max_files_per_trigger=1)
+                                   max_files_per_trigger=1, compact_every=2)
     readings = sensors.counter_readings(spark, small_dir)
     trail_map = sensors.trail_sensor_map(spark, small_dir)
     from pyspark.sql import functions as F
@@ -90,10 +90,10 @@ def test_ride_stream_equals_batch_over_on_time_pings(spark, small_dir, tmp_path)
     source, out = tmp_path / "src", tmp_path / "out"
     source.mkdir()
     rest = _stage(small_dir, "ride_pings", "received_at", str(source), parts=5, first_n=2)
-    streams.ride_progress_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1)
+    streams.ride_progress_stream(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1, compact_every=2)
     rest()
     got = streams.ride_progress_stream(spark, small_dir, out_root=str(out), source_dir=str(source),
-                                       max_files_per_trigger=1)
+                                       max_files_per_trigger=1, compact_every=2)
     pings = spark.read.parquet(os.path.join(small_dir, "ride_pings.parquet"))
     challenges = spark.read.parquet(os.path.join(small_dir, "challenges.parquet"))
     want = rides.ride_progress(challenges, on_time(pings, dt.timedelta(minutes=10)), park.imported_trails(spark, small_dir))

@@ -37,14 +37,21 @@ WEAR_SCHEMA = StructType([StructField("trail_id", LongType()), StructField("dev_
                           StructField("riders", LongType()), StructField("outcome", StringType())])
 
 
-def _handler(step):
-    """foreachBatch callback that caches the micro-batch while ``step`` reads it several times."""
+# Versioned tables are compacted after every this many micro-batches.
+COMPACT_EVERY = 50
+
+
+def _handler(step, compact=None, every: int = COMPACT_EVERY):
+    """foreachBatch callback that caches the micro-batch while ``step`` reads it several times,
+    and compacts the stream's versioned tables every ``every`` batches."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             step(batch, batch_id)
         finally:
             batch.unpersist()
+        if compact is not None and (batch_id + 1) % every == 0:
+            compact(batch.sparkSession)
     return run
 
 
@@ -53,14 +60,15 @@ def _stream_root(spark: SparkSession, base_dir: str, out_root: str | None, name:
 
 
 def clean_feeds_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                       source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       source_dir: str | None = None, max_files_per_trigger: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the cleaned two-channel counter feed current as uploads arrive."""
     root = _stream_root(spark, base_dir, out_root, "clean_feeds_stream")
     tables = feeds.FeedTables(root, BIDIRECTIONAL)
     stream = feeds.read_feed_stream(spark, source_dir or base_dir, BIDIRECTIONAL,
                                     max_files_per_trigger=max_files_per_trigger)
-    feeds.run_until_caught_up(stream, _handler(lambda b, i: feeds.clean_micro_batch(tables, b, i)),
-                              f"{root}/_checkpoint")
+    feeds.run_until_caught_up(stream, _handler(lambda b, i: feeds.clean_micro_batch(tables, b, i), tables.compact,
+                                               compact_every), f"{root}/_checkpoint")
     return tables.current_clean(spark).select(*CLEAN_COLUMNS)
 
 
@@ -71,7 +79,8 @@ def clean_feeds_stream_quarantine(spark: SparkSession, base_dir: str, out_root:
 
 
 def occupancy_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                     source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     source_dir: str | None = None, max_files_per_trigger: int | None = None,
+                     compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Hourly park occupancy kept current from the Wi-Fi stream."""
     root = _stream_root(spark, base_dir, out_root, "occupancy_stream")
     tables = feeds.FeedTables(root, WIFI)
@@ -82,8 +91,12 @@ def occupancy_stream(spark: SparkSession, base_dir: str, out_root: str | None =
         if buckets:
             feeds.occupancy_micro_batch(tables, occupancy, touched, earliest, batch_id)
 
+    def compact(session: SparkSession) -> None:
+        tables.compact(session)
+        store.compact(session, occupancy, OCCUPANCY_SCHEMA, ["site", "date"], "site")
+
     stream = feeds.read_feed_stream(spark, source_dir or base_dir, WIFI, max_files_per_trigger=max_files_per_trigger)
-    feeds.run_until_caught_up(stream, _handler(step), f"{root}/_checkpoint")
+    feeds.run_until_caught_up(stream, _handler(step, compact, compact_every), f"{root}/_checkpoint")
     return store.read_current(spark, occupancy, OCCUPANCY_SCHEMA, ["site", "date"]).select(
         "site", "hour", "dev_id", "occupancy")
 
@@ -94,7 +107,8 @@ QUALIFY row_number() OVER (PARTITION BY site, datetime ORDER BY seq) = 1"""
 
 
 def _counter_streams(spark: SparkSession, base_dir: str, root: str, source_dir: str | None,
-                     max_files_per_trigger: int | None, derive) -> None:
+                     max_files_per_trigger: int | None, derive, derived_schema: StructType, derived_keys: list[str],
+                     compact_every: int) -> None:
     trail_map = sensors.trail_sensor_map(spark, base_dir)
     for spec in (BIDIRECTIONAL, INFRARED):
         tables = feeds.FeedTables(f"{root}/{spec.family}", spec)
@@ -104,16 +118,22 @@ def _counter_streams(spark: SparkSession, base_dir: str, root: str, source_dir:
             if buckets:
                 derive(tables, f"{root}/{spec.family}/derived", trail_map, touched, buckets, earliest, batch_id)
 
+        def compact(session: SparkSession, tables=tables, spec=spec) -> None:
+            tables.compact(session)
+            store.compact(session, f"{root}/{spec.family}/derived", derived_schema, derived_keys, "trail_id")
+
         stream = feeds.read_feed_stream(spark, source_dir or base_dir, spec,
                                         max_files_per_trigger=max_files_per_trigger)
-        feeds.run_until_caught_up(stream, _handler(step), f"{root}/{spec.family}/_checkpoint")
+        feeds.run_until_caught_up(stream, _handler(step, compact, compact_every), f"{root}/{spec.family}/_checkpoint")
 
 
 def trail_riders_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                        source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        source_dir: str | None = None, max_files_per_trigger: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Hourly riders per trail kept current from both counter streams."""
     root = _stream_root(spark, base_dir, out_root, "trail_riders_stream")
-    _counter_streams(spark, base_dir, root, source_dir, max_files_per_trigger, feeds.riders_micro_batch)
+    _counter_streams(spark, base_dir, root, source_dir, max_files_per_trigger, feeds.riders_micro_batch,
+                     RIDERS_SCHEMA, ["trail_id", "date"], compact_every)
     parts = [store.read_current(spark, f"{root}/{spec.family}/derived", RIDERS_SCHEMA, ["trail_id", "date"])
              for spec in (BIDIRECTIONAL, INFRARED)]
     return parts[0].unionByName(parts[1]).select("trail_id", "hour", "riders")
@@ -123,10 +143,12 @@ TRAIL_RIDERS_STREAM_SQL = sensors._HOURLY_RIDERS_SQL
 
 
 def live_trail_wear(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                    source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                    source_dir: str | None = None, max_files_per_trigger: int | None = None,
+                    compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Each trail's riders since maintenance at the latest hour its device reported, kept current."""
     root = _stream_root(spark, base_dir, out_root, "live_trail_wear")
-    _counter_streams(spark, base_dir, root, source_dir, max_files_per_trigger, feeds.wear_micro_batch)
+    _counter_streams(spark, base_dir, root, source_dir, max_files_per_trigger, feeds.wear_micro_batch,
+                     WEAR_SCHEMA, ["trail_id"], compact_every)
     stored = [store.read_current(spark, f"{root}/{spec.family}/derived", WEAR_SCHEMA, ["trail_id"])
               for spec in (BIDIRECTIONAL, INFRARED)]
     wear = stored[0].unionByName(stored[1])
@@ -148,7 +170,8 @@ def live_trail_wear(spark: SparkSession, base_dir: str, out_root: str | None = N
 def ride_progress_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
                          source_dir: str | None = None, max_files_per_trigger: int | None = None,
                          radius: float = ride_ops.DEFAULT_RADIUS,
-                         lateness: dt.timedelta = ride_stream.DEFAULT_LATENESS) -> DataFrame:
+                         lateness: dt.timedelta = ride_stream.DEFAULT_LATENESS,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Track rides from the ping stream, paying each completion once; returns progress per challenge."""
     base = _root(spark, base_dir, out_root)
     root = f"{base}/streams/ride_progress_stream"
@@ -162,5 +185,5 @@ def ride_progress_stream(spark: SparkSession, base_dir: str, out_root: str | Non
         pay_once(spark, completed_rewards(changed, challenges, users), f"{base}/award_ledger")
 
     stream = ride_stream.read_ping_stream(spark, source_dir or base_dir, max_files_per_trigger=max_files_per_trigger)
-    feeds.run_until_caught_up(stream, _handler(step), f"{root}/_checkpoint")
+    feeds.run_until_caught_up(stream, _handler(step, tables.compact, compact_every), f"{root}/_checkpoint")
     return ride_stream.final_progress(tables, spark, challenges, trails)

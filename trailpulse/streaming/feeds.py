@@ -96,6 +96,12 @@ class FeedTables:
         return store.read_current(spark, self.clean, _stored_clean_schema(self.spec), ["dev_id", "date"], buckets,
                                   where).drop("_month")
 
+    def compact(self, spark: SparkSession) -> None:
+        """Compact the versioned tables of this feed (see :func:`store.compact`)."""
+        store.compact(spark, self.clean, _stored_clean_schema(self.spec), ["dev_id", "date"], "dev_id", ("_month",))
+        store.compact(spark, self.tails, _tails_schema(self.spec), ["dev_id", "date"], "dev_id")
+        store.compact(spark, self.latest, LATEST_SCHEMA, ["dev_id"], "dev_id")
+
     def quarantined(self, spark: SparkSession) -> DataFrame:
         schema = StructType([StructField("feed", StringType()),
                              StructField("seq", self.spec.schema["seq"].dataType),

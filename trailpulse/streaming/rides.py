@@ -64,6 +64,10 @@ class RideTables:
         self.events = f"{root}/events"
         self.first_days = f"{root}/first_days"
 
+    def compact(self, spark: SparkSession) -> None:
+        store.compact(spark, self.progress, PROGRESS_SCHEMA, ["challenge_id"], "challenge_id")
+        store.compact(spark, self.first_days, FIRST_DAY_SCHEMA, ["challenge_id"], "challenge_id")
+
     def current_progress(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
         return store.read_current(spark, self.progress, PROGRESS_SCHEMA, ["challenge_id"], buckets)
 

@@ -9,6 +9,8 @@ so a micro-batch reads back only the buckets its keys fall in.
 
 A *versioned* table keeps, for each key, the rows of the newest committed
 batch that wrote that key: writing all rows of a key replaces the key.
+:func:`compact` stores the current view as a base that later reads start
+from.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from trailpulse.sources.snapshots import latest_snapshot_path, write_snapshot
+
 BUCKETS = 8
 COMMIT_SCHEMA = "batch long, attempt string"
 
@@ -83,14 +87,56 @@ def read_committed(spark: SparkSession, table: str, schema: StructType, buckets:
     return data.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("_bucket", "attempt")
 
 
+def _base(spark: SparkSession, table: str) -> tuple[str | None, int]:
+    """Folder and covered batch of the newest committed compaction of ``table`` (None, -1 before any)."""
+    path = latest_snapshot_path(spark, f"{table}/_base", "view")
+    if path is None:
+        return None, -1
+    return path, int(path.rsplit("run=", 1)[1].split("-", 1)[0])
+
+
 def read_current(spark: SparkSession, table: str, schema: StructType, keys: list[str],
                  buckets: list[int] | None = None, where: Column | None = None) -> DataFrame:
-    """Rows of the newest committed batch for each key of a versioned table (``where`` may only test keys)."""
-    rows = read_committed(spark, table, schema, buckets, where)
+    """Rows of the newest committed batch for each key of a versioned table (``where`` may only test keys).
+
+    Reading starts from the newest compaction (see :func:`compact`) and adds
+    only the versions written after it; the batch is a partition column, so
+    older versions are not even listed.
+    """
+    base_path, upto = _base(spark, table)
+    later = F.col("batch") > F.lit(upto)
+    rows = read_committed(spark, table, schema, buckets, later if where is None else (later & where))
+    if base_path is not None:
+        stored = StructType(list(schema.fields) + [StructField("_bucket", IntegerType())])
+        base = spark.read.schema(stored).parquet(base_path)
+        if buckets is not None:
+            base = base.filter(F.col("_bucket").isin(*buckets))
+        if where is not None:
+            base = base.filter(where)
+        rows = rows.unionByName(base.drop("_bucket").withColumn("batch", F.lit(upto).cast("long")))
     newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return rows.join(newest, [*keys, "batch"], "left_semi").drop("batch")
 
 
+def compact(spark: SparkSession, table: str, schema: StructType, keys: list[str], bucket_key: str,
+            partition_by: tuple[str, ...] = ()) -> int | None:
+    """Store the current view of a versioned table as its new base; returns the batch it covers.
+
+    Later reads start from this base, so the versions they scan stay few
+    however long the stream runs.  The base is written and committed like
+    any snapshot; nothing older is removed.
+    """
+    commits = _commits(spark, table)
+    upto = commits.agg(F.max("batch")).first()[0]
+    _, covered = _base(spark, table)
+    if upto is None or upto <= covered:
+        return None
+    view = read_current(spark, table, schema, keys).withColumn("_bucket", bucket_of(F.col(bucket_key)))
+    run = f"{upto:020d}-{uuid.uuid4().hex[:8]}"
+    write_snapshot(view, f"{table}/_base", "view", run, partition_by=["_bucket", *partition_by])
+    return upto
+
+
 def buckets_of(keys: DataFrame, column: str) -> list[int]:
     """Buckets touched by a micro-batch's keys (at most ``BUCKETS`` small integers)."""
     return [r[0] for r in keys.select(bucket_of(F.col(column)).alias("b")).distinct().collect()]
