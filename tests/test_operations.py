@@ -187,3 +187,43 @@ def test_routes_follow_example(spark):
     starts = spark.createDataFrame([(0, 1, 0.0, 0.0), (1, 3, 2.0, 0.0)], "position int, trail_id long, lon double, lat double")
     routes = network.routes_via_trail(edges, starts, target_trail_id=2, hop_limit=4).collect()
     assert [(r.from_position, r.to_position, r.hops, r.route) for r in routes] == [(0, 1, 2, ["x", "y"])]
+
+
+def _replay(path, pings, radius):
+    cursor, done = 0, None
+    for ts, _, x, y in sorted(pings):
+        if cursor < len(path) and ((x - path[cursor][0]) ** 2 + (y - path[cursor][1]) ** 2) ** 0.5 < radius:
+            cursor += 1
+            if cursor == len(path):
+                done = ts
+    return cursor, done
+
+
+def test_ride_replay_matches_brute_force_on_random_rides(spark):
+    rng = random.Random(5)
+    radius = 0.5
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    trails_rows, challenge_rows, ping_rows, expected = [], [], [], {}
+    ping_id = 0
+    for trail in range(6):
+        path = [[float(i), float(rng.randrange(-3, 4)) * 0.25] for i in range(rng.randrange(2, 7))]
+        trails_rows.append((trail, path))
+        for rider in range(4):
+            challenge = trail * 10 + rider
+            challenge_rows.append((challenge, rider, dt.datetime(2024, 1, 1), None, trail))
+            mine = []
+            for k in range(rng.randrange(0, 25)):
+                wp = rng.choice(path)
+                jitter = rng.choice([0.0, 0.2, 0.49, 0.5, 0.51, 2.0, 7.0])
+                x, y = wp[0] + jitter * rng.choice([-1, 1]), wp[1] + rng.choice([0.0, 0.1, -0.3])
+                ts = t0 + dt.timedelta(seconds=rng.randrange(0, 600))
+                ping_rows.append((ping_id, challenge, rider, ts, y, x, ts))
+                mine.append((ts, ping_id, x, y))
+                ping_id += 1
+            expected[challenge] = (len(mine), *_replay(path, mine, radius), len(path))
+    tr = spark.createDataFrame(trails_rows, "trail_id long, path array<array<double>>")
+    ch = spark.createDataFrame(challenge_rows, CHALLENGES)
+    out = rides.ride_progress(ch, _pings(spark, ping_rows), tr, radius=radius).collect()
+    got = {r.challenge_id: (r.pings, r.cursor, r.completed_at.replace(tzinfo=UTC) if r.completed_at else None,
+                            r.waypoints) for r in out}
+    assert got == expected

@@ -55,8 +55,13 @@ def _handler(step, compact=None, every: int = COMPACT_EVERY):
     return run
 
 
+# Layout of the stored stream state (partitioning, buckets, tables).  A job resumes only from state of
+# its own layout; a new layout starts its own state instead of misreading older files.
+STATE_LAYOUT = 3
+
+
 def _stream_root(spark: SparkSession, base_dir: str, out_root: str | None, name: str) -> str:
-    return f"{_root(spark, base_dir, out_root)}/streams/{name}"
+    return f"{_root(spark, base_dir, out_root)}/streams/{name}/layout={STATE_LAYOUT}"
 
 
 def clean_feeds_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
@@ -174,7 +179,7 @@ def ride_progress_stream(spark: SparkSession, base_dir: str, out_root: str | Non
                          compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Track rides from the ping stream, paying each completion once; returns progress per challenge."""
     base = _root(spark, base_dir, out_root)
-    root = f"{base}/streams/ride_progress_stream"
+    root = _stream_root(spark, base_dir, out_root, "ride_progress_stream")
     tables = ride_stream.RideTables(root)
     challenges = read_table(spark, base_dir, "challenges")
     users = read_table(spark, base_dir, "park_users")
