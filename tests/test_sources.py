@@ -22,3 +22,16 @@ def test_rerun_replaces_the_committed_snapshot(spark, tmp_path):
     write_snapshot(spark.range(3), root, "t", new_run_id())
     write_snapshot(spark.range(5), root, "t", new_run_id())
     assert read_latest(spark, root, "t").count() == 5
+
+
+def test_feed_catalog_loads_every_family_as_views(spark, data_root):
+    import os
+
+    from trailpulse.schemas import ALL_FEEDS
+    from trailpulse.sources.catalog import load_feed_catalog
+    base = os.path.join(data_root, "sf0.001")
+    catalog = load_feed_catalog(spark, base)
+    assert set(catalog) == {spec.family for spec in ALL_FEEDS}
+    for spec in ALL_FEEDS:
+        assert catalog[spec.family].schema == spec.schema
+        assert spark.sql(f"SELECT count(*) AS n FROM {spec.table}").first()["n"] == catalog[spec.family].count()
