@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def _root(spark: SparkSession, base_dir: str, out_root: str | None) -> str:
     return f"{out_root or output_root(spark)}/{data_key(base_dir)}"
 
 
+def _write_all(root: str, run: str, tables: dict[str, DataFrame]) -> None:
+    """Write independent snapshots of one run together; each is its own Spark job sharing the cluster."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: write_snapshot(item[1], root, item[0], run), tables.items()))
+
+
 # ------------------------------------------------------------------ trails
 
 def scan_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,18 +431,19 @@ def book_volunteers(spark: SparkSession, base_dir: str, out_root: str | None = N
     booked = spark.read.parquet(result_path)
     done = booked.filter(F.col("outcome") == "booked")
     taken = done.select("availability_id", F.lit(True).alias("_taken"))
-    write_snapshot(open_slots.join(taken, "availability_id", "left").select(
+    slots_after = open_slots.join(taken, "availability_id", "left").select(
         "availability_id", "volunteer_id", "day", "start_time", "end_time",
-        (F.col("booked") | F.coalesce("_taken", F.lit(False))).alias("booked")), root, "slots_booked", run)
-    write_snapshot(done.select("availability_id", "trail_id"), root, "availability_trail", run)
+        (F.col("booked") | F.coalesce("_taken", F.lit(False))).alias("booked"))
     names = imported_trails(spark, base_dir).select("trail_id", F.col("name").alias("_job"))
     jobs = (done.join(names, "trail_id").groupBy(F.col("volunteer_id").alias("id"))
             .agg(F.array_sort(F.collect_set("_job")).alias("_new")))
-    write_snapshot(users.join(jobs, "id", "left").select(
+    users_after = users.join(jobs, "id", "left").select(
         "id", "email", "role", "current_points", "total_points",
         F.when(F.col("_new").isNull(), F.col("current_jobs"))
         .otherwise(F.array_union(F.coalesce("current_jobs", F.array().cast("array<string>")), F.col("_new")))
-        .alias("current_jobs")), root, "users_with_jobs", run)
+        .alias("current_jobs"))
+    _write_all(root, run, {"slots_booked": slots_after, "availability_trail": done.select("availability_id", "trail_id"),
+                           "users_with_jobs": users_after})
     return booked
 
 
@@ -458,21 +466,22 @@ def complete_maintenance(spark: SparkSession, base_dir: str, out_root: str | Non
     freed_path = write_snapshot(freed, root, "freed_bookings", run)
     freed = spark.read.parquet(freed_path)
     still = booked.filter(F.col("outcome") == "booked").join(freed.select("post_id"), "post_id", "left_anti")
-    write_snapshot(open_slots.join(still.select("availability_id", F.lit(True).alias("_b")), "availability_id", "left")
+    slots_after = (open_slots.join(still.select("availability_id", F.lit(True).alias("_b")), "availability_id", "left")
                    .select("availability_id", "volunteer_id", "day", "start_time", "end_time",
-                           F.coalesce("_b", F.lit(False)).alias("booked")), root, "slots_after_completion", run)
+                           F.coalesce("_b", F.lit(False)).alias("booked")))
     names = imported_trails(spark, base_dir).select("trail_id", F.col("name").alias("_job"))
     dropped = (freed.join(names, "trail_id").groupBy(F.col("volunteer_id").alias("id"))
                .agg(F.collect_set("_job").alias("_gone")))
-    write_snapshot(users.join(dropped, "id", "left").select(
+    users_after = users.join(dropped, "id", "left").select(
         "id", "email", "role", "current_points", "total_points",
         F.when(F.col("_gone").isNull(), F.col("current_jobs"))
-        .otherwise(F.array_except("current_jobs", "_gone")).alias("current_jobs")), root, "users_after_completion", run)
+        .otherwise(F.array_except("current_jobs", "_gone")).alias("current_jobs"))
     greened = freed.select("trail_id").distinct().withColumn("_green", F.lit(True))
-    write_snapshot(trails_with_status(spark, base_dir).join(greened, "trail_id", "left").select(
+    trails_after = trails_with_status(spark, base_dir).join(greened, "trail_id", "left").select(
         "trail_id", "site", "name", "difficulty",
-        F.when(F.col("_green"), F.lit("green")).otherwise(F.col("status")).alias("status")),
-        root, "trails_after_completion", run)
+        F.when(F.col("_green"), F.lit("green")).otherwise(F.col("status")).alias("status"))
+    _write_all(root, run, {"slots_after_completion": slots_after, "users_after_completion": users_after,
+                           "trails_after_completion": trails_after})
     return spark.read.parquet(result_path)
 
 
