@@ -72,3 +72,25 @@ def test_no_slot_is_booked_twice(spark, small):
     booked = park.bookings(spark, small).filter(F.col("outcome") == "booked")
     assert booked.count() == booked.select("availability_id").distinct().count()
 
+
+
+def test_a_device_with_a_third_of_all_rows_is_spread_over_many_tasks(spark):
+    """The fill partitions by (device, day), so a hot device's rows do not meet in one task."""
+    import datetime as dt
+
+
+    rows = []
+    for seq in range(3000):
+        dev = "hot" if seq % 3 == 0 else f"d{seq % 40}"
+        when = dt.datetime(2024, 1, 1) + dt.timedelta(hours=seq % (24 * 60))
+        rows.append((seq, dev, when.strftime("%Y-%m-%d %H:%M:%S"), seq, 1, 2, 3, 4, 1.0, 5, "s"))
+    raw = spark.createDataFrame(rows, BIDIRECTIONAL.schema)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cleaned = cleaning.clean_feed(raw, BIDIRECTIONAL)
+        per_task = (cleaned.filter(F.col("dev_id") == "hot")
+                    .groupBy(F.spark_partition_id().alias("p")).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(per_task) >= 4
+    assert max(r["count"] for r in per_task) < 1000 * 0.5
