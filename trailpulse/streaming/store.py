@@ -83,8 +83,10 @@ def read_committed(spark: SparkSession, table: str, schema: StructType, buckets:
         data = data.filter(F.col("_bucket").isin(*buckets))
     if where is not None:
         data = data.filter(where)
+    # One commit row per micro-batch: small for a long time, but it grows with the stream's age, so
+    # adaptive execution decides from its measured size whether to broadcast it.
     first = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return data.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("_bucket", "attempt")
+    return data.join(first, ["batch", "attempt"], "left_semi").drop("_bucket", "attempt")
 
 
 def _base(spark: SparkSession, table: str) -> tuple[str | None, int]:
