@@ -77,10 +77,10 @@ def apply_user_changes(users: DataFrame, posts: DataFrame) -> tuple[DataFrame, D
     timed = edits.join(starts, "id", "left")
     ends = (timed.filter((F.col("action") == "delete_user") & (F.col("post_id") > F.col("_start")))
             .groupBy("id").agg(F.min("post_id").alias("_end")))
-    judged = timed.join(ends, "id", "left").withColumn(
+    checked = timed.join(ends, "id", "left").withColumn(
         "_applied", F.coalesce((F.col("post_id") > F.col("_start"))
                                & (F.col("_end").isNull() | (F.col("post_id") <= F.col("_end"))), F.lit(False)))
-    last_edit = (judged.filter(F.col("_applied") & (F.col("action") == "edit_user")).groupBy("id")
+    last_edit = (checked.filter(F.col("_applied") & (F.col("action") == "edit_user")).groupBy("id")
                  .agg(F.max_by(F.struct("email", "role"), "post_id").alias("_edit")))
 
     base = users.select(*USER_COLUMNS).unionByName(inserts.select(
@@ -92,7 +92,7 @@ def apply_user_changes(users: DataFrame, posts: DataFrame) -> tuple[DataFrame, D
                       F.when(F.col("_edit").isNotNull(), F.col("_edit.role")).otherwise(F.col("role")).alias("role"),
                       "current_points", "total_points", "current_jobs"))
     outcomes = (inserts.select("post_id", "id", F.lit("applied").alias("outcome"))
-                .unionByName(judged.select("post_id", "id", F.when(F.col("_applied"), F.lit("applied"))
+                .unionByName(checked.select("post_id", "id", F.when(F.col("_applied"), F.lit("applied"))
                                            .otherwise(F.lit("unknown_user")).alias("outcome"))))
     return result, outcomes
 

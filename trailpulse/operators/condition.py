@@ -9,7 +9,7 @@ One row per trail with a sensor and calendar day forms the panel:
 * label ``red_next_7d``: a status change to red for the trail within the next seven days.
 
 A logistic regression is fitted on the earlier part of the record and
-judged on the later part (area under the ROC curve), then refitted on all
+evaluated on the later part (area under the ROC curve), then refitted on all
 labelled days and applied to each trail's latest day to raise alerts.
 """
 

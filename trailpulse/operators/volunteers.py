@@ -30,12 +30,12 @@ def ingest_availability(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     missing = (F.col("day").isNull() | (F.col("_day") == "") | F.col("start_time").isNull()
                | F.col("end_time").isNull())
     reason = F.when(missing, F.lit("missing_field")).when(~_request_is_valid(), F.lit("bad_time"))
-    judged = offers.withColumn("reason", reason)
-    slots = judged.filter(F.col("reason").isNull()).select(
+    checked = offers.withColumn("reason", reason)
+    slots = checked.filter(F.col("reason").isNull()).select(
         F.col("post_id").alias("availability_id"), F.col("actor_id").alias("volunteer_id"),
         F.col("_day").alias("day"), F.col("_start").alias("start_time"), F.col("_end").alias("end_time"),
         F.lit(False).alias("booked"))
-    rejected = judged.filter(F.col("reason").isNotNull()).select(
+    rejected = checked.filter(F.col("reason").isNotNull()).select(
         "post_id", "actor_id", "day", "start_time", "end_time", "reason")
     return slots, rejected
 

@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries of the jobs (plain SQL over the stored tables)."""
+"""SQL building blocks shared by the plain-SQL statements of the jobs (used by the tests to check them)."""
 
 from __future__ import annotations
 
