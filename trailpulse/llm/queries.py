@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailpulse.llm.language import fit_language_model, identify_languages
+from trailpulse.llm.licenses import license_summary, scan_licenses
 from trailpulse.llm.near_duplicates import near_duplicates
+from trailpulse.llm.neighbours import nearest_vectors
+from trailpulse.llm.pieces import checked_pieces, load_pieces
 from trailpulse.llm.quality import fit_quality_model, score_quality
 from trailpulse.llm.samples import text_remainder
 from trailpulse.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -46,3 +51,21 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_quality_model(_labelled(spark, base_dir, "quality").filter(~held_out))
     found = score_quality(read_table(spark, base_dir, "documents"), model)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return license_summary(scan_licenses(read_table(spark, base_dir, "documents")))
+
+
+def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as pieces of a SentencePiece model, and whether decoding gives its text back."""
+    pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, base_dir, "documents")
+    return checked_pieces(docs, pieces)
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), 20)
