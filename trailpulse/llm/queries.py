@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trailpulse.llm.language import fit_language_model, identify_languages
 from trailpulse.llm.licenses import license_summary, scan_licenses
+from trailpulse.llm.mixing import mix_plan, turned_weights
 from trailpulse.llm.near_duplicates import near_duplicates
 from trailpulse.llm.neighbours import nearest_vectors
 from trailpulse.llm.pieces import checked_pieces, load_pieces
@@ -31,7 +32,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _labelled(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+def labelled_documents(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
     """Documents with their label; a document labelled more than once counts with its largest label."""
     labels = read_table(spark, base_dir, "labels").filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
     return read_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
@@ -40,7 +41,7 @@ def _labelled(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is held out of the fit."""
     held_out = text_remainder("doc_id", 3) == 1
-    model = fit_toxicity_model(_labelled(spark, base_dir, "toxic").filter(~held_out))
+    model = fit_toxicity_model(labelled_documents(spark, base_dir, "toxic").filter(~held_out))
     found = score_toxicity(read_table(spark, base_dir, "documents"), model)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -48,7 +49,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the documents is held out of the fit."""
     held_out = text_remainder("doc_id", 5) == 0
-    model = fit_quality_model(_labelled(spark, base_dir, "quality").filter(~held_out))
+    model = fit_quality_model(labelled_documents(spark, base_dir, "quality").filter(~held_out))
     found = score_quality(read_table(spark, base_dir, "documents"), model)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -69,3 +70,11 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, base_dir, "embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix of all documents takes from each; sources in the order of their names weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, base_dir, "documents")
+    plan = mix_plan(docs, turned_weights(docs))
+    taken = F.col("copies") * F.col("size") + F.col("part_size")
+    return plan.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
