@@ -31,7 +31,7 @@ SAMPLE_CHARACTERS = 6000
 VOCABULARY = 4000
 SEEN_IN_TEXTS = 8
 THRESHOLD = 0.7
-#: The sample holds more toxic documents than a corpus; clean ones count for more when scores are calibrated.
+#: Clean documents count this many times as much as toxic ones when scores are calibrated, whatever their share of the sample.
 CLEAN_WEIGHT = 2.0
 _TOGETHER = 3000
 
@@ -137,7 +137,7 @@ def fit_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
         head = [np.einsum("sb,shb->h", gain, hidden), pooled @ wrong, wrong.sum(keepdims=True)]
         adam.step([*gradients(net, part, trace, wanted.astype(np.float32)), *head], 1 - step / rounds)
     worst = np.maximum.reduceat(_window_scores(net, inputs), np.searchsorted(owner, np.arange(len(texts))))
-    return ToxicityModel(*known, net, calibration(worst[aside], labels[aside], CLEAN_WEIGHT))
+    return ToxicityModel(*known, net, calibration(worst[aside], labels[aside], CLEAN_WEIGHT * labels[aside].sum() / max((1 - labels[aside]).sum(), 1)))
 
 
 def _window_scores(net: Network, ids: list[np.ndarray]) -> np.ndarray:
