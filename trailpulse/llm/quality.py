@@ -54,7 +54,8 @@ def _lines(texts: Texts) -> Lines:
     share = np.maximum(sizes, 1)
     columns = []
     for kind in _KINDS:
-        sums = np.concatenate([[0], np.cumsum(kind[texts.data], dtype=np.int32)])
+        sums = np.zeros(len(texts.data) + 1, dtype=np.int32)
+        np.cumsum(kind[texts.data], out=sums[1:])
         columns.append((sums[starts + sizes] - sums[starts]) / share)
     words = find_words(texts)
     hashes = words.hashes()

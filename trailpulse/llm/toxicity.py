@@ -56,7 +56,7 @@ def _word_inputs(texts: Texts, words: np.ndarray, stems: np.ndarray) -> tuple[li
     ids = []
     for known, hashes in zip((words, stems), spelled):
         place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        ids.append(np.append(np.where(known[place] == hashes, place + 2, 1), 0))
+        ids.append(np.append(np.where(known[place] == hashes, place + 2, 1), 0).astype(np.int32))
     return ids, found.first
 
 

@@ -140,7 +140,16 @@ def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarr
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return span_hasher(data)(starts, ends)
+    """Hashes of spans with ascending starts; long data is hashed slice by slice, so memory stays bounded."""
+    if len(data) <= 2 * SLICE_BYTES:
+        return span_hasher(data)(starts, ends)
+    out, at = np.empty(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        stop = max(at + 1, int(np.searchsorted(starts, starts[at] + SLICE_BYTES)))
+        low, high = int(starts[at]), int(ends[at:stop].max())
+        out[at:stop] = span_hasher(data[low:high])(starts[at:stop] - low, ends[at:stop] - low)
+        at = stop
+    return out
 
 
 def word_hash(word: str) -> int:
