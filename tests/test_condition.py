@@ -28,7 +28,7 @@ def test_panel_features_and_labels(spark):
         assert r.status_posts_30d == (d >= D(2024, 1, 2)) + (d >= D(2024, 1, 9))
         assert r._labelled == (d <= D(2024, 1, 5))
     assert rows[D(2024, 1, 1)].humidity_7d == 50.0
-    assert rows[D(2024, 1, 10)].humidity_7d == 0.0
+    assert rows[D(2024, 1, 10)].humidity_7d == 50.0
 
 
 def test_alerts_give_probabilities_per_trail(spark):
@@ -44,5 +44,25 @@ def test_alerts_give_probabilities_per_trail(spark):
     out = condition.condition_alerts(panel).collect()
     assert sorted(r.trail_id for r in out) == [1, 2, 3, 4]
     assert all(0.0 <= r.red_probability <= 1.0 for r in out)
-    auc = condition.held_out_auc(panel)
-    assert auc is None or 0.0 <= auc <= 1.0
+
+
+def test_worn_trails_raise_alerts(spark):
+    """Made-up panel: a trail is marked red within a week exactly when its wear is high, which is rare."""
+    rows = [(trail, "s", "T", D(2024, 1, 1) + dt.timedelta(days=i), 10.0, wear, 50.0, 2.0, 10.0, 0.0, float(wear > 900), i < 33)
+            for trail in range(20) for i in range(40) for wear in [float((trail * 97 + i * 25) % 1000)]]
+    panel = spark.createDataFrame(rows, "trail_id long, site string, name string, date date, riders_7d double, "
+                                        "wear double, humidity_7d double, wind_7d double, temperature_7d double, "
+                                        "status_posts_30d double, red_next_7d double, _labelled boolean")
+    out = condition.condition_alerts(panel).collect()
+    assert len(out) == 20 and condition.held_out_auc(panel) > 0.95
+    assert all(r.alert for r in out if r.wear > 900) and not any(r.alert for r in out if r.wear < 700)
+    assert any(r.alert for r in out)
+
+
+def test_trails_without_a_sensor_are_covered(spark):
+    daily = spark.createDataFrame([(1, D(2024, 1, 1), 10), (1, D(2024, 1, 2), 30)], "trail_id long, date date, riders long")
+    trails = spark.createDataFrame([(1, "s", "T", None), (2, "s", "U", None)], "trail_id long, site string, name string, last_maintenance timestamp_ntz")
+    weather = spark.createDataFrame([], "datetime timestamp_ntz, airTemperature double, relativeHumidity double, windSpeed double, site string")
+    posts = spark.createDataFrame([], "trail_id long, status string, posted_at timestamp_ntz")
+    rows = condition.condition_panel(daily, trails, weather, posts).collect()
+    assert len(rows) == 4 and all(r.riders_7d == 25 for r in rows if r.trail_id == 2)

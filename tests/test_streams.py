@@ -10,6 +10,7 @@ import pytest
 from tests.helpers import normalise
 from trailpulse.operators import cleaning, rides, usage
 from trailpulse.plans import park, sensors, streams
+from trailpulse.session import data_key
 from trailpulse.streaming.rides import on_time
 
 
@@ -98,7 +99,7 @@ def test_ride_stream_equals_batch_over_on_time_pings(spark, small_dir, tmp_path)
     challenges = spark.read.parquet(os.path.join(small_dir, "challenges.parquet"))
     want = rides.ride_progress(challenges, on_time(pings, dt.timedelta(minutes=10)), park.imported_trails(spark, small_dir))
     assert _rows(got) == _rows(want)
-    ledger = spark.read.parquet(str(out / park.data_key(small_dir) / "award_ledger"))
+    ledger = spark.read.parquet(str(out / data_key(small_dir) / "award_ledger"))
     assert ledger.count() == ledger.select("challenge_id").distinct().count()
     assert ledger.count() == want.filter("complete").join(
         spark.read.parquet(os.path.join(small_dir, "park_users.parquet")).selectExpr("id as user_id"),

@@ -10,7 +10,7 @@ MISSING_MARKERS = ("NA", "")
 
 # Exactly one "@", no white space, at least one character before it, and a
 # domain holding a dot that is neither its first nor its last character.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def null_if_missing_marker(text: Column) -> Column:

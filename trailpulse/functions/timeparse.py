@@ -8,40 +8,26 @@ result never depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
-CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})$"
+DATETIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})\z"
 
 
 def _parts(text: Column, pattern: str, count: int) -> list[Column]:
     return [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, count + 1)]
 
 
-# Session zones with no daylight-saving transitions: parsing through the zone is then exact.
-FIXED_ZONES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Zulu")
-
-
-def _session_zone_is_fixed() -> bool:
-    spark = SparkSession.getActiveSession()
-    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in FIXED_ZONES
-
-
 def parse_datetime_text(text: Column) -> Column:
     """``yyyy-M-d H:m:s`` text to TIMESTAMP_NTZ; NULL for anything else.
 
-    The pattern match fixes the shape (field widths).  In a session zone
-    without daylight-saving gaps the built-in formatter then parses exactly;
-    elsewhere the fields are split out (single-character splits take Spark's
-    fast path) and assembled with ``try_make_timestamp_ntz`` so that no local
-    time falls into a gap.
+    The pattern match fixes the shape (field widths); the fields are then
+    split out, as single-character splits take Spark's fast path.
     """
     shaped = text.rlike(DATETIME_PATTERN)
-    if _session_zone_is_fixed():
-        return F.when(shaped, F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz"))
     halves = F.split(text, " ")
     day, clock = F.split(F.get(halves, 0), "-"), F.split(F.get(halves, 1), ":")
     y, mo, d = [F.get(day, i).try_cast("int") for i in range(3)]

@@ -9,6 +9,7 @@ clamping both stay.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from trailpulse.functions.timeparse import parse_datetime_text
+from trailpulse.operators.gaps import number_in_order
 from trailpulse.schemas import FeedSpec
 
 QUARANTINE_COLUMNS = ["feed", "seq", "dev_id", "datetime_text", "reason"]
@@ -178,10 +180,24 @@ def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None,
     return clamped.select("seq", "dev_id", "datetime", *kept, "site")
 
 
-def valid_devices(raw: DataFrame) -> DataFrame:
-    """Devices with at least one row that cleaning keeps (exactly the devices of the cleaned feed)."""
-    parsed = parse_readings(raw.select("dev_id", "datetime"))
-    return parsed.filter(F.col("dev_id").isNotNull() & F.col("_ts").isNotNull()).select("dev_id").distinct()
+def readings_until(raw: DataFrame, until: dt.datetime | DataFrame) -> DataFrame:
+    """Raw rows read no later than ``until``: one time, or a table of ``dev_id, until`` that also picks the devices.
+
+    Gaps are filled from earlier readings only, so cleaning these rows gives
+    the same result up to that time as cleaning the whole feed.
+    """
+    parsed = parse_readings(raw)
+    if isinstance(until, DataFrame):
+        parsed = parsed.join(until, "dev_id").filter(F.col("_ts") <= F.col("until"))
+    else:
+        parsed = parsed.filter(F.col("_ts") <= F.lit(until).cast("timestamp_ntz"))
+    return parsed.select(*raw.columns)
+
+
+def valid_values(raw: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``dev_id`` or ``site`` among the rows that cleaning keeps."""
+    parsed = parse_readings(raw.select("dev_id", "datetime", "site"))
+    return parsed.filter(F.col("dev_id").isNotNull() & F.col("_ts").isNotNull()).select(column).distinct()
 
 
 def null_check(raw: DataFrame, feed: str) -> DataFrame:
@@ -204,9 +220,8 @@ def distinct_devices(raw: DataFrame, feed: str) -> DataFrame:
     """Distinct non-NULL devices of a raw feed, numbered in order of first appearance (lowest seq)."""
     devices = (raw.filter(F.col("dev_id").isNotNull()).groupBy("dev_id")
                .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("rows")))
-    first_seen = Window.orderBy("first_seq")
-    return devices.select(F.lit(feed).alias("feed"), "dev_id", "first_seq",
-                          F.row_number().over(first_seen).cast("int").alias("position"), "rows")
+    return number_in_order(devices, "first_seq", "position").select(
+        F.lit(feed).alias("feed"), "dev_id", "first_seq", F.col("position").cast("int"), "rows")
 
 
 def feed_inventory(raw: DataFrame, feed: str) -> DataFrame:

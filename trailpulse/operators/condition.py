@@ -1,6 +1,6 @@
 """Which trails will staff mark red next: a model of trail condition from wear, weather and status history.
 
-One row per trail with a sensor and calendar day forms the panel:
+One row per trail and calendar day of the record forms the panel:
 
 * ``riders_7d``: riders counted on the trail over the last seven days;
 * ``wear``: riders since the trail's last maintenance up to that day;
@@ -8,9 +8,11 @@ One row per trail with a sensor and calendar day forms the panel:
 * ``status_posts_30d``: staff status changes for the trail in the last thirty days;
 * label ``red_next_7d``: a status change to red for the trail within the next seven days.
 
-A logistic regression is fitted on the earlier part of the record and
-evaluated on the later part (area under the ROC curve), then refitted on all
-labelled days and applied to each trail's latest day to raise alerts.
+What is not measured, such as the riders of a trail without a sensor, takes
+the feature's mean.  A logistic regression is fitted on the earlier part of
+the record and evaluated on the later part, which also sets the probability
+from which a trail raises an alert.  It is then refitted on all labelled days
+and applied to each trail's latest day.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 FEATURES = ("riders_7d", "wear", "humidity_7d", "wind_7d", "temperature_7d", "status_posts_30d")
 HORIZON_DAYS = 7
+#: From this probability on a trail raises an alert if held-out days cannot tell.
 ALERT_PROBABILITY = 0.5
 
 
@@ -39,9 +42,11 @@ def condition_panel(daily_riders: DataFrame, trail_map: DataFrame, weather_clean
 
     trails = trail_map.select("trail_id", "site", "name", F.to_date("last_maintenance").alias("_maint"))
     by_trail = Window.partitionBy("trail_id").orderBy(F.unix_date("date"))
-    panel = (daily_riders.join(trails, "trail_id")
+    first, last = daily_riders.agg(F.min("date"), F.max("date")).first()
+    days = trails.withColumn("date", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+    panel = (days.join(daily_riders, ["trail_id", "date"], "left")
              .withColumn("riders_7d", F.sum("riders").over(by_trail.rangeBetween(-6, 0)))
-             .withColumn("wear", F.sum(F.when(F.col("date") >= F.col("_maint"), F.col("riders")).otherwise(0))
+             .withColumn("wear", F.sum(F.when(F.col("date") >= F.col("_maint"), F.col("riders")).otherwise(F.col("riders") * 0))
                          .over(by_trail.rangeBetween(Window.unboundedPreceding, 0)))
              .join(weather, ["site", "date"], "left"))
 
@@ -54,10 +59,11 @@ def condition_panel(daily_riders: DataFrame, trail_map: DataFrame, weather_clean
              .withColumn("red_next_7d", (F.coalesce(F.sum("reds").over(by_trail.rangeBetween(1, HORIZON_DAYS)),
                                                     F.lit(0)) > 0).cast("double")))
     last_day = F.max("date").over(Window.partitionBy("trail_id"))
-    return (panel.withColumn("_labelled", F.col("date") <= F.date_sub(last_day, HORIZON_DAYS))
-            .fillna(0.0, ["humidity_7d", "wind_7d", "temperature_7d"])
-            .select("trail_id", "site", "name", "date", *[F.col(c).cast("double").alias(c) for c in FEATURES],
-                    "red_next_7d", "_labelled"))
+    panel = (panel.withColumn("_labelled", F.col("date") <= F.date_sub(last_day, HORIZON_DAYS))
+             .select("trail_id", "site", "name", "date", *[F.col(c).cast("double").alias(c) for c in FEATURES],
+                     "red_next_7d", "_labelled"))
+    means = panel.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
+    return panel.fillna({c: means[c] or 0.0 for c in FEATURES})
 
 
 def _pipeline(train: DataFrame):
@@ -68,20 +74,42 @@ def _pipeline(train: DataFrame):
     return lambda df: model.transform(scaler.transform(assembler.transform(df)))
 
 
-def held_out_auc(panel: DataFrame, train_share: float = 0.8) -> float | None:
-    """Area under ROC on the later ``1 - train_share`` of labelled days, fitted on the earlier days."""
+def _held_out(panel: DataFrame, train_share: float = 0.8) -> DataFrame | None:
+    """The later ``1 - train_share`` of labelled days, scored by a fit on the earlier days; None if either has one label only."""
     labelled = panel.filter("_labelled")
     split = labelled.select(F.percentile_approx(F.unix_date("date"), train_share).alias("d")).first()["d"]
     train = labelled.filter(F.unix_date("date") <= split)
     test = labelled.filter(F.unix_date("date") > split)
     if train.select("red_next_7d").distinct().count() < 2 or test.select("red_next_7d").distinct().count() < 2:
         return None
-    scored = _pipeline(train)(test)
-    return BinaryClassificationEvaluator(labelCol="red_next_7d", rawPredictionCol="rawPrediction").evaluate(scored)
+    return _pipeline(train)(test)
 
 
-def condition_alerts(panel: DataFrame, threshold: float = ALERT_PROBABILITY) -> DataFrame:
-    """Probability that each trail is marked red within a week, at its latest day, and whether to alert."""
+def held_out_auc(panel: DataFrame) -> float | None:
+    """Area under ROC on the later labelled days, fitted on the earlier days."""
+    scored = _held_out(panel)
+    evaluator = BinaryClassificationEvaluator(labelCol="red_next_7d", rawPredictionCol="rawPrediction")
+    return None if scored is None else evaluator.evaluate(scored)
+
+
+def alert_threshold(panel: DataFrame) -> float:
+    """The probability that best tells red days from others on held-out days: most hits less false alarms, as shares."""
+    scored = _held_out(panel)
+    if scored is None:
+        return ALERT_PROBABILITY
+    percent = F.floor(F.get(vector_to_array("probability"), 1) * 100).alias("percent")
+    counts = scored.groupBy(percent).agg(F.sum("red_next_7d").alias("red"), F.count(F.lit(1)).alias("n")).collect()
+    reds, others = sum(r.red for r in counts), sum(r.n - r.red for r in counts)
+    gain = lambda p: sum(r.red / reds - (r.n - r.red) / others for r in counts if r.percent >= p)
+    return max(sorted(r.percent for r in counts), key=gain) / 100
+
+
+def condition_alerts(panel: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Probability that each trail is marked red within a week, at its latest day, and whether to alert.
+
+    ``threshold`` is found on held-out days unless given (see :func:`alert_threshold`).
+    """
+    threshold = alert_threshold(panel) if threshold is None else threshold
     labelled = panel.filter("_labelled")
     latest = panel.withColumn("_last", F.max("date").over(Window.partitionBy("trail_id"))).filter(
         F.col("date") == F.col("_last"))

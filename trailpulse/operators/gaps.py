@@ -38,3 +38,21 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], label: str, values: Sequence[s
 def fill_gap_days(df: DataFrame, keys: Sequence[str], values: Sequence[str], label: str = "date") -> DataFrame:
     """:func:`fill_gaps` for calendar dates."""
     return fill_gaps(df, keys, label, values, lambda a, b: F.sequence(a, b))
+
+
+#: Rows are numbered in ranges of so many values of the ordering column.
+RANGE_WIDTH = 1 << 20
+
+
+def number_in_order(df: DataFrame, order: str, name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... by a column of unique integers.
+
+    Each range of values is numbered on its own, from the count of rows in the ranges before it; only
+    those counts meet in one task.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(order) / RANGE_WIDTH))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    return ranged.withColumn(name, own).join(counts, "_range").withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")

@@ -13,13 +13,12 @@ def record_maintenance(trail_map: DataFrame, posts: DataFrame) -> tuple[DataFram
 
     A record matches the trail with the same site and exactly the same name.
     The record with the highest post_id wins even if its time is earlier;
-    records whose time does not parse change nothing.
+    records whose time does not parse change nothing, but are reported too
+    if they name no trail.
     """
-    records = (posts.filter(F.col("action") == "record_maintenance")
-               .select("post_id", "site", F.col("trail_name").alias("name"),
-                       parse_datetime_text(F.col("time_text")).alias("_time"))
-               .filter(F.col("_time").isNotNull()))
-    latest = records.groupBy("site", "name").agg(F.max("post_id").alias("last_post_id"),
+    records = posts.filter(F.col("action") == "record_maintenance").select(
+        "post_id", "site", F.col("trail_name").alias("name"), parse_datetime_text(F.col("time_text")).alias("_time"))
+    latest = records.filter(F.col("_time").isNotNull()).groupBy("site", "name").agg(F.max("post_id").alias("last_post_id"),
                                                  F.max_by("_time", "post_id").alias("_time"))
     updated = trail_map.join(latest, ["site", "name"], "left").select(
         "trail_id", "site", "name",

@@ -14,11 +14,11 @@ CHECKPOINT_EVERY = 4
 
 def trail_edges(trails: DataFrame) -> DataFrame:
     """One directed edge per distinct pair of consecutive points; the highest trail_id labels a shared pair."""
-    steps = trails.select("trail_id", "name", F.posexplode("path").alias("i", "p"), "path").filter(
-        F.col("i") + 1 < F.size("path"))
-    nxt = F.get(F.col("path"), F.col("i") + 1)
-    edges = steps.select("trail_id", "name", F.col("p")[0].alias("from_lon"), F.col("p")[1].alias("from_lat"),
-                         F.get(nxt, 0).alias("to_lon"), F.get(nxt, 1).alias("to_lat"))
+    leaving = F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0)))
+    pairs = F.transform(leaving, lambda p, i: F.struct(
+        F.get(p, 0).alias("from_lon"), F.get(p, 1).alias("from_lat"),
+        F.get(F.get("path", i + 1), 0).alias("to_lon"), F.get(F.get("path", i + 1), 1).alias("to_lat")))
+    edges = trails.select("trail_id", "name", F.explode(pairs).alias("e")).select("trail_id", "name", "e.*")
     key = ["from_lon", "from_lat", "to_lon", "to_lat"]
     return edges.groupBy(*key).agg(F.max_by(F.struct("trail_id", "name"), "trail_id").alias("_t")).select(
         *key, "_t.trail_id", "_t.name")

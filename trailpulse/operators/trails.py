@@ -130,9 +130,8 @@ def skill_tier(users: DataFrame) -> DataFrame:
 def recommend_trails(users: DataFrame, best: DataFrame, site: str) -> DataFrame:
     """Every customer gets the least busy eligible trail of its tier in ``site`` (NULL if none).
 
-    ``best`` has one row per (site, difficulty), so the lookup side is at
-    most four rows for one park and is broadcast.
+    ``best`` has one row per (site, difficulty).
     """
     customers = skill_tier(users.filter(F.col("role") == "customer"))
     choice = best.filter(F.col("site") == site).select(F.col("difficulty").alias("tier"), "trail_id", "people_count")
-    return customers.join(F.broadcast(choice), "tier", "left").select("user_id", "tier", "trail_id", "people_count")
+    return customers.join(choice, "tier", "left").select("user_id", "tier", "trail_id", "people_count")

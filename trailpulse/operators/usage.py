@@ -81,6 +81,12 @@ def _sensor_requests(trail_map: DataFrame) -> DataFrame:
         "has_sensor", F.col("dev_id").isNotNull() & F.col("metric").isNotNull() & F.col("family").isNotNull())
 
 
+def reading_limits(trail_map: DataFrame, *times: Column) -> DataFrame:
+    """``dev_id, until``: each trail sensor with the latest of ``times`` (columns of the map) that a lookup asks of it."""
+    latest = F.max(F.array_max(F.array(*times))).alias("until")
+    return trail_map.filter(F.col("dev_id").isNotNull()).groupBy("dev_id").agg(latest)
+
+
 def readings_at(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """First reading per (family, dev_id, datetime) for the requested (family, dev_id, at) triples only."""
     wanted = requests.select("family", "dev_id", F.col("at").alias("datetime")).distinct()
@@ -167,16 +173,23 @@ def wear_alerts(wear: DataFrame, threshold: int) -> DataFrame:
             .select("trail_id", "site", "name", "riders"))
 
 
+def occupancy_hour(at: dt.datetime, cutoff: dt.datetime = OCCUPANCY_CUTOFF, shift_hours: int = OCCUPANCY_SHIFT_HOURS) -> dt.datetime:
+    """The hour at which occupancy asked for ``at`` is read."""
+    return at + dt.timedelta(hours=shift_hours) if at < cutoff else at
+
+
 def park_occupancy(wifi_clean: DataFrame, at: dt.datetime, cutoff: dt.datetime = OCCUPANCY_CUTOFF,
-                   shift_hours: int = OCCUPANCY_SHIFT_HOURS) -> DataFrame:
+                   shift_hours: int = OCCUPANCY_SHIFT_HOURS, sites: DataFrame | None = None) -> DataFrame:
     """People present in each park at hour ``at`` from Wi-Fi ``current``.
 
-    A request before ``cutoff`` is read ``shift_hours`` later.  The reading is
-    the lowest-seq cleaned row of the site at exactly that hour.
+    A request before ``cutoff`` is read ``shift_hours`` later (see
+    :func:`occupancy_hour`).  The reading is the lowest-seq cleaned row of the
+    site at exactly that hour.  ``sites`` lists the parks to report, by
+    default those of the cleaned rows.
     """
     requested = F.lit(at).cast("timestamp_ntz")
-    lookup = F.lit(at + dt.timedelta(hours=shift_hours) if at < cutoff else at).cast("timestamp_ntz")
-    sites = wifi_clean.select("site").distinct()
+    lookup = F.lit(occupancy_hour(at, cutoff, shift_hours)).cast("timestamp_ntz")
+    sites = wifi_clean.select("site").distinct() if sites is None else sites
     hits = wifi_clean.filter(F.col("datetime") == lookup)
     first = hits.groupBy("site").agg(F.min_by(F.struct("dev_id", "current"), F.col("seq")).alias("_r"))
     ok = F.col("_r.current").isNotNull()
@@ -202,6 +215,13 @@ def trail_daily_riders(hourly: DataFrame) -> DataFrame:
     return fill_gap_days(daily, ["trail_id"], ["riders"]).select("trail_id", "date", "riders")
 
 
+def usage_profile(hourly: DataFrame) -> DataFrame:
+    """Mean riders per trail, weekday and hour of day over the hours that have a value."""
+    return hourly.filter(F.col("riders").isNotNull()).groupBy(
+        "trail_id", F.date_format("hour", "EEEE").alias("weekday"), F.hour("hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("riders").alias("mean_riders"))
+
+
 def traffic_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of hourly riders per trail (exact count ``n``)."""
     values = hourly.filter(F.col("riders").isNotNull())

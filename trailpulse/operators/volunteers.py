@@ -126,9 +126,7 @@ def book_volunteers(requests: DataFrame, slots: DataFrame) -> DataFrame:
                .when(~F.col("valid"), F.lit("bad_request"))
                .when(F.col("availability_id").isNotNull(), F.lit("booked")).otherwise(F.lit("no_slot")))
     return requests.join(chosen, "post_id", "left").select(
-        "post_id", "volunteer_id", "availability_id", "trail_id", "day",
-        F.when(F.col("valid"), F.col("start_time")).alias("start_time"),
-        F.when(F.col("valid"), F.col("end_time")).alias("end_time"),
+        "post_id", "volunteer_id", "availability_id", "trail_id", "day", "start_time", "end_time",
         outcome.alias("outcome"))
 
 
@@ -152,3 +150,27 @@ def complete_maintenance(posts: DataFrame, bookings: DataFrame) -> tuple[DataFra
         "post_id", "trail_id", F.coalesce("freed", F.lit(0)).cast("bigint").alias("freed"),
         F.when(F.col("freed") > 0, F.lit("completed")).otherwise(F.lit("nothing_booked")).alias("outcome"))
     return result, freed
+
+
+def slots_after(slots: DataFrame, open_bookings: DataFrame) -> DataFrame:
+    """Slots that are booked exactly if an open booking holds them."""
+    held = open_bookings.select("availability_id", F.lit(True).alias("_held"))
+    return slots.join(held, "availability_id", "left").select(
+        "availability_id", "volunteer_id", "day", "start_time", "end_time",
+        F.coalesce("_held", F.lit(False)).alias("booked"))
+
+
+def users_after(users: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Users whose ``current_jobs`` hold the trails of their open bookings and not those of freed ones.
+
+    ``jobs`` has ``volunteer_id``, the trail's ``name`` and ``open``.  A trail with both an open and a freed
+    booking stays; jobs that come from no booking stay as they are.
+    """
+    own = jobs.groupBy(F.col("volunteer_id").alias("id")).agg(
+        F.array_sort(F.collect_set(F.when(F.col("open"), F.col("name")))).alias("_open"),
+        F.collect_set(F.when(~F.col("open"), F.col("name"))).alias("_freed"))
+    before = F.coalesce("current_jobs", F.array().cast("array<string>"))
+    return users.join(own, "id", "left").select(
+        "id", "email", "role", "current_points", "total_points",
+        F.when(F.col("_open").isNull(), F.col("current_jobs"))
+        .otherwise(F.array_union(F.array_except(before, "_freed"), F.col("_open"))).alias("current_jobs"))

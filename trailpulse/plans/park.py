@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailpulse.operators import accounts, clock, condition, maintenance, trails, volunteers
+from trailpulse.operators import accounts, clock, condition, maintenance, references, trails, volunteers
 from trailpulse.plans import sensors
 from trailpulse.plans.sql_fragments import parse_datetime_sql, trail_map_sql
-from trailpulse.session import output_root, workspace_dir
+from trailpulse.session import table_root, workspace_dir
 from trailpulse.sources import geojson
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
@@ -24,15 +23,6 @@ def _ts(value: dt.datetime) -> str:
     return f"TIMESTAMP '{value:%Y-%m-%d %H:%M:%S}'"
 
 
-def data_key(base_dir: str) -> str:
-    """Short stable name of an input folder, so jobs over different inputs keep separate outputs."""
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
-def _root(spark: SparkSession, base_dir: str, out_root: str | None) -> str:
-    return f"{out_root or output_root(spark)}/{data_key(base_dir)}"
-
-
 def _write_all(root: str, run: str, tables: dict[str, DataFrame]) -> None:
     """Write independent snapshots of one run together; each is its own Spark job sharing the cluster."""
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -87,7 +77,7 @@ def import_trails(spark: SparkSession, base_dir: str, out_root: str | None = Non
     Each run stores a fresh committed snapshot, so a rerun replaces the trail
     table by trail_id instead of adding to it.
     """
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     accepted, rejected = trails.import_trails(scan_geojson(spark, base_dir))
     path = write_snapshot(accepted, root, "trails", run)
@@ -101,7 +91,7 @@ def trails_with_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_trail_status(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Apply staff status posts to the imported trails; stores the snapshot and the unknown-trail posts."""
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     updated, unknown = trails.apply_trail_status(imported_trails(spark, base_dir),
                                                  read_table(spark, base_dir, "form_posts"))
@@ -166,7 +156,7 @@ def refresh_trail_counts(spark: SparkSession, base_dir: str, at: dt.datetime = s
     refreshed = trails.with_people_counts(trails_with_status(spark, base_dir), riders)
     if not store:
         return refreshed
-    path = write_snapshot(refreshed, _root(spark, base_dir, out_root), "trail_counts", new_run_id())
+    path = write_snapshot(refreshed, table_root(spark, base_dir, out_root), "trail_counts", new_run_id())
     return spark.read.parquet(path)
 
 
@@ -208,7 +198,7 @@ def recommend_trails(spark: SparkSession, base_dir: str, site: str | None = None
         best = best.join(park, "site", "left_semi")
         customers = trails.skill_tier(users.filter(F.col("role") == "customer"))
         choice = best.select(F.col("difficulty").alias("tier"), "trail_id", "people_count")
-        return customers.join(F.broadcast(choice), "tier", "left").select("user_id", "tier", "trail_id", "people_count")
+        return customers.join(choice, "tier", "left").select("user_id", "tier", "trail_id", "people_count")
     return trails.recommend_trails(users, best, site)
 
 
@@ -228,12 +218,12 @@ def export_trails_geojson(spark: SparkSession, base_dir: str, out_root: str | No
         "trail_id", "site",
         geojson.feature_json(F.col("path"), {"name": F.col("name"), "difficulty": F.col("difficulty"),
                                              "color": F.col("status")}).alias("feature"))
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     path = write_snapshot(features, root, "trail_features_export", run)
     stored = spark.read.parquet(path)
-    collections = geojson.feature_collections(stored, "site", "trail_id", "feature")
-    write_snapshot(collections, root, "trail_geojson", run, partition_by=["site"], fmt="text")
+    lines = geojson.feature_collections(stored, "site", "trail_id", "feature")
+    write_snapshot(lines, root, "trail_geojson", run, partition_by=["site"], fmt="text", arranged=True)
     return stored
 
 
@@ -278,6 +268,26 @@ FROM form_posts p LEFT JOIN (SELECT email, min(id) AS user_id FROM park_users WH
 WHERE p.action = 'book'"""
 
 
+def resolve_post_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user id, email and trail id in the form log, looked up, so that dangling ones are found before posts are applied."""
+    return references.resolve_references(read_table(spark, base_dir, "form_posts"), read_table(spark, base_dir, "park_users"),
+                                         imported_trails(spark, base_dir))
+
+
+RESOLVE_POST_REFERENCES_SQL = f"""
+WITH p AS (
+  SELECT post_id, 'actor_id' AS reference, 'user' AS kind, CAST(actor_id AS VARCHAR) AS value FROM form_posts UNION ALL
+  SELECT post_id, 'user_id', 'user', CAST(user_id AS VARCHAR) FROM form_posts UNION ALL
+  SELECT post_id, 'email', 'email', email FROM form_posts UNION ALL
+  SELECT post_id, 'trail_id', 'trail', CAST(trail_id AS VARCHAR) FROM form_posts),
+t AS (
+  SELECT 'user' AS kind, CAST(id AS VARCHAR) AS value, id, role FROM park_users UNION ALL
+  SELECT 'email', email, id, role FROM park_users UNION ALL
+  SELECT 'trail', CAST(trail_id AS VARCHAR), trail_id, NULL FROM ({IMPORTED_TRAILS_SQL}))
+SELECT p.post_id, p.reference, p.value, count(t.id) AS matches, min(t.id) AS matched_id, first(t.role ORDER BY t.id) AS role
+FROM p LEFT JOIN t ON t.kind = p.kind AND t.value = p.value WHERE p.value IS NOT NULL GROUP BY 1, 2, 3"""
+
+
 def leaderboard(spark: SparkSession, base_dir: str, size: int = accounts.LEADERBOARD_SIZE) -> DataFrame:
     """Top customers by total points."""
     return accounts.leaderboard(read_table(spark, base_dir, "park_users"), size)
@@ -301,7 +311,7 @@ FROM park_users WHERE role = 'volunteer'"""
 
 def apply_user_changes(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Apply account posts in order; stores the new user snapshot and an outcome per post."""
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     users, outcomes = accounts.apply_user_changes(read_table(spark, base_dir, "park_users"),
                                                   read_table(spark, base_dir, "form_posts"))
@@ -344,7 +354,7 @@ FROM f"""
 
 def record_maintenance(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Apply maintenance records to the trail-sensor map; stores the new map and unknown-trail records."""
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     updated, unknown = maintenance.record_maintenance(sensors.trail_sensor_map(spark, base_dir),
                                                       read_table(spark, base_dir, "form_posts"))
@@ -371,7 +381,7 @@ def slots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_availability(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate availability posts; stores accepted slots and rejected posts; returns the accepted slots."""
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     accepted, rejected = volunteers.ingest_availability(read_table(spark, base_dir, "form_posts"))
     path = write_snapshot(accepted, root, "slots", run)
@@ -424,29 +434,24 @@ def bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def book_volunteers(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Book volunteers in post order; stores bookings, booked slots, slot-to-trail links and volunteers' jobs."""
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     posts, users, requests, open_slots = _booking_inputs(spark, base_dir)
-    result_path = write_snapshot(volunteers.book_volunteers(requests, open_slots), root, "bookings", run)
-    booked = spark.read.parquet(result_path)
+    booked = _stored_bookings(root, run, requests, open_slots)
     done = booked.filter(F.col("outcome") == "booked")
-    taken = done.select("availability_id", F.lit(True).alias("_taken"))
-    slots_after = open_slots.join(taken, "availability_id", "left").select(
-        "availability_id", "volunteer_id", "day", "start_time", "end_time",
-        (F.col("booked") | F.coalesce("_taken", F.lit(False))).alias("booked"))
-    names = imported_trails(spark, base_dir).select("trail_id", F.col("name").alias("_job"))
-    jobs = (done.join(names, "trail_id").groupBy(F.col("volunteer_id").alias("id"))
-            .agg(F.array_sort(F.collect_set("_job")).alias("_new")))
-    users_after = users.join(jobs, "id", "left").select(
-        "id", "email", "role", "current_points", "total_points",
-        F.when(F.col("_new").isNull(), F.col("current_jobs"))
-        .otherwise(F.array_union(F.coalesce("current_jobs", F.array().cast("array<string>")), F.col("_new")))
-        .alias("current_jobs"))
-    _write_all(root, run, {"slots_booked": slots_after, "availability_trail": done.select("availability_id", "trail_id"),
-                           "users_with_jobs": users_after})
+    jobs = done.join(imported_trails(spark, base_dir).select("trail_id", "name"), "trail_id").withColumn("open", F.lit(True))
+    _write_all(root, run, {"slots_booked": volunteers.slots_after(open_slots, done),
+                           "availability_trail": done.select("availability_id", "trail_id"),
+                           "users_with_jobs": volunteers.users_after(users, jobs)})
     return booked
 
 
+def _stored_bookings(root: str, run: str, requests: DataFrame, open_slots: DataFrame) -> DataFrame:
+    """Bookings stored once and read back, as several tables are made from them."""
+    result = volunteers.book_volunteers(requests, open_slots)
+    return result.sparkSession.read.parquet(write_snapshot(result, root, "bookings", run))
+
+
 def job_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful bookings with day, requested times and trail name."""
     names = imported_trails(spark, base_dir).select("trail_id", F.col("name").alias("trail_name"))
@@ -457,30 +462,23 @@ def job_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def complete_maintenance(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Close completed maintenance: free bookings, remove jobs, set trails green; stores the new tables."""
-    root = _root(spark, base_dir, out_root)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     posts, users, requests, open_slots = _booking_inputs(spark, base_dir)
-    booked = volunteers.book_volunteers(requests, open_slots)
+    booked = _stored_bookings(root, run, requests, open_slots)
     result, freed = volunteers.complete_maintenance(posts, booked)
     result_path = write_snapshot(result, root, "completions", run)
-    freed_path = write_snapshot(freed, root, "freed_bookings", run)
-    freed = spark.read.parquet(freed_path)
-    still = booked.filter(F.col("outcome") == "booked").join(freed.select("post_id"), "post_id", "left_anti")
-    slots_after = (open_slots.join(still.select("availability_id", F.lit(True).alias("_b")), "availability_id", "left")
-                   .select("availability_id", "volunteer_id", "day", "start_time", "end_time",
-                           F.coalesce("_b", F.lit(False)).alias("booked")))
-    names = imported_trails(spark, base_dir).select("trail_id", F.col("name").alias("_job"))
-    dropped = (freed.join(names, "trail_id").groupBy(F.col("volunteer_id").alias("id"))
-               .agg(F.collect_set("_job").alias("_gone")))
-    users_after = users.join(dropped, "id", "left").select(
-        "id", "email", "role", "current_points", "total_points",
-        F.when(F.col("_gone").isNull(), F.col("current_jobs"))
-        .otherwise(F.array_except("current_jobs", "_gone")).alias("current_jobs"))
+    freed = spark.read.parquet(write_snapshot(freed, root, "freed_bookings", run))
+    done = booked.filter(F.col("outcome") == "booked").join(
+        freed.select("post_id", F.lit(False).alias("_open")), "post_id", "left").withColumn(
+        "open", F.coalesce("_open", F.lit(True)))
+    jobs = done.join(imported_trails(spark, base_dir).select("trail_id", "name"), "trail_id")
     greened = freed.select("trail_id").distinct().withColumn("_green", F.lit(True))
     trails_after = trails_with_status(spark, base_dir).join(greened, "trail_id", "left").select(
         "trail_id", "site", "name", "difficulty",
         F.when(F.col("_green"), F.lit("green")).otherwise(F.col("status")).alias("status"))
-    _write_all(root, run, {"slots_after_completion": slots_after, "users_after_completion": users_after,
+    _write_all(root, run, {"slots_after_completion": volunteers.slots_after(open_slots, done.filter("open")),
+                           "users_after_completion": volunteers.users_after(users, jobs),
                            "trails_after_completion": trails_after})
     return spark.read.parquet(result_path)
 
@@ -498,7 +496,7 @@ def condition_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trail_condition_model(spark: SparkSession, base_dir: str,
-                          threshold: float = condition.ALERT_PROBABILITY) -> DataFrame:
+                          threshold: float | None = None) -> DataFrame:
     """Per trail: probability that staff mark it red within a week, from wear, weather and status history."""
     workspace_dir(spark)
     # The fit makes many passes; cut the lineage so they read the panel, not the raw feeds.

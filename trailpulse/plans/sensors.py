@@ -9,20 +9,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailpulse.operators import cleaning, forecast, readings, usage
+from trailpulse.operators import cleaning, forecast, readings, references, usage
 from trailpulse.plans.sql_fragments import clean_feed_sql, counter_readings_sql, parse_datetime_sql, trail_map_sql
 from trailpulse.schemas import (ALL_FEEDS, BIDIRECTIONAL, INFRARED, OBJECTS, STACK_ORDER, VIBRATION, WEATHER, WIFI,
                                 FeedSpec)
-from trailpulse.session import output_root, workspace_dir
+from trailpulse.session import table_root, workspace_dir
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
+from trailpulse.sources.uploads import upload_records
 
 # Default query hour of the usage reports; the record always spans it.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 1, 0, 0, 0)
 
 
-def cleaned(spark: SparkSession, base_dir: str, spec: FeedSpec) -> DataFrame:
-    return cleaning.clean_feed(read_table(spark, base_dir, spec.table), spec)
+def cleaned(spark: SparkSession, base_dir: str, spec: FeedSpec,
+            until: dt.datetime | DataFrame | None = None) -> DataFrame:
+    """A cleaned feed, or the part of it up to ``until`` (see :func:`cleaning.readings_until`)."""
+    raw = read_table(spark, base_dir, spec.table)
+    return cleaning.clean_feed(raw if until is None else cleaning.readings_until(raw, until), spec)
 
 
 def clean_bidirectional(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def _per_feed(spark: SparkSession, base_dir: str, build) -> DataFrame:
 
 def validate_feeds(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Every raw row of the six feeds that cannot be cleaned, with its reason; stored as the quarantine table."""
-    path = write_snapshot(_per_feed(spark, base_dir, cleaning.quarantine), out_root or output_root(spark),
+    path = write_snapshot(_per_feed(spark, base_dir, cleaning.quarantine), table_root(spark, base_dir, out_root),
                           "quarantine", new_run_id())
     return spark.read.parquet(path)
 
@@ -124,8 +128,8 @@ def first_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 FIRST_ROWS_SQL = "SELECT * FROM bidir_readings ORDER BY seq LIMIT 5"
 
 
-def counter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return usage.counter_readings(cleaned(spark, base_dir, BIDIRECTIONAL), cleaned(spark, base_dir, INFRARED))
+def counter_readings(spark: SparkSession, base_dir: str, until: DataFrame | None = None) -> DataFrame:
+    return usage.counter_readings(cleaned(spark, base_dir, BIDIRECTIONAL, until), cleaned(spark, base_dir, INFRARED, until))
 
 
 def trail_sensor_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +144,13 @@ FROM ({trail_map_sql()})"""
 
 def trail_wear(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Riders each trail carried since its last maintenance, at ``as_of``."""
-    return usage.trail_wear(trail_sensor_map(spark, base_dir), counter_readings(spark, base_dir), as_of)
+    return wear_of(spark, base_dir, trail_sensor_map(spark, base_dir), as_of)
+
+
+def wear_of(spark: SparkSession, base_dir: str, trail_map: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Riders since the maintenance times of ``trail_map``; only readings that matter are cleaned."""
+    until = usage.reading_limits(trail_map, F.col("last_maintenance"), F.lit(as_of).cast("timestamp_ntz"))
+    return usage.trail_wear(trail_map, counter_readings(spark, base_dir, until), as_of)
 
 
 _READINGS_SQL = counter_readings_sql(CLEAN_BIDIRECTIONAL_SQL, CLEAN_INFRARED_SQL)
@@ -193,7 +203,8 @@ QUALIFY row_number() OVER (PARTITION BY dev_id, datetime ORDER BY seq) = 1"""
 def time_slice(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_SLICE_START,
                days: int = DEFAULT_SLICE_DAYS) -> DataFrame:
     """Cleaned two-channel readings from ``start`` through ``start + days`` days."""
-    return readings.time_slice(clean_bidirectional(spark, base_dir), start, days)
+    until = start + dt.timedelta(days=days)
+    return readings.time_slice(cleaned(spark, base_dir, BIDIRECTIONAL, until), start, days)
 
 
 TIME_SLICE_SQL = f"""
@@ -223,7 +234,7 @@ def _stack_parts(spark: SparkSession, base_dir: str) -> list[tuple[FeedSpec, Dat
 
 
 def _stack_devices(spark: SparkSession, base_dir: str) -> list[DataFrame]:
-    return [cleaning.valid_devices(read_table(spark, base_dir, spec.table)) for spec in STACK_ORDER]
+    return [cleaning.valid_values(read_table(spark, base_dir, spec.table), "dev_id") for spec in STACK_ORDER]
 
 
 def all_device_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,7 +255,7 @@ def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_daily_rollup(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """The daily rollup, stored as a table partitioned by date; returns what was stored."""
     daily = daily_rollup(spark, base_dir)
-    path = write_snapshot(daily, out_root or output_root(spark), "device_daily", new_run_id(), partition_by=["date"])
+    path = write_snapshot(daily, table_root(spark, base_dir, out_root), "device_daily", new_run_id(), partition_by=["date"])
     return spark.read.schema(daily.schema).parquet(path).select(*daily.columns)
 
 
@@ -299,7 +310,8 @@ FILTER_WEEKDAY_SQL = f"SELECT * FROM ({DEVICE_DAILY_ROLLUP_SQL}) WHERE day_name
 def device_reading_at(spark: SparkSession, base_dir: str, dev_id: str = DEFAULT_DEVICE,
                       measure: str = DEFAULT_MEASURE, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One measure of one device at exactly one hour, from that device's cleaned feed."""
-    parts = [(spec, cleaned(spark, base_dir, spec)) for spec in ALL_FEEDS]
+    one = spark.createDataFrame([(dev_id, at)], "dev_id string, until timestamp_ntz")
+    parts = [(spec, cleaned(spark, base_dir, spec, one)) for spec in ALL_FEEDS]
     return readings.device_value_at(parts, dev_id, measure, at)
 
 
@@ -312,7 +324,7 @@ FROM (SELECT (SELECT CAST({DEFAULT_MEASURE} AS DOUBLE) FROM ({CLEAN_BIDIRECTIONA
 
 def split_by_device(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Store cleaned two-channel readings as one folder per device; rows written per device."""
-    root = out_root or output_root(spark)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
     data = clean_bidirectional(spark, base_dir)
     path = write_snapshot(data, root, "bidir_by_device", run, partition_by=["dev_id"])
@@ -323,6 +335,36 @@ def split_by_device(spark: SparkSession, base_dir: str, out_root: str | None = N
 SPLIT_BY_DEVICE_SQL = f"SELECT dev_id, count(*) AS rows FROM ({CLEAN_BIDIRECTIONAL_SQL}) GROUP BY dev_id"
 
 
+def load_feed_catalog(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Read the CSV uploads of all six feeds and store one raw table per feed, ready for cleaning; returns all records."""
+    root, run = table_root(spark, base_dir, out_root), new_run_id()
+    records = upload_records(read_table(spark, base_dir, "feed_uploads"))
+
+    def store_feed(spec: FeedSpec) -> DataFrame:
+        own = records.filter(F.col("family") == spec.family).select("upload_id", "record", "family", *spec.schema.fieldNames())
+        return spark.read.parquet(write_snapshot(own, root, spec.table, run))
+
+    with ThreadPoolExecutor(max_workers=len(ALL_FEEDS)) as pool:
+        stored = list(pool.map(store_feed, ALL_FEEDS))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored).select(*records.columns)
+
+
+def reconcile_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The device registry against what the six feeds received: silent, unregistered and misplaced devices."""
+    return references.reconcile_devices(read_table(spark, base_dir, "device_registry"),
+                                        [read_table(spark, base_dir, spec.table) for spec in ALL_FEEDS])
+
+
+RECONCILE_DEVICES_SQL = f"""
+WITH r AS ({" UNION ALL ".join(f"SELECT dev_id, site, {parse_datetime_sql('datetime')} AS ts FROM {spec.table}" for spec in ALL_FEEDS)}),
+g AS (SELECT dev_id, count(*) AS entries, list(site) AS sites FROM device_registry WHERE dev_id IS NOT NULL GROUP BY dev_id),
+s AS (SELECT dev_id, count(*) AS readings, max(ts) AS last_at, list(DISTINCT site) AS sites FROM r WHERE dev_id IS NOT NULL GROUP BY dev_id)
+SELECT coalesce(g.dev_id, s.dev_id) AS dev_id, coalesce(entries, 0) AS entries, coalesce(readings, 0) AS readings, last_at,
+       CASE WHEN entries IS NULL THEN 'unregistered' WHEN readings IS NULL THEN 'silent'
+            WHEN NOT list_has_all(g.sites, s.sites) THEN 'misplaced' ELSE 'ok' END AS outcome
+FROM g FULL JOIN s ON g.dev_id = s.dev_id"""
+
+
 def clean_all_feeds(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Clean all six feeds, store cleaned tables (by reading date) and quarantined rows; counts per feed.
 
@@ -331,7 +373,7 @@ def clean_all_feeds(spark: SparkSession, base_dir: str, out_root: str | None = N
     submitted together and share the cluster.  The returned counts are read
     back from what was stored.
     """
-    root = out_root or output_root(spark)
+    root = table_root(spark, base_dir, out_root)
     run = new_run_id()
 
     def store_feed(spec: FeedSpec) -> DataFrame:
@@ -361,7 +403,9 @@ CLEAN_ALL_FEEDS_SQL = " UNION ALL ".join(
 
 def trail_riders(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Riders on every trail during hour ``at``."""
-    return usage.trail_riders(trail_sensor_map(spark, base_dir), counter_readings(spark, base_dir), at)
+    trail_map = trail_sensor_map(spark, base_dir)
+    until = usage.reading_limits(trail_map, F.lit(at).cast("timestamp_ntz"))
+    return usage.trail_riders(trail_map, counter_readings(spark, base_dir, until), at)
 
 
 TRAIL_RIDERS_SQL = f"""
@@ -389,7 +433,9 @@ WHERE outcome = 'ok' AND riders >= {DEFAULT_WEAR_THRESHOLD}"""
 def park_occupancy(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_OCCUPANCY_AT,
                    cutoff: dt.datetime = usage.OCCUPANCY_CUTOFF) -> DataFrame:
     """Wi-Fi occupancy of each park at hour ``at`` (shifted 14 hours before ``cutoff``)."""
-    return usage.park_occupancy(clean_wifi(spark, base_dir), at, cutoff)
+    wifi = cleaned(spark, base_dir, WIFI, usage.occupancy_hour(at, cutoff))
+    sites = cleaning.valid_values(read_table(spark, base_dir, WIFI.table), "site")
+    return usage.park_occupancy(wifi, at, cutoff, sites=sites)
 
 
 _LOOKUP_AT = DEFAULT_OCCUPANCY_AT + dt.timedelta(hours=usage.OCCUPANCY_SHIFT_HOURS) \
@@ -430,6 +476,16 @@ SELECT sp.trail_id, sp.date, CAST(coalesce(d.riders, 0) AS BIGINT) AS riders
 FROM sp LEFT JOIN d ON d.trail_id = sp.trail_id AND d.date = sp.date"""
 
 
+def trail_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical riders per trail for each weekday and hour of day, to plan diversion and closures."""
+    return usage.usage_profile(hourly_riders(spark, base_dir))
+
+
+TRAIL_USAGE_PROFILE_SQL = f"""
+SELECT trail_id, dayname(hour) AS weekday, CAST(extract('hour' FROM hour) AS INTEGER) AS hour, count(*) AS hours, avg(riders) AS mean_riders
+FROM ({_HOURLY_RIDERS_SQL}) h WHERE riders IS NOT NULL GROUP BY trail_id, dayname(h.hour), extract('hour' FROM h.hour)"""
+
+
 def hourly_traffic_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of hourly riders per trail."""
     return usage.traffic_quantiles(hourly_riders(spark, base_dir))

@@ -17,9 +17,10 @@ from pyspark.sql.types import (DateType, LongType, StringType, StructField, Stru
 
 from trailpulse.operators import rides as ride_ops
 from trailpulse.plans import sensors
-from trailpulse.plans.park import _root, imported_trails
+from trailpulse.plans.park import imported_trails
 from trailpulse.plans.rides import completed_rewards, pay_once
 from trailpulse.schemas import BIDIRECTIONAL, INFRARED, WIFI
+from trailpulse.session import table_root
 from trailpulse.sources.tables import read_table
 from trailpulse.streaming import feeds, store
 from trailpulse.streaming import rides as ride_stream
@@ -61,7 +62,7 @@ STATE_LAYOUT = 3
 
 
 def _stream_root(spark: SparkSession, base_dir: str, out_root: str | None, name: str) -> str:
-    return f"{_root(spark, base_dir, out_root)}/streams/{name}/layout={STATE_LAYOUT}"
+    return f"{table_root(spark, base_dir, out_root)}/streams/{name}/layout={STATE_LAYOUT}"
 
 
 def clean_feeds_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
@@ -83,6 +84,12 @@ def clean_feeds_stream_quarantine(spark: SparkSession, base_dir: str, out_root:
         spark)
 
 
+def quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the cleaning stream up to date and list the rows it has set aside."""
+    clean_feeds_stream(spark, base_dir)
+    return clean_feeds_stream_quarantine(spark, base_dir).drop("feed")
+
+
 def occupancy_stream(spark: SparkSession, base_dir: str, out_root: str | None = None,
                      source_dir: str | None = None, max_files_per_trigger: int | None = None,
                      compact_every: int = COMPACT_EVERY) -> DataFrame:
@@ -178,7 +185,7 @@ def ride_progress_stream(spark: SparkSession, base_dir: str, out_root: str | Non
                          lateness: dt.timedelta = ride_stream.DEFAULT_LATENESS,
                          compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Track rides from the ping stream, paying each completion once; returns progress per challenge."""
-    base = _root(spark, base_dir, out_root)
+    base = table_root(spark, base_dir, out_root)
     root = _stream_root(spark, base_dir, out_root, "ride_progress_stream")
     tables = ride_stream.RideTables(root)
     challenges = read_table(spark, base_dir, "challenges")

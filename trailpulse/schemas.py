@@ -141,6 +141,14 @@ FORM_POSTS = StructType([
     StructField("status", StringType()), StructField("day", StringType()), StructField("start_time", StringType()),
     StructField("end_time", StringType()), StructField("time_text", StringType()), StructField("site", StringType())])
 
+FEED_UPLOADS = StructType([
+    StructField("upload_id", LongType()), StructField("family", StringType()), StructField("site", StringType()),
+    StructField("file_name", StringType()), StructField("content", StringType())])
+
+DEVICE_REGISTRY = StructType([
+    StructField("object_id", LongType()), StructField("dev_id", StringType()), StructField("device_type", StringType()),
+    StructField("site", StringType()), StructField("latitude", DoubleType()), StructField("longitude", DoubleType())])
+
 AVAILABILITY = StructType([
     StructField("availability_id", LongType()), StructField("volunteer_id", LongType()), StructField("day", StringType()),
     StructField("start_time", IntegerType()), StructField("end_time", IntegerType()),
@@ -154,4 +162,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "challenges": CHALLENGES,
     "ride_pings": RIDE_PINGS,
     "form_posts": FORM_POSTS,
+    "feed_uploads": FEED_UPLOADS,
+    "device_registry": DEVICE_REGISTRY,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,3 +62,13 @@ def workspace_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under the workspace where jobs store their tables."""
     return f"{workspace_dir(spark)}/trailpulse-tables"
+
+
+def data_key(base_dir: str) -> str:
+    """Short stable name of an input folder."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def table_root(spark: SparkSession, base_dir: str, out_root: str | None = None) -> str:
+    """Folder of the tables stored from one input folder, so that jobs over different inputs keep theirs apart."""
+    return f"{out_root or output_root(spark)}/{data_key(base_dir)}"

@@ -1,54 +1,27 @@
-"""Raw sensor uploads as CSV: read every column as text, then cast by name to the feed's declared types.
-
-Type inference would turn a device ID such as ``0012`` into a number and
-leave ``NA`` as text.  Counts are cast through DECIMAL because text such as
-``5.0`` does not cast straight to BIGINT, and unparsable cells become NULL.
-"""
+"""Raw sensor uploads in a folder of CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from trailpulse.schemas import FeedSpec
+from trailpulse.sources.uploads import upload_records
 
 
-def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec, seq_column: str | None = None) -> DataFrame:
-    """One raw feed from CSV files with a header, in the feed's declared schema.
+def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """One raw feed from CSV files with a header each, in the feed's declared schema.
 
-    ``seq`` is taken from ``seq_column`` when the upload carries one;
-    otherwise it is the upload order: file name, then position in the file.
+    ``seq`` is the upload order: file name, then position in the file.  Files may order their columns
+    differently.  Only the names and record counts of the files meet in one task.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in spec.schema.fields:
-        name = field.name
-        if name == "seq":
-            if seq_column and seq_column in present:
-                cols.append(F.col(f"`{seq_column}`").try_cast("decimal(38,0)").cast(LongType()).alias("seq"))
-            else:
-                cols.append(F.lit(None).cast(LongType()).alias("seq"))
-        elif name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(name))
-        elif isinstance(field.dataType, LongType):
-            cols.append(F.col(f"`{name}`").try_cast("decimal(38,6)").cast(LongType()).alias(name))
-        elif isinstance(field.dataType, DoubleType):
-            cols.append(F.col(f"`{name}`").try_cast(DoubleType()).alias(name))
-        else:
-            cols.append(F.when(F.col(f"`{name}`") != "NA", F.col(f"`{name}`")).alias(name))
-    typed = raw.select(*cols, F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_pos"))
-    if seq_column and seq_column in present:
-        return typed.drop("_file", "_block", "_pos")
-    # Upload order: rows of one file block are read in order with consecutive
-    # ids, so a small table of blocks (first id, row count) ordered by file and
-    # offset gives every row its number without a global sort of the rows.
-    blocks = typed.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (typed.join(blocks, ["_file", "_block"])
-            .withColumn("seq", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast(LongType()))
-            .select(*[f.name for f in spec.schema.fields]))
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("upload_id"), F.col("value").alias("content"))
+    by_name = Window.orderBy("upload_id")
+    numbers = files.select("upload_id").withColumn("number", F.row_number().over(by_name).cast("bigint"))
+    named = files.join(numbers, "upload_id").select(
+        F.col("number").alias("upload_id"), F.lit(spec.family).alias("family"), F.lit(None).cast("string").alias("site"), "content")
+    records = upload_records(named)
+    before = Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = records.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n")).select(
+        "upload_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return records.join(counts, "upload_id").withColumn("seq", F.col("before") + F.col("record")).select(*spec.schema.fieldNames())

@@ -47,13 +47,16 @@ def feature_json(path: Column, properties: dict[str, Column]) -> Column:
 
 
 def feature_collections(features: DataFrame, group: str, order: str, text: str) -> DataFrame:
-    """One FeatureCollection text per ``group`` value, features ordered by ``order``.
+    """Lines ``group, value`` of one FeatureCollection per ``group`` value, features ordered by ``order``.
 
-    A collection is one document, so each lands in one task; trails per park
-    are few, which keeps every collection small.
+    The lines of a group lie in order in one task, which writes them to one file line by line.
     """
-    ordered = F.sort_array(F.collect_list(F.struct(F.col(order).alias("k"), F.col(text).alias("v"))))
-    return features.groupBy(group).agg(ordered.alias("_items")).select(
-        group,
-        F.concat(F.lit('{"type":"FeatureCollection","features":['),
-                 F.array_join(F.transform("_items", lambda item: item["v"]), ","), F.lit("]}")).alias("value"))
+    last = features.groupBy(group).agg(F.max(order).alias("_last"))
+    items = features.join(last, group).select(
+        group, F.lit(1).alias("_part"), F.col(order).alias("_order"),
+        F.concat(F.col(text), F.when(F.col(order) < F.col("_last"), ",").otherwise("")).alias("value"))
+    frame = last.select(group, F.explode(F.array(
+        F.struct(F.lit(0).alias("_part"), F.lit('{"type":"FeatureCollection","features":[').alias("value")),
+        F.struct(F.lit(2).alias("_part"), F.lit("]}").alias("value")))).alias("_f")).select(
+        group, "_f._part", F.lit(None).cast(features.schema[order].dataType).alias("_order"), "_f.value")
+    return items.unionByName(frame).repartition(group).sortWithinPartitions(group, "_part", "_order").select(group, "value")

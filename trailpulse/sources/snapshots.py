@@ -22,9 +22,15 @@ def new_run_id() -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, name: str, run_id: str, partition_by: list[str] | None = None,
-                   fmt: str = "parquet") -> str:
-    """Write ``df`` as run ``run_id`` of table ``name`` and commit it; returns the data folder."""
+                   fmt: str = "parquet", arranged: bool = False) -> str:
+    """Write ``df`` as run ``run_id`` of table ``name`` and commit it; returns the data folder.
+
+    Rows are first gathered by ``partition_by``, so that a folder gets few files however many tasks made them, and a
+    large one is still split.  ``arranged`` keeps rows in the tasks and order they are in.
+    """
     path = f"{root}/{name}/run={run_id}"
+    if partition_by and not arranged:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -31,11 +31,14 @@ from trailpulse.streaming import store
 
 def read_feed_stream(spark: SparkSession, source_dir: str, spec: FeedSpec, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a file stream (files are taken oldest first, so uploads arrive in order)."""
-    reader = spark.readStream.schema(spec.schema).option("pathGlobFilter", file_glob or f"{spec.table}*.parquet")
+    """The raw feed as a file stream (files are taken oldest first, so uploads arrive in order).
+
+    ``file_glob`` names files of ``source_dir``, or folders of files.
+    """
+    reader = spark.readStream.schema(spec.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob or f'{spec.table}*.parquet'}")
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

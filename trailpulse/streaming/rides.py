@@ -38,10 +38,11 @@ EVENT_SCHEMA = StructType([StructField("challenge_id", LongType()), StructField(
 
 def read_ping_stream(spark: SparkSession, source_dir: str, file_glob: str = "ride_pings*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RIDE_PINGS).option("pathGlobFilter", file_glob)
+    """The ping log as a file stream; ``file_glob`` names files of ``source_dir``, or folders of files."""
+    reader = spark.readStream.schema(RIDE_PINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 def on_time(pings: DataFrame, lateness: dt.timedelta) -> DataFrame:
