@@ -60,12 +60,16 @@ def _word_inputs(texts: Texts, words: np.ndarray, stems: np.ndarray) -> tuple[li
     return ids, found.first
 
 
-def _often_seen(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Hashes that stand in enough texts, the most frequent ones if there are too many, in ascending order."""
+def _once_per_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The distinct hashes of each text, texts together."""
     order = np.lexsort((owner, hashes))
     hashes, owner = hashes[order], owner[order]
-    new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
-    kinds, seen = np.unique(hashes[new], return_counts=True)
+    return hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]]
+
+
+def _often_seen(hashes: np.ndarray) -> np.ndarray:
+    """Hashes that stand in enough texts, the most frequent ones if there are too many, in ascending order."""
+    kinds, seen = np.unique(hashes, return_counts=True)
     often = np.argsort(-seen, kind="stable")[:VOCABULARY]
     return np.sort(np.append(kinds[often[seen[often] >= SEEN_IN_TEXTS]], np.uint64(0)))
 
@@ -102,15 +106,30 @@ def fit_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
     for toxic, limit in ((1, sample_documents // 3), (0, sample_documents - sample_documents // 3)):
         part = bounded_sample(rows.filter(F.col("toxic") == toxic), "doc_id", limit)
         sample += sorted((r.toxic, r.part) for r in part.select("toxic", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part")).collect())
-    labels = np.array([toxic for toxic, _ in sample], dtype=np.int64)
-    texts = next(text_slices([pa.RecordBatch.from_arrays([pa.array([p for _, p in sample], pa.string())], names=["text"])], slice_bytes=1 << 40), None)
+    return _fitted([part for _, part in sample], np.array([toxic for toxic, _ in sample], dtype=np.int64), rounds, seed)
+
+
+def _fitted(parts: list[str], labels: np.ndarray, rounds: int, seed: int) -> ToxicityModel:
+    """The model for these texts, which are read slice by slice to keep the driver's memory small."""
     head = [(2 * HIDDEN,), (2 * HIDDEN,), (1,)]
-    if texts is None:
+    if not parts:
         return ToxicityModel(*[np.zeros(1, np.uint64)] * 2, new_network([3, 3], HIDDEN, head, seed))
-    spelled, words = _spellings(texts)
-    known = [_often_seen(hashes, words.owner()) for hashes in spelled] if len(words) else [np.zeros(1, np.uint64)] * 2
-    inputs, owner = _windows(*_word_inputs(texts, *known))
-    aside = np.arange(len(texts)) % 5 == 4
+    sample = [pa.RecordBatch.from_arrays([pa.array(parts, pa.string())], names=["text"])]
+    seen: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    for texts in text_slices(sample):
+        spelled, words = _spellings(texts)
+        for found, hashes in zip(seen, spelled):
+            found.append(_once_per_text(hashes, words.owner()))
+    known = [_often_seen(np.concatenate(found)) for found in seen]
+    slices, owners, done = [], [], 0
+    for texts in text_slices(sample):
+        ids, owner = _windows(*_word_inputs(texts, *known))
+        slices.append(ids)
+        owners.append(owner + done)
+        done += len(texts)
+    inputs, owner = [np.concatenate(ids, axis=1) for ids in zip(*slices)], np.concatenate(owners)
+    del slices
+    aside = np.arange(len(parts)) % 5 == 4
     target = labels[owner]
     share = 1.0 - target
     fitted = ~aside[owner] | (aside.sum() < 20)
@@ -119,7 +138,7 @@ def fit_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
     for step in range(rounds):
         if step and step % (rounds // 10) == 0:
             found = _window_scores(net, inputs)
-            worst = np.maximum.reduceat(found, np.searchsorted(owner, np.arange(len(texts))))[owner]
+            worst = np.maximum.reduceat(found, np.searchsorted(owner, np.arange(len(parts))))[owner]
             target = labels[owner] & ((found >= 0.5) | (found == worst))
             share = np.where(target, 0.0, found + 0.02)
         if step % (rounds // 10) == 0:
@@ -136,7 +155,7 @@ def fit_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
         wanted = notice[:, None, :] * to_pool + gain[:, None, :] * look[None, :, None]
         head = [np.einsum("sb,shb->h", gain, hidden), pooled @ wrong, wrong.sum(keepdims=True)]
         adam.step([*gradients(net, part, trace, wanted.astype(np.float32)), *head], 1 - step / rounds)
-    worst = np.maximum.reduceat(_window_scores(net, inputs), np.searchsorted(owner, np.arange(len(texts))))
+    worst = np.maximum.reduceat(_window_scores(net, inputs), np.searchsorted(owner, np.arange(len(parts))))
     return ToxicityModel(*known, net, calibration(worst[aside], labels[aside], CLEAN_WEIGHT * labels[aside].sum() / max((1 - labels[aside]).sum(), 1)))
 
 
