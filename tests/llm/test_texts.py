@@ -106,6 +106,20 @@ def test_best_segmentations_equal_a_full_search(spark, pieces):
         assert [row.score] + [row.score - r.loss for r in row.runners_up] == pytest.approx(best[0])
 
 
+def test_equal_scores_give_different_segmentations(spark, pieces):
+    """A long run of one letter can be cut in very many ways with the same score."""
+    row = encode_pieces(documents(spark, ["a" * 20_001]), pieces, best=4).first()
+    ways = {tuple(row.piece_ids)}
+    for other in row.runners_up:
+        ids = list(row.piece_ids)
+        for change in reversed(other.changes):
+            ids[change.place : change.place + change.n_replaced] = change.ids
+        ways.add(tuple(ids))
+    assert len(ways) == 4
+    back = decode_pieces(spark.createDataFrame([(k, list(w)) for k, w in enumerate(ways)], "doc_id long, piece_ids array<int>"), pieces)
+    assert {r.text for r in back.collect()} == {"a" * 20_001}
+
+
 def test_fingerprints_tell_equal_and_like_texts(spark):
     text = " ".join(str(k * k) for k in range(400))
     texts = [None, "", "ab", "ab", text, text, text[:1500] + "changed" + text[1500:], "quite another text " * 20]
