@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from trailpulse.llm.language import fit_language_model, identify_languages
 from trailpulse.llm.neighbours import chi_square_limit, nearest_vectors
 from trailpulse.llm.quality import fit_quality_model, score_quality
 from trailpulse.llm.queries import document_languages, document_quality, document_toxicity
-from trailpulse.llm.toxicity import fit_toxicity_model, score_toxicity
+from trailpulse.llm.toxicity import _word_inputs, fit_toxicity_model, score_toxicity
+from trailpulse.llm.words import text_slices
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +37,21 @@ def test_quality_of_held_out_documents(spark, documents_dir):
 
 
 def test_toxicity_of_held_out_documents(spark, documents_dir):
-    share = held_out_rates(spark, document_toxicity(spark, documents_dir), documents_dir, "toxic")
-    assert share[0] < 0.03 and share[1] > 0.6
+    found = document_toxicity(spark, documents_dir).cache()
+    share = held_out_rates(spark, found, documents_dir, "toxic")
+    assert share[0] < 0.03 and share[1] > 0.85
+    languages = spark.read.parquet(f"{documents_dir}/documents.parquet").select("doc_id", "lang")
+    toxic = spark.read.parquet(f"{documents_dir}/labels.parquet").filter("toxic = 1").select("doc_id").distinct()
+    recall = {r.lang: r.share for r in found.filter("held_out").join(toxic, "doc_id").join(languages, "doc_id").groupBy("lang").agg(F.avg("predicted").alias("share")).collect()}
+    assert min(recall.values()) > 0.75, recall
+
+
+def test_every_character_of_a_word_is_read():
+    texts = next(text_slices([pa.RecordBatch.from_arrays([pa.array(["abcdefgh abcdefgx", None, "réeux"])], names=["text"])]))
+    ids, first, spellings = _word_inputs(texts, np.zeros(1, np.uint64))
+    left, right, accented, padding = (spellings.of(ids[1][k : k + 1])[0].tolist() for k in range(4))
+    assert first.tolist() == [0, 2, 2, 3] and [len(left), len(right), len(accented), padding] == [8, 8, 5, [0]]
+    assert [a == b for a, b in zip(left, right)] == [True] * 5 + [False] * 3
 
 
 def test_models_score_odd_texts_and_learn_from_nothing(spark):

@@ -1,7 +1,8 @@
 """Toxicity scores by a bidirectional recurrent network with attention pooling.
 
-Each step is a word, given by an embedding of the whole word and one of its first characters; those
-that the fit has not seen in enough texts share one embedding.  The network scores overlapping windows that
+Each step is a word, given by an embedding of the whole word and the sum of embeddings of its character
+runs.  Words that the fit has not seen in enough texts share one embedding and are told apart by their
+characters, so a new ending or a new compound of a known word is still read.  The network scores overlapping windows that
 cover the whole text, and a document is as toxic as its worst window.  The fit follows the same rule: only
 the windows of a toxic document that the network itself finds toxic, or else its worst one, stay examples of
 toxicity, and windows of other documents are drawn more often the more toxic they seem.  A fifth of the
@@ -20,16 +21,21 @@ from pyspark.sql import functions as F
 
 from trailpulse.llm.recurrent import Adam, Network, gradients, new_network, states
 from trailpulse.llm.samples import bounded_sample, calibrated, calibration
-from trailpulse.llm.words import ALPHANUMERIC, Texts, Words, find_words, span_hashes, text_slices
+from trailpulse.llm.words import ALPHANUMERIC, Texts, find_words, mixed, span_hashes, text_slices
 
 STEPS = 24
 STRIDE = 12
 HIDDEN = 8
-STEM_BYTES = 4
+#: Characters in a run; one starts at every character of a word, and the last ones are shorter.
+RUN = 3
+#: Embeddings that all runs share by their hash; the first one belongs to padding.
+RUN_KINDS = 1 << 14
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_CHARACTERS = 6000
 VOCABULARY = 4000
 SEEN_IN_TEXTS = 8
+#: Share of known words that the fit shows as unknown ones, so that the network learns to read their characters.
+HIDDEN_WORDS = 0.5
 THRESHOLD = 0.7
 #: Clean documents count this many times as much as toxic ones when scores are calibrated, whatever their share of the sample.
 CLEAN_WEIGHT = 2.0
@@ -39,25 +45,69 @@ _TOGETHER = 3000
 @dataclass
 class ToxicityModel:
     words: np.ndarray
-    stems: np.ndarray
     net: Network
     scale: tuple[float, float] = (1.0, 0.0)
 
 
-def _spellings(texts: Texts) -> tuple[list[np.ndarray], Words]:
-    """Hashes of all words and of their first characters."""
+@dataclass
+class Spellings:
+    """Ids of the character runs of some words, and the index of each word's first run."""
+
+    runs: np.ndarray
+    first: np.ndarray
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of these words one after the other, and where each word's runs begin."""
+        counts = self.first[words + 1] - self.first[words]
+        begin = np.cumsum(counts) - counts
+        return self.runs[np.arange(counts.sum()) + np.repeat(self.first[words] - begin, counts)], begin
+
+
+def _character_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Spellings:
+    """Runs of whole characters of the words at these ascending places, followed by a padding word."""
+    sizes = ends - starts
+    at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    begins = (data[at] & 0xC0 != 0x80) | (at == starts[owner])
+    at, owner = at[begins], owner[begins]
+    first = np.searchsorted(owner, np.arange(len(starts) + 1))
+    stop = np.arange(len(at)) + RUN
+    inside = stop < first[owner + 1]
+    stops = np.where(inside, at[np.where(inside, stop, 0)], ends[owner]) if len(at) else at
+    hashes = mixed(span_hashes(data, at, stops) + (at == starts[owner]).astype(np.uint64))
+    runs = (hashes % np.uint64(RUN_KINDS - 1)).astype(np.int32) + 1
+    return Spellings(np.append(runs, 0).astype(np.int32), np.append(first, len(runs) + 1))
+
+
+def _word_inputs(texts: Texts, known: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, Spellings]:
+    """For each word its id (0 pads, 1 is unknown) and the number of its spelling, with a padding word at the end; the index of each text's first word; the spellings."""
     words = find_words(texts, ALPHANUMERIC)
-    return [words.hashes(), span_hashes(words.data, words.starts, np.minimum(words.starts + STEM_BYTES, words.ends))], words
-
-
-def _word_inputs(texts: Texts, words: np.ndarray, stems: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Ids of words and stems (0 pads, 1 is unknown), with a padding word at the end, and the index of each text's first word."""
-    spelled, found = _spellings(texts)
-    ids = []
-    for known, hashes in zip((words, stems), spelled):
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        ids.append(np.append(np.where(known[place] == hashes, place + 2, 1), 0).astype(np.int32))
-    return ids, found.first
+    hashes = words.hashes()
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    ids = np.append(np.where(known[place] == hashes, place + 2, 1), 0).astype(np.int32)
+    _, where, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    order = np.argsort(where)
+    number = np.empty(len(order), dtype=np.int32)
+    number[order] = np.arange(len(order))
+    where = where[order]
+    return [ids, np.append(number[kind], len(order)).astype(np.int32)], words.first, _character_runs(words.data, words.starts[where], words.ends[where])
+
+
+def _spelled(net: Network, ids: list[np.ndarray], spellings: Spellings) -> tuple[Network, list[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The network with one summed embedding for each spelling in use, ids that fit it, and the runs behind each sum."""
+    place = np.zeros(len(spellings.first) - 1, dtype=np.int32)
+    place[ids[1].ravel()] = 1
+    used = np.flatnonzero(place)
+    place[used] = np.arange(len(used))
+    runs, begin = spellings.of(used)
+    sums = np.ascontiguousarray(np.add.reduceat(np.ascontiguousarray(net.tables[1].T)[runs], begin, axis=0).T)
+    return Network([net.tables[0], sums], net.recurrent, net.head), [ids[0], place[ids[1]]], (runs, begin)
+
+
+def _to_runs(gain: np.ndarray, runs: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Gradient of the embeddings of runs from that of their sums."""
+    spread = np.repeat(gain, np.diff(np.append(begin, len(runs))), axis=1)
+    return np.stack([np.bincount(runs, row, RUN_KINDS) for row in spread]).astype(np.float32)
 
 
 def _once_per_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -113,39 +163,47 @@ def _fitted(parts: list[str], labels: np.ndarray, rounds: int, seed: int) -> Tox
     """The model for these texts, which are read slice by slice to keep the driver's memory small."""
     head = [(2 * HIDDEN,), (2 * HIDDEN,), (1,)]
     if not parts:
-        return ToxicityModel(*[np.zeros(1, np.uint64)] * 2, new_network([3, 3], HIDDEN, head, seed))
+        return ToxicityModel(np.zeros(1, np.uint64), new_network([3, RUN_KINDS], HIDDEN, head, seed))
     sample = [pa.RecordBatch.from_arrays([pa.array(parts, pa.string())], names=["text"])]
-    seen: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    seen = []
     for texts in text_slices(sample):
-        spelled, words = _spellings(texts)
-        for found, hashes in zip(seen, spelled):
-            found.append(_once_per_text(hashes, words.owner()))
-    known = [_often_seen(np.concatenate(found)) for found in seen]
-    slices, owners, done = [], [], 0
+        words = find_words(texts, ALPHANUMERIC)
+        seen.append(_once_per_text(words.hashes(), words.owner()))
+    known = _often_seen(np.concatenate(seen))
+    slices, owners, runs, firsts, done, spelled, n_runs = [], [], [], [], 0, 0, 0
     for texts in text_slices(sample):
-        ids, owner = _windows(*_word_inputs(texts, *known))
+        ids, first, own = _word_inputs(texts, known)
+        ids, owner = _windows([ids[0], ids[1] + np.int32(spelled)], first)
         slices.append(ids)
+        runs.append(own.runs)
+        firsts.append(own.first[:-1] + n_runs)
+        spelled, n_runs = spelled + len(own.first) - 1, n_runs + len(own.runs)
         owners.append(owner + done)
         done += len(texts)
     inputs, owner = [np.concatenate(ids, axis=1) for ids in zip(*slices)], np.concatenate(owners)
+    spellings = Spellings(np.concatenate(runs), np.append(np.concatenate(firsts), n_runs))
     del slices
     aside = np.arange(len(parts)) % 5 == 4
     target = labels[owner]
     share = 1.0 - target
     fitted = ~aside[owner] | (aside.sum() < 20)
-    net = new_network([len(k) + 2 for k in known], HIDDEN, head, seed)
+    net = new_network([len(known) + 2, RUN_KINDS], HIDDEN, head, seed)
+    net.tables[1][:] = 0
     rng, adam, found = np.random.default_rng(seed), Adam(net, 0.02, decay=0.3), np.full(len(owner), 0.5)
     for step in range(rounds):
         if step and step % (rounds // 10) == 0:
-            found = _window_scores(net, inputs)
+            found = _window_scores(net, inputs, spellings)
             worst = np.maximum.reduceat(found, np.searchsorted(owner, np.arange(len(parts))))[owner]
             target = labels[owner] & ((found >= 0.5) | (found == worst))
             share = np.where(target, 0.0, found + 0.02)
         if step % (rounds // 10) == 0:
             chance = np.where(target, 0.3 / max(target.sum(), 1), 0.7 * share / max(share.sum(), 1e-9))
         pick = rng.choice(len(target), 512, p=chance * fitted / (chance * fitted).sum())
-        part, trace = [x[:, pick] for x in inputs], []
-        hidden = states(net, part, trace)
+        part = [x[:, pick] for x in inputs]
+        part[0] = np.where((part[0] > 1) & (rng.random(part[0].shape) < HIDDEN_WORDS), 1, part[0])
+        full, part, behind = _spelled(net, part, spellings)
+        trace = []
+        hidden = states(full, part, trace)
         notice, pooled, guess = _pooled(net, hidden, part[0] > 0)
         wrong = ((guess - target[pick]) / len(pick)).astype(np.float32)
         look, weigh, _ = net.head
@@ -154,24 +212,26 @@ def _fitted(parts: list[str], labels: np.ndarray, rounds: int, seed: int) -> Tox
         gain = notice * (gain - (notice * gain).sum(axis=0))
         wanted = notice[:, None, :] * to_pool + gain[:, None, :] * look[None, :, None]
         head = [np.einsum("sb,shb->h", gain, hidden), pooled @ wrong, wrong.sum(keepdims=True)]
-        adam.step([*gradients(net, part, trace, wanted.astype(np.float32)), *head], 1 - step / rounds)
-    worst = np.maximum.reduceat(_window_scores(net, inputs), np.searchsorted(owner, np.arange(len(parts))))
-    return ToxicityModel(*known, net, calibration(worst[aside], labels[aside], CLEAN_WEIGHT * labels[aside].sum() / max((1 - labels[aside]).sum(), 1)))
+        whole, sums, recurrent = gradients(full, part, trace, wanted.astype(np.float32))
+        adam.step([whole, _to_runs(sums, *behind), recurrent, *head], 1 - step / rounds)
+    worst = np.maximum.reduceat(_window_scores(net, inputs, spellings), np.searchsorted(owner, np.arange(len(parts))))
+    return ToxicityModel(known, net, calibration(worst[aside], labels[aside], CLEAN_WEIGHT * labels[aside].sum() / max((1 - labels[aside]).sum(), 1)))
 
 
-def _window_scores(net: Network, ids: list[np.ndarray]) -> np.ndarray:
+def _window_scores(net: Network, ids: list[np.ndarray], spellings: Spellings) -> np.ndarray:
     found = np.zeros(ids[0].shape[1])
     for at in range(0, len(found), _TOGETHER):
-        part = [x[:, at : at + _TOGETHER] for x in ids]
-        found[at : at + _TOGETHER] = _pooled(net, states(net, part), part[0] > 0)[2]
+        full, part, _ = _spelled(net, [x[:, at : at + _TOGETHER] for x in ids], spellings)
+        found[at : at + _TOGETHER] = _pooled(net, states(full, part), part[0] > 0)[2]
     return found
 
 
 def _scored(model: ToxicityModel):
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
-            ids, owner = _windows(*_word_inputs(texts, model.words, model.stems))
-            worst = np.maximum.reduceat(_window_scores(model.net, ids), np.searchsorted(owner, np.arange(len(texts))))
+            ids, first, spellings = _word_inputs(texts, model.words)
+            ids, owner = _windows(ids, first)
+            worst = np.maximum.reduceat(_window_scores(model.net, ids, spellings), np.searchsorted(owner, np.arange(len(texts))))
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column("doc_id"), pa.array(calibrated(worst, model.scale))], names=["doc_id", "score"])
 
