@@ -12,7 +12,7 @@ from trailpulse.llm.components import connected_components
 from trailpulse.llm.fingerprints import PrefixHashes, common_extension, fingerprints, likeness
 from trailpulse.llm.licenses import PHRASES, license_summary, scan_licenses
 from trailpulse.llm.mixing import mix_plan, mixed_documents, source_targets
-from trailpulse.llm.near_duplicates import near_duplicates
+from trailpulse.llm.near_duplicates import _cells, near_duplicates
 from trailpulse.llm.pieces import decode_pieces, encode_pieces, load_pieces
 
 DOCS = "doc_id long, text string, lang string, source string, entry long, component_id string, size int"
@@ -58,6 +58,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
     assert [found[k].component_id for k in range(len(texts))] == root
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
+    in_blocks = near_duplicates(documents(spark, texts), block_rows=3).collect()
+    assert {r.doc_id: r.component_id for r in in_blocks} == dict(enumerate(root))
+
+
+def test_rows_of_a_large_index_entry_meet_once_in_small_cells(spark):
+    rows = spark.range(400).selectExpr("7L as entry", "id as doc_id", "id as component")
+    cells = {}
+    for r in _cells(rows, 50).collect():
+        cells.setdefault(r.cell, []).append((r.doc_id, r.side))
+    met = [(a, b) for own in cells.values() for a, x in own for b, y in own if a < b and (x == 0 or x != y)]
+    assert len(met) == len(set(met)) == 400 * 399 // 2
+    assert max(map(len, cells.values())) < 200
 
 
 def test_empty_tables(spark, pieces):

@@ -10,7 +10,8 @@ places on average and beyond 31 about once in 50,000, so the multi-index finds t
 Links are confirmed on the full sets.  Pairs inside a group are never listed: documents are
 first joined to the nearest of the smallest documents of their index entries.  Only entries whose
 documents the resulting components leave apart are then compared, entry by entry, and what comes
-out are links between components.
+out are links between components.  The rows of a large entry are dealt into blocks, and each pair of blocks
+is compared on its own, so no task has to hold an entry whose documents are alike but not alike enough.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ CHUNK = 4
 MAX_DISTANCE = 2 * (PLACES // CHUNK) - 1
 #: Above so many documents to confirm, their ids are no longer sent to every executor.
 BROADCAST_IDS = 1_000_000
+#: About so many rows of an index entry form a block.
+BLOCK_ROWS = 1000
+#: Pairs are confirmed, and their links given out, whenever so many are found.
+_PAIRS_TOGETHER = 1_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -96,15 +101,29 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(far.astype(np.int32))], names=["a", "b", "distance"])
 
 
-def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, which come sorted by entry, in batches that never cut an entry in two."""
+def _cells(grouped: DataFrame, block_rows: int) -> DataFrame:
+    """Rows ``entry, doc_id, component`` of entries with several components, once for each cell they are compared in.
+
+    A cell holds one block (``side`` 0: all its pairs count) or two (``side`` 1 and 2: only pairs across count), so
+    two rows of an entry meet exactly once.
+    """
+    blocks = F.ceil(F.count("*") / block_rows).cast("long").alias("blocks")
+    apart = grouped.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks).filter("low < high")
+    dealt = grouped.join(apart.select("entry", "blocks"), "entry").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    return met.select(F.xxhash64("entry", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), side.alias("side"), "entry", "doc_id", "component")
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, which come sorted by cell, in batches that never cut a cell in two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        entry = batch.column("entry").to_numpy(zero_copy_only=False)
-        cut = int(np.searchsorted(entry, entry[-1]))
-        if held and (cut or held[-1].column("entry")[0].as_py() != entry[0]):
+        cell = batch.column("cell").to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(cell, cell[-1]))
+        if held and (cut or held[-1].column("cell")[0].as_py() != cell[0]):
             yield pa.concat_batches([*held, batch.slice(0, cut)])
             held = []
         elif cut:
@@ -114,21 +133,21 @@ def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
-def _open_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of rows that share an entry, are within the distance and belong to different components.
+def _open_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of rows that meet in a cell, are within the distance and belong to different components, some at a time.
 
     A pair may share many entries; it counts only in the first one.
     """
-    entry, group = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("entry", "component"))
+    cell, side, entry, group = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "side", "entry", "component"))
     signs = _matrix(batch.column("signature"))
-    found = [np.zeros((2, 0), dtype=np.int64)]
-    near = np.arange(len(entry))
-    for lag in range(1, len(entry)):
-        near = near[near + lag < len(entry)]
-        near = near[entry[near] == entry[near + lag]]
+    found, count = [], 0
+    near = np.arange(len(cell))
+    for lag in range(1, len(cell)):
+        near = near[near + lag < len(cell)]
+        near = near[cell[near] == cell[near + lag]]
         if not len(near):
             break
-        open_now = near[group[near] != group[near + lag]]
+        open_now = near[(group[near] != group[near + lag]) & ((side[near] == 0) | (side[near] != side[near + lag]))]
         for part in np.array_split(open_now, len(open_now) // 50_000 + 1):
             differ = (signs[part] != signs[part + lag]).reshape(len(part), PLACES // CHUNK, CHUNK)
             errors = differ.sum(axis=2)
@@ -136,37 +155,45 @@ def _open_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             own = chunk * CHUNK + np.argmax(differ[np.arange(len(part)), chunk], axis=1) == entry[part] >> 48
             part = part[own & (errors.sum(axis=1) <= MAX_DISTANCE)]
             found.append(np.stack([part, part + lag]))
-    left, right = np.concatenate(found, axis=1)
-    return left, right
+            count += len(part)
+        if count >= _PAIRS_TOGETHER:
+            yield tuple(np.concatenate(found, axis=1))
+            found, count = [], 0
+    if count:
+        yield tuple(np.concatenate(found, axis=1))
 
 
 def _with_open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_entries(batches):
-        yield batch.take(pa.array(np.unique(np.concatenate(_open_pairs(batch)))))
+    for batch in _whole_cells(batches):
+        keep = np.zeros(batch.num_rows, dtype=bool)
+        for pairs in _open_pairs(batch):
+            for rows in pairs:
+                keep[rows] = True
+        yield batch.filter(pa.array(keep))
 
 
 def _linked_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of components between which an open pair is confirmed on the full sets."""
-    for batch in _whole_entries(batches):
-        left, right = _open_pairs(batch)
+    for batch in _whole_cells(batches):
         group = batch.column("component").to_numpy(zero_copy_only=False)
         parts = [shingle_sets(texts) for texts in text_slices([batch])]
         sizes = np.concatenate([np.diff(first) for _, first in parts])
         first = np.concatenate([[0], np.cumsum(sizes)])
         kinds, flat = np.unique(np.concatenate([sets for sets, _ in parts]), return_inverse=True)
         marked = np.zeros(len(kinds), dtype=bool)
-        order = np.argsort(left, kind="stable")
-        left, right = left[order], right[order]
-        links = [np.zeros((0, 2), dtype=np.int64)]
-        for row, others in zip(np.unique(left), np.split(right, np.flatnonzero(np.diff(left)) + 1)):
-            own, end = flat[first[row] : first[row + 1]], others.max() + 1
-            marked[own] = True
-            both = np.add.reduceat(marked[flat[first[row] : first[end]]], first[row:end] - first[row], dtype=np.int64)[others - row]
-            marked[own] = False
-            near = others[100 * both >= SIMILARITY_PERCENT * (len(own) + sizes[others] - both)]
-            links.append(np.stack([np.full(len(near), group[row]), group[near]], axis=1))
-        links = np.unique(np.concatenate(links), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+        for left, right in _open_pairs(batch):
+            order = np.argsort(left, kind="stable")
+            left, right = left[order], right[order]
+            links = [np.zeros((0, 2), dtype=np.int64)]
+            for row, others in zip(np.unique(left), np.split(right, np.flatnonzero(np.diff(left)) + 1)):
+                own, end = flat[first[row] : first[row + 1]], others.max() + 1
+                marked[own] = True
+                both = np.add.reduceat(marked[flat[first[row] : first[end]]], first[row:end] - first[row], dtype=np.int64)[others - row]
+                marked[own] = False
+                near = others[100 * both >= SIMILARITY_PERCENT * (len(own) + sizes[others] - both)]
+                links.append(np.stack([np.full(len(near), group[row]), group[near]], axis=1))
+            links = np.unique(np.concatenate(links), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +232,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return saved(pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near-duplicate documents.
 
     ``docs`` has a unique ``doc_id`` (long) and ``text``; other columns are ignored.  Returns
@@ -214,6 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     separated by white space and A-Z lower-cased, share at least 75 % of their union.  A text of
     fewer words is one run; a null text or one without words has none and is linked with nothing.
     Rows with a null ``doc_id`` are left out, and repeated rows of a document count once.
+    ``block_rows`` bounds how many rows of an index entry are compared at once; the result does not depend on it.
     """
     docs = docs.filter("doc_id is not null")
     sets = saved(signatures(docs)).dropDuplicates(["doc_id"])
@@ -235,12 +263,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = connected_components(links)
     grouped = entries.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "entry", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed_entries = grouped.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    columns = "entry long, doc_id long, component long, signature binary"
-    apart = saved(grouped.join(mixed_entries.select("entry"), "entry", "left_semi").join(signs, "doc_id")
-                  .select("entry", "doc_id", "component", "signature").repartition("entry").sortWithinPartitions("entry")
+    columns = "cell long, side int, entry long, doc_id long, component long, signature binary"
+    apart = saved(_cells(grouped, block_rows).join(signs, "doc_id")
+                  .select("cell", "side", "entry", "doc_id", "component", "signature").repartition("cell").sortWithinPartitions("cell")
                   .mapInArrow(_with_open_pairs, columns))
-    between = (apart.join(_texts_of(docs, apart), "doc_id").repartition("entry").sortWithinPartitions("entry")
+    between = (apart.join(_texts_of(docs, apart), "doc_id").repartition("cell").sortWithinPartitions("cell")
                .mapInArrow(_linked_components, "a long, b long"))
     links = links.unionByName(saved(between.distinct()))
 
