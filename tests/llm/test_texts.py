@@ -13,7 +13,7 @@ from trailpulse.llm.fingerprints import PrefixHashes, common_extension, fingerpr
 from trailpulse.llm.licenses import PHRASES, license_summary, scan_licenses
 from trailpulse.llm.mixing import mix_plan, mixed_documents, source_targets
 from trailpulse.llm.near_duplicates import _cells, near_duplicates
-from trailpulse.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from trailpulse.llm.pieces import checked_pieces, decode_pieces, encode_pieces, load_pieces
 
 DOCS = "doc_id long, text string, lang string, source string, entry long, component_id string, size int"
 
@@ -118,6 +118,15 @@ def test_best_segmentations_equal_a_full_search(spark, pieces):
         assert [row.score] + [row.score - r.loss for r in row.runners_up] == pytest.approx(best[0])
 
 
+def test_checked_pieces_keep_the_best_segmentations(spark, pieces):
+    docs = documents(spark, [None, "low lower", "the best of all"])
+    for options in ({}, {"best": 5}):
+        found = {r.doc_id: r for r in checked_pieces(docs, pieces, **options).collect()}
+        for row in encode_pieces(docs, pieces, **options).collect():
+            assert found[row.doc_id].runners_up == row.runners_up and found[row.doc_id].restored
+            assert len(row.runners_up) == (options.get("best", 3) - 1 if row.doc_id else 0)
+
+
 def test_equal_scores_give_different_segmentations(spark, pieces):
     """A long run of one letter can be cut in very many ways with the same score."""
     row = encode_pieces(documents(spark, ["a" * 20_001]), pieces, best=4).first()
