@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trailpulse.llm.language import fit_language_model, identify_languages
 from trailpulse.llm.licenses import license_summary, scan_licenses
+from trailpulse.llm.lines import drop_repeated_lines
 from trailpulse.llm.mixing import mix_plan, turned_weights
 from trailpulse.llm.near_duplicates import near_duplicates
 from trailpulse.llm.neighbours import nearest_vectors
@@ -78,3 +79,9 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     plan = mix_plan(docs, turned_weights(docs))
     taken = F.col("copies") * F.col("size") + F.col("part_size")
     return plan.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines every document loses because an earlier one has them too, and a digest of what stays."""
+    docs = drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
