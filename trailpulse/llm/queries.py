@@ -13,6 +13,7 @@ from trailpulse.llm.lines import drop_repeated_lines
 from trailpulse.llm.mixing import mix_plan, turned_weights
 from trailpulse.llm.near_duplicates import near_duplicates
 from trailpulse.llm.neighbours import nearest_vectors
+from trailpulse.llm.phrases import collocations
 from trailpulse.llm.pieces import checked_pieces, load_pieces
 from trailpulse.llm.quality import fit_quality_model, score_quality
 from trailpulse.llm.samples import text_remainder
@@ -85,3 +86,8 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many lines every document loses because an earlier one has them too, and a digest of what stays."""
     docs = drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best collocations of each language over all documents."""
+    return collocations(read_table(spark, base_dir, "documents"))
