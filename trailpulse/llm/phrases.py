@@ -28,8 +28,8 @@ UNKNOWN_LANGUAGE = "und"
 
 _BREAKS = byte_class((0x0A, 0x0D), *[(ord(c), ord(c)) for c in ".,;:!?"])
 _WORDS = ~(_BREAKS | byte_class((0x20, 0x20), (0x09, 0x09)))
-_SLICE_BYTES = 8 << 20
-_FILTER_KEYS = 1 << 21
+_SLICE_BYTES = 4 << 20
+_FILTER_KEYS = 1 << 20
 _MEMBER_BITS = 27
 _RANGE_WORDS = 1 << 17
 
@@ -68,7 +68,7 @@ def _word_counts(seed: int):
             for language, n in zip(text.languages, text.words.counts.tolist()):
                 totals[language] = totals.get(language, 0) + n
             names, sums = list(totals), list(totals.values())
-            yield pa.RecordBatch.from_arrays([pa.array([0] * len(names), pa.int64()), pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), pa.array(sums, pa.int64())],
+            yield pa.RecordBatch.from_arrays([_signed(np.array([word_hash(x) for x in names], dtype=np.uint64)), pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), pa.array(sums, pa.int64())],
                                              names=["id", "lang", "word", "n"])
 
     return count
@@ -80,10 +80,9 @@ def count_words(docs: DataFrame, min_count: int, seed: int = 0) -> tuple[DataFra
     Should a frequent word share its number with another one, all are numbered anew with the next seed.
     """
     counts = docs.mapInArrow(_word_counts(seed), "id long, lang string, word string, n long")
-    numbered = counts.filter("word is not null").groupBy("id").agg(F.min(F.struct("lang", "word")).alias("low"), F.max(F.struct("lang", "word")).alias("high"), F.sum("n").alias("n"))
-    totals = counts.filter("word is null").groupBy("lang").agg(F.sum("n").alias("n"))
-    words = numbered.filter(F.col("n") >= min_count).select("id", "low.lang", "low.word", "n", (F.col("low") != F.col("high")).alias("shared"))
-    words = saved(words.unionByName(totals.selectExpr("0L as id", "lang", "null as word", "n", "false as shared")))
+    name = F.struct("lang", "word")
+    numbered = counts.groupBy("id", F.col("word").isNull().alias("total")).agg(F.min(name).alias("low"), F.max(name).alias("high"), F.sum("n").alias("n"))
+    words = saved(numbered.filter(F.col("total") | (F.col("n") >= min_count)).select("id", "low.lang", "low.word", "n", (F.col("low") != F.col("high")).alias("shared")))
     if not words.filter("shared").isEmpty():
         return count_words(docs, min_count, seed + 1)
     return words.drop("shared"), seed
