@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from trailpulse.operators import accounts, network, rides, trails, volunteers
@@ -180,13 +181,59 @@ def test_least_busy_prefers_measured_and_skips_red(spark):
     assert [r.trail_id for r in trails.least_busy_trail(df).collect()] == [3]
 
 
+def _trails(spark, paths):
+    return spark.createDataFrame([(k, f"t{k}", [list(map(float, p)) for p in path]) for k, path in paths.items()],
+                                 "trail_id long, name string, path array<array<double>>")
+
+
 def test_routes_follow_example(spark):
-    edges = spark.createDataFrame(
-        [(0.0, 0.0, 1.0, 0.0, 1, "x"), (1.0, 0.0, 2.0, 0.0, 2, "y"), (0.0, 0.0, 2.0, 0.0, 3, "z")],
-        "from_lon double, from_lat double, to_lon double, to_lat double, trail_id long, name string")
-    starts = spark.createDataFrame([(0, 1, 0.0, 0.0), (1, 3, 2.0, 0.0)], "position int, trail_id long, lon double, lat double")
-    routes = network.routes_via_trail(edges, starts, target_trail_id=2, hop_limit=4).collect()
-    assert [(r.from_position, r.to_position, r.hops, r.route) for r in routes] == [(0, 1, 2, ["x", "y"])]
+    a, b, c = (0, 0), (1, 0), (2, 0)
+    tr = _trails(spark, {1: [a, b], 2: [b, c], 3: [a, c], 4: [c]})
+    starts = network.trail_start_nodes(tr, [1, 4])
+    routes = network.routes_via_trail(tr, starts, target_trail_id=2).collect()
+    assert [(r.from_position, r.to_position, r.hops, r.route) for r in routes] == [(0, 1, 2, ["t1", "t2"])]
+
+
+def _plain_routes(paths, order, target, hop_limit):
+    """All routes by following every edge of every path, depth first."""
+    label = {}
+    for k, path in sorted(paths.items()):
+        label.update({(a, b): k for a, b in zip(path, path[1:])})
+    found = []
+
+    def walk(i, nodes):
+        names = [label[e] for e in zip(nodes, nodes[1:])]
+        if target in names:
+            found.extend((i, j, len(names), tuple(nodes), tuple(f"t{n}" for n in names))
+                         for j, k in enumerate(order) if j > i and paths[k][0] == nodes[-1])
+        if hop_limit is None or len(names) < hop_limit:
+            for a, b in label:
+                if a == nodes[-1] and b not in nodes:
+                    walk(i, [*nodes, b])
+
+    for i, k in enumerate(order):
+        walk(i, [paths[k][0]])
+    return sorted(found)
+
+
+@pytest.mark.parametrize("seed,hop_limit", [(1, None), (2, None), (3, 5), (4, None)])
+def test_routes_match_depth_first_search(spark, seed, hop_limit):
+    """Trails on a small grid, with loops, shared runs, repeated points and a copy of one trail."""
+    rng = random.Random(seed)
+    paths = {}
+    for k in range(7):
+        at = (rng.randrange(4), rng.randrange(3))
+        paths[k] = [at]
+        for _ in range(rng.randrange(0, 9)):
+            at = (min(3, max(0, at[0] + rng.choice([-1, 0, 1]))), min(2, max(0, at[1] + rng.choice([-1, 0, 1]))))
+            paths[k].append(at)
+    paths[7], paths[8] = list(paths[2]), [(3, 2), (9, 9), (9, 8), (9, 7), (0, 0)]
+    order = rng.sample(sorted(paths), 6)
+    tr = _trails(spark, paths)
+    for target in (8, 2, 7):
+        got = network.routes_via_trail(tr, network.trail_start_nodes(tr, order), target, hop_limit).collect()
+        rows = sorted((r.from_position, r.to_position, r.hops, tuple(tuple(map(int, n)) for n in r.nodes), tuple(r.route)) for r in got)
+        assert rows == _plain_routes(paths, order, target, hop_limit)
 
 
 def _replay(path, pings, radius):

@@ -1,15 +1,13 @@
-"""Trail network: directed edges between consecutive path points, start nodes and bounded route search."""
+"""Trail network: directed edges between consecutive path points, segments between junctions, start nodes and route search."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_HOP_LIMIT = 8
-# Cut the lineage of the route frontier every this many hops.
-CHECKPOINT_EVERY = 4
+from trailpulse.session import checkpointed
 
 
 def trail_edges(trails: DataFrame) -> DataFrame:
@@ -38,42 +36,73 @@ def trail_start_nodes(trails: DataFrame, trail_ids: Sequence[int] | DataFrame) -
         "position", "trail_id", F.col("path")[0][0].alias("lon"), F.col("path")[0][1].alias("lat"))
 
 
-def _node(lon: str, lat: str):
-    return F.array(F.col(lon), F.col(lat))
+def trail_segments(trails: DataFrame) -> DataFrame:
+    """The network with every run of points between two junctions as one edge: ``nodes, route, trail_ids``.
+
+    A junction is a point where a trail begins or ends, or one that does not have exactly one edge in and one out.
+    Between junctions there is only one way on, so a segment is known by its first edge, and each trail that takes
+    this edge follows the whole segment.  Paths are cut in place; nothing is followed point by point.
+    ``route`` and ``trail_ids`` label the edges as :func:`trail_edges` does.
+    """
+    edges = trail_edges(trails).select(
+        F.array("from_lon", "from_lat").alias("a"), F.array("to_lon", "to_lat").alias("b"), F.struct("trail_id", "name").alias("label"))
+    ways = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in")))).alias("w"))
+    junctions = ways.groupBy("w.node").agg(F.sum("w.out").alias("out"), F.sum("w.in").alias("in")).filter("out != 1 or in != 1").select("node")
+    ends = trails.select(F.explode(F.array(F.element_at("path", 1), F.element_at("path", -1))).alias("node"))
+    junctions = junctions.unionByName(ends).distinct().withColumn("junction", F.lit(1))
+
+    steps = trails.select("trail_id", F.posexplode("path").alias("at", "a"), "path").select(
+        F.col("trail_id").alias("along"), "at", "a", F.get("path", F.col("at") + 1).alias("b")).filter("b is not null")
+    steps = steps.join(edges, ["a", "b"]).join(junctions.withColumnRenamed("node", "a"), "a", "left")
+    number = F.count("junction").over(Window.partitionBy("along").orderBy("at"))
+    parts = steps.withColumn("part", number).groupBy("along", "part").agg(
+        F.sort_array(F.collect_list(F.struct("at", "a", "b", "label"))).alias("steps"))
+    segments = parts.select(F.concat(F.array(F.col("steps")[0]["a"]), F.col("steps.b")).alias("nodes"),
+                            F.col("steps.label.name").alias("route"), F.col("steps.label.trail_id").alias("trail_ids"))
+    return segments.groupBy(F.slice("nodes", 1, 2).alias("_first")).agg(F.first(F.struct("nodes", "route", "trail_ids")).alias("s")).select("s.*")
 
 
-def routes_via_trail(edges: DataFrame, starts: DataFrame, target_trail_id: int,
-                     hop_limit: int = DEFAULT_HOP_LIMIT) -> DataFrame:
-    """Simple directed routes of 1 to ``hop_limit`` edges from start i to start j (i < j) using the target trail.
+def routes_via_trail(trails: DataFrame, starts: DataFrame, target_trail_id: int, hop_limit: int | None = None) -> DataFrame:
+    """Simple directed routes of at least one edge from start i to start j (i < j) that use the target trail.
 
-    Breadth-first expansion: every round joins the frontier of open routes
-    to the edges leaving their last node and drops extensions that revisit a
-    node.  The number of routes can grow exponentially with the hop limit,
-    which is why the limit is required.
+    ``starts`` comes from :func:`trail_start_nodes` for trails of ``trails``; ``hop_limit`` bounds the edges of a route,
+    and without it all routes are found.  The search runs over :func:`trail_segments` and begins at the segments that use the target
+    trail: it first goes on to all starts ahead, then from each of those routes back to all starts behind, there
+    without the target trail, so that every route is found once, from its first target segment.  Parts of the
+    network that the target trail doesn't lead to are never visited.  Each round of the search takes one more segment.
     """
-    if hop_limit < 1:
+    if hop_limit is not None and hop_limit < 1:
         raise ValueError("hop_limit must be at least 1")
-    out_edges = edges.select(_node("from_lon", "from_lat").alias("_from"), _node("to_lon", "to_lat").alias("_to"),
-                             "name", (F.col("trail_id") == F.lit(target_trail_id)).alias("_target"))
-    start_nodes = starts.select(F.col("position").alias("from_position"), _node("lon", "lat").alias("_node"))
-    end_nodes = starts.select(F.col("position").alias("to_position"), _node("lon", "lat").alias("_last"))
-    frontier = start_nodes.select("from_position", F.array("_node").alias("nodes"),
-                                  F.array().cast("array<string>").alias("route"), F.col("_node").alias("_last"),
-                                  F.lit(False).alias("_uses"))
-    found = []
-    for hop in range(1, hop_limit + 1):
-        grown = (frontier.join(out_edges, frontier["_last"] == out_edges["_from"])
-                 .filter(~F.array_contains("nodes", F.col("_to")))
-                 .select("from_position", F.array_append("nodes", F.col("_to")).alias("nodes"),
-                         F.array_append("route", F.col("name")).alias("route"), F.col("_to").alias("_last"),
-                         (F.col("_uses") | F.col("_target")).alias("_uses")))
-        if hop % CHECKPOINT_EVERY == 0:
-            grown = grown.checkpoint()
-        frontier = grown
-        found.append(grown.filter("_uses").join(end_nodes, "_last")
-                     .filter(F.col("to_position") > F.col("from_position"))
-                     .select("from_position", "to_position", F.lit(hop).alias("hops"), "nodes", "route"))
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
+    first, last = F.element_at("nodes", 1), F.element_at("nodes", -1)
+    short = F.lit(True) if hop_limit is None else F.size("route") <= hop_limit
+    segments = checkpointed(trail_segments(trails).filter(first != last).filter(short).select(
+        "nodes", "route", F.array_contains("trail_ids", F.lit(target_trail_id)).alias("target")))
+    points = starts.select(F.array("lon", "lat").alias("node"), F.col("position"))
+
+    def at_start(routes: DataFrame, end: Column) -> DataFrame:
+        return routes.join(points.select(F.col("node").alias("_node")).distinct(), end == F.col("_node"), "left_semi")
+
+    def grown(frontier: DataFrame, forward: bool) -> DataFrame:
+        """All longer routes by any number of segments, and those of ``frontier``."""
+        more = segments.select(F.col("nodes").alias("_nodes"), F.col("route").alias("_route"), "target")
+        old_end, new_end = (F.col("_nodes")[0], F.element_at("_nodes", -1)) if forward else (F.element_at("_nodes", -1), F.col("_nodes")[0])
+        more = more.select("_nodes", "_route", "target", old_end.alias("_at"), new_end.alias("_to"))
+        more = more if forward else more.filter(~F.col("target"))
+        found = frontier
+        while not frontier.isEmpty():
+            pair = frontier.join(more, (last if forward else first) == F.col("_at")).filter(~F.array_contains("passed", F.col("_to")))
+            ahead = F.concat("nodes", F.slice("_nodes", 2, F.size("_nodes"))), F.concat("route", "_route")
+            behind = F.concat("_nodes", F.slice("nodes", 2, F.size("nodes"))), F.concat("_route", "route")
+            nodes, route = ahead if forward else behind
+            frontier = checkpointed(pair.select(nodes.alias("nodes"), route.alias("route"), F.array_append("passed", F.col("_to")).alias("passed")).filter(short))
+            found = found.unionByName(frontier)
+        return found
+
+    roots = segments.filter("target").select("nodes", "route", F.array(first, last).alias("passed"))
+    arrived = checkpointed(at_start(grown(roots, True), last))
+    routes = grown(arrived, False)
+    begin = points.select(F.col("node").alias("_first"), F.col("position").alias("from_position"))
+    end = points.select(F.col("node").alias("_last"), F.col("position").alias("to_position"))
+    return routes.join(begin, first == F.col("_first")).join(end, last == F.col("_last")).filter("from_position < to_position").select(
+        "from_position", "to_position", F.size("route").alias("hops"), "nodes", "route")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,6 +59,12 @@ def workspace_dir(spark: SparkSession) -> str:
     return _LOCAL_WORKSPACES[app]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows stored in the shared folder, so that later steps start from them and survive lost executors."""
+    workspace_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under the workspace where jobs store their tables."""
     return f"{workspace_dir(spark)}/trailpulse-tables"
