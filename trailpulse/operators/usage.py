@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailpulse.functions.text import null_if_missing_marker
@@ -123,6 +123,11 @@ def _counter_value() -> Column:
     return expr
 
 
+def _cumulative_value() -> Column:
+    """Value of the cumulative counter named by ``metric``."""
+    return F.coalesce(*[F.when(F.col("metric") == c, F.col(c)) for c in dict.fromkeys(COUNTER_METRIC.values())])
+
+
 def trail_wear(trail_map: DataFrame, readings: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Riders each trail carried since its last maintenance.
 
@@ -144,9 +149,7 @@ def trail_wear(trail_map: DataFrame, readings: DataFrame, as_of: dt.datetime | C
                 .select("trail_id", "family", "dev_id", "metric", "_l.role", "_l.at")
                 .filter(F.col("at").isNotNull()))
     found = readings_at(readings, requests)
-    value = (F.when(F.col("metric") == "count1", F.col("count1"))
-             .when(F.col("metric") == "count2", F.col("count2"))
-             .when(F.col("metric") == "peopleCount", F.col("peopleCount")))
+    value = _cumulative_value()
     values = (requests.join(found.withColumnRenamed("datetime", "at"), ["family", "dev_id", "at"])
               .groupBy("trail_id")
               .agg(F.max(F.when(F.col("role") == "before", value)).alias("_before"),
@@ -167,6 +170,33 @@ def trail_wear(trail_map: DataFrame, readings: DataFrame, as_of: dt.datetime | C
         .when(riders < 0, F.lit("negative")).otherwise(F.lit("ok")).alias("outcome"))
 
 
+def wear_history(trail_map: DataFrame, readings: DataFrame, maintained: DataFrame) -> DataFrame:
+    """Riders since the latest maintenance for every trail with a sensor and every time its device reported.
+
+    ``maintained`` has ``trail_id, maintained_at``.  Readings and maintenance times of a trail are merged into one row
+    per time and read once in order: each row takes the latest maintenance up to it, with the counter read at exactly that
+    time.  ``outcome`` is ``no_reading`` before the first maintenance or where either counter is missing, ``negative`` where
+    the counter went down, else ``ok``.  The ordered group of a trail has one row for each distinct time, however often its
+    device repeats a reading.
+    """
+    trails = _sensor_requests(trail_map).filter("has_sensor").select("trail_id", "family", "dev_id", "metric")
+    hourly = first_per_hour(readings, ["family", "dev_id", "datetime"], COUNTER_COLUMNS)
+    counts = hourly.join(trails, ["family", "dev_id"]).select(
+        "trail_id", F.col("datetime").alias("at"), _cumulative_value().alias("count"), F.lit(True).alias("read"), F.lit(False).alias("kept_up"))
+    works = maintained.join(trails.select("trail_id"), "trail_id").select(
+        "trail_id", F.col("maintained_at").alias("at"), F.lit(None).cast("bigint").alias("count"), F.lit(False).alias("read"), F.lit(True).alias("kept_up"))
+    merged = counts.unionByName(works).groupBy("trail_id", "at").agg(
+        F.max("count").alias("count"), F.max("read").alias("read"), F.max("kept_up").alias("kept_up"))
+    so_far = Window.partitionBy("trail_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(F.col("kept_up"), F.struct("at", "count")), ignorenulls=True).over(so_far)
+    rows = merged.withColumn("_m", latest).filter("read")
+    riders = F.col("count") - F.col("_m.count")
+    return rows.select(
+        "trail_id", "at", F.col("_m.at").alias("maintained_at"), F.col("_m.count").alias("before_count"),
+        F.col("count").alias("after_count"), riders.alias("riders"),
+        F.when(riders.isNull(), "no_reading").when(riders < 0, "negative").otherwise("ok").alias("outcome"))
+
+
 def wear_alerts(wear: DataFrame, threshold: int) -> DataFrame:
     """Trails whose measured wear reached ``threshold`` (outcome ok only)."""
     return (wear.filter((F.col("outcome") == "ok") & (F.col("riders") >= F.lit(threshold)))
@@ -233,4 +263,4 @@ def traffic_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 __all__ = ["COUNTER_METRIC", "counter_readings", "first_per_hour", "hourly_trail_riders", "park_occupancy",
            "readings_at", "traffic_quantiles", "trail_daily_riders", "trail_riders", "trail_sensor_map",
-           "trail_wear", "wear_alerts"]
+           "trail_wear", "wear_alerts", "wear_history"]

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailpulse.operators import accounts, clock, condition, maintenance, references, trails, volunteers
+from trailpulse.operators import accounts, clock, condition, maintenance, references, trails, usage, volunteers
 from trailpulse.plans import sensors
 from trailpulse.plans.sql_fragments import parse_datetime_sql, trail_map_sql
 from trailpulse.session import table_root, workspace_dir
@@ -373,6 +373,28 @@ SELECT m.trail_id, m.site, m.name,
 FROM m LEFT JOIN p ON p.site = m.site AND p.name = m.name"""
 
 
+def trail_wear_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Riders since the latest maintenance per trail for every hour of the record, for wear charts and thresholds."""
+    trail_map = sensors.trail_sensor_map(spark, base_dir)
+    times = maintenance.maintenance_times(trail_map, read_table(spark, base_dir, "form_posts"))
+    return usage.wear_history(trail_map, sensors.counter_readings(spark, base_dir), times)
+
+
+TRAIL_WEAR_HISTORY_SQL = f"""
+WITH m AS (SELECT * FROM ({trail_map_sql()}) WHERE dev_id IS NOT NULL AND metric IS NOT NULL),
+r AS (SELECT m.trail_id, r.datetime AS at,
+             CASE m.metric WHEN 'count1' THEN count1 WHEN 'count2' THEN count2 WHEN 'peopleCount' THEN peopleCount END AS c
+      FROM m JOIN ({sensors.READINGS_SQL}) r ON r.fam = m.fam AND r.dev_id = m.dev_id),
+w AS (SELECT trail_id, last_maintenance AS t FROM m WHERE last_maintenance IS NOT NULL
+      UNION SELECT m.trail_id, p.t FROM m
+      JOIN (SELECT site, trail_name, {parse_datetime_sql("time_text")} AS t FROM form_posts WHERE action = 'record_maintenance') p
+        ON p.site = m.site AND p.trail_name = m.name WHERE p.t IS NOT NULL)
+SELECT r.trail_id, r.at, w.t AS maintained_at, b.c AS before_count, r.c AS after_count, r.c - b.c AS riders,
+       CASE WHEN r.c - b.c IS NULL THEN 'no_reading' WHEN r.c < b.c THEN 'negative' ELSE 'ok' END AS outcome
+FROM r ASOF LEFT JOIN w ON w.trail_id = r.trail_id AND r.at >= w.t
+LEFT JOIN r b ON b.trail_id = w.trail_id AND b.at = w.t"""
+
+
 # --------------------------------------------------------------- volunteers
 
 def slots(spark: SparkSession, base_dir: str) -> DataFrame:

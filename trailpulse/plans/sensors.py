@@ -153,10 +153,10 @@ def wear_of(spark: SparkSession, base_dir: str, trail_map: DataFrame, as_of: dt.
     return usage.trail_wear(trail_map, counter_readings(spark, base_dir, until), as_of)
 
 
-_READINGS_SQL = counter_readings_sql(CLEAN_BIDIRECTIONAL_SQL, CLEAN_INFRARED_SQL)
+READINGS_SQL = counter_readings_sql(CLEAN_BIDIRECTIONAL_SQL, CLEAN_INFRARED_SQL)
 
 TRAIL_WEAR_SQL = f"""
-WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL}),
+WITH m AS ({trail_map_sql()}), r AS ({READINGS_SQL}),
 j AS (
   SELECT m.trail_id, m.site, m.name, m.dev_id, m.metric, m.last_maintenance AS maintained_at,
          (m.dev_id IS NOT NULL AND m.metric IS NOT NULL) AS has,
@@ -285,7 +285,7 @@ def _null_or(spec: FeedSpec, column: str) -> str:
     raise KeyError(column)
 
 
-ALL_DEVICE_READINGS_SQL = _stack_sql({spec.family: clean_feed_sql(spec) for spec in STACK_ORDER}, _null_or,
+ALL_DEVICEREADINGS_SQL = _stack_sql({spec.family: clean_feed_sql(spec) for spec in STACK_ORDER}, _null_or,
                                      "seq, dev_id, datetime, site")
 
 
@@ -409,7 +409,7 @@ def trail_riders(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_A
 
 
 TRAIL_RIDERS_SQL = f"""
-WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL}),
+WITH m AS ({trail_map_sql()}), r AS ({READINGS_SQL}),
 j AS (SELECT m.*, (m.dev_id IS NOT NULL AND m.metric IS NOT NULL) AS has,
              CASE m.counter WHEN 'nonNegDifCount1' THEN r.nonNegDifCount1 WHEN 'nonNegDifCount2' THEN r.nonNegDifCount2
                             WHEN 'nonNegPeopleCount' THEN r.nonNegPeopleCount END AS v
@@ -460,7 +460,7 @@ def trail_daily_riders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _HOURLY_RIDERS_SQL = f"""
-WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL})
+WITH m AS ({trail_map_sql()}), r AS ({READINGS_SQL})
 SELECT m.trail_id, r.datetime AS hour,
        CASE m.counter WHEN 'nonNegDifCount1' THEN r.nonNegDifCount1 WHEN 'nonNegDifCount2' THEN r.nonNegDifCount2
                       WHEN 'nonNegPeopleCount' THEN r.nonNegPeopleCount END AS riders
@@ -507,7 +507,7 @@ def trail_traffic_forecast(spark: SparkSession, base_dir: str, horizon_hours: in
 
 
 LIVE_TRAIL_WEAR_SQL = f"""
-WITH m AS ({trail_map_sql()}), r AS ({_READINGS_SQL}),
+WITH m AS ({trail_map_sql()}), r AS ({READINGS_SQL}),
 latest AS (SELECT fam, dev_id, max(datetime) AS latest_at FROM r GROUP BY 1, 2),
 j AS (
   SELECT m.trail_id, m.dev_id, m.metric, (m.dev_id IS NOT NULL AND m.metric IS NOT NULL) AS has, l.latest_at,
