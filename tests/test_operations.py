@@ -246,15 +246,18 @@ def _replay(path, pings, radius):
     return cursor, done
 
 
-def test_ride_replay_matches_brute_force_on_random_rides(spark):
+@pytest.mark.parametrize("span", [600, 40_000])
+def test_ride_replay_matches_brute_force_on_random_rides(spark, span):
+    """Rides within an hour, and rides of many blocks."""
     rng = random.Random(5)
     radius = 0.5
     t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
-    trails_rows, challenge_rows, ping_rows, expected = [], [], [], {}
+    trails_rows, challenge_rows, ping_rows, expected, tr_paths = [], [], [], {}, {}
     ping_id = 0
     for trail in range(6):
         path = [[float(i), float(rng.randrange(-3, 4)) * 0.25] for i in range(rng.randrange(2, 7))]
         trails_rows.append((trail, path))
+        tr_paths[trail] = path
         for rider in range(4):
             challenge = trail * 10 + rider
             challenge_rows.append((challenge, rider, dt.datetime(2024, 1, 1), None, trail))
@@ -263,7 +266,7 @@ def test_ride_replay_matches_brute_force_on_random_rides(spark):
                 wp = rng.choice(path)
                 jitter = rng.choice([0.0, 0.2, 0.49, 0.5, 0.51, 2.0, 7.0])
                 x, y = wp[0] + jitter * rng.choice([-1, 1]), wp[1] + rng.choice([0.0, 0.1, -0.3])
-                ts = t0 + dt.timedelta(seconds=rng.randrange(0, 600))
+                ts = t0 + dt.timedelta(seconds=rng.randrange(0, span))
                 ping_rows.append((ping_id, challenge, rider, ts, y, x, ts))
                 mine.append((ts, ping_id, x, y))
                 ping_id += 1
@@ -274,3 +277,18 @@ def test_ride_replay_matches_brute_force_on_random_rides(spark):
     got = {r.challenge_id: (r.pings, r.cursor, r.completed_at.replace(tzinfo=UTC) if r.completed_at else None,
                             r.waypoints) for r in out}
     assert got == expected
+
+    known = tr.join(ch.select(F.col("id").alias("challenge_id"), "trail_id"), "trail_id").select(
+        "challenge_id", "path", F.lit(0).alias("cursor"), F.lit(0).cast("long").alias("events"))
+    events = {}
+    for e in rides.ride_events(_pings(spark, ping_rows), known, radius).orderBy("challenge_id", "event_no").collect():
+        events.setdefault(e.challenge_id, []).append((e.event_no, e.ping_id, e.cursor, e.status))
+    for challenge, (n, cursor, done, waypoints) in expected.items():
+        mine = sorted((p[3], p[0], p[5], p[4]) for p in ping_rows if p[1] == challenge)
+        want = []
+        for no, (ts, ping, x, y) in enumerate(mine, 1):
+            at = _replay(tr_paths[challenge // 10], [(t, q, a, b) for t, q, a, b in mine[:no]], radius)[0]
+            want.append((no, ping, at, "complete" if at == waypoints else "in_progress"))
+            if at == waypoints:
+                break
+        assert events.get(challenge, []) == want

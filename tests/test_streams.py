@@ -105,3 +105,33 @@ def test_ride_stream_equals_batch_over_on_time_pings(spark, small_dir, tmp_path)
         spark.read.parquet(os.path.join(small_dir, "park_users.parquet")).selectExpr("id as user_id"),
         "user_id", "left_semi").count()
 
+
+
+def test_status_events_do_not_depend_on_batches_and_restarts(spark, small_dir, tmp_path):
+    """Each run continues where the one before it stopped; what was reported stays and is never reported again."""
+    from pyspark.sql import functions as F
+
+    from trailpulse.streaming.rides import StatusTables
+
+    challenges = spark.read.parquet(os.path.join(small_dir, "challenges.parquet"))
+    trails = park.imported_trails(spark, small_dir)
+    pings = on_time(spark.read.parquet(os.path.join(small_dir, "ride_pings.parquet")), dt.timedelta(minutes=10))
+    located = rides.unique_pings(pings).filter("latitude is not null and longitude is not null")
+    known = challenges.join(trails.select("trail_id", "path"), "trail_id", "left").select(
+        F.col("id").alias("challenge_id"), "path", F.lit(0).alias("cursor"), F.lit(0).cast("long").alias("events"))
+    want = _rows(rides.ride_events(located, known))
+    progress = rides.ride_progress(challenges, pings, trails)
+    assert len({r[0] for r in want if r[5] == "complete"}) == progress.filter("complete").count() > 0
+    for parts, first in ((7, 3), (1, 1)):
+        source, out = tmp_path / f"src{parts}", tmp_path / f"out{parts}"
+        source.mkdir()
+        rest = _stage(small_dir, "ride_pings", "received_at", str(source), parts=parts, first_n=first)
+        run = lambda: streams.ride_status_events(spark, small_dir, out_root=str(out), source_dir=str(source), max_files_per_trigger=1, compact_every=2)
+        run()
+        tables = StatusTables(streams._stream_root(spark, small_dir, str(out), "ride_status_events"))
+        reported = _rows(spark.read.parquet(f"{tables.events}/data").select("challenge_id", "event_no", "ping_id"))
+        rest()
+        assert _rows(run()) == want
+        stored = _rows(spark.read.parquet(f"{tables.events}/data").select("challenge_id", "event_no", "ping_id"))
+        assert set(reported) <= set(stored) and len(stored) == len(set(stored))
+        assert _rows(run()) == want

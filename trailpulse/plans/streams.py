@@ -199,3 +199,20 @@ def ride_progress_stream(spark: SparkSession, base_dir: str, out_root: str | Non
     stream = ride_stream.read_ping_stream(spark, source_dir or base_dir, max_files_per_trigger=max_files_per_trigger)
     feeds.run_until_caught_up(stream, _handler(step, tables.compact, compact_every), f"{root}/_checkpoint")
     return ride_stream.final_progress(tables, spark, challenges, trails)
+
+
+def ride_status_events(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                       source_dir: str | None = None, max_files_per_trigger: int | None = None,
+                       radius: float = ride_ops.DEFAULT_RADIUS,
+                       lateness: dt.timedelta = ride_stream.DEFAULT_LATENESS,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Status of each ride after every ping that counts, reported once and in order from the ping stream."""
+    root = _stream_root(spark, base_dir, out_root, "ride_status_events")
+    tables = ride_stream.StatusTables(root)
+    challenges = read_table(spark, base_dir, "challenges")
+    trails = imported_trails(spark, base_dir)
+    stream = ride_stream.read_ping_stream(spark, source_dir or base_dir, max_files_per_trigger=max_files_per_trigger)
+    feeds.run_until_caught_up(stream, _handler(
+        lambda batch, batch_id: ride_stream.status_micro_batch(tables, batch, batch_id, challenges, trails, radius, lateness),
+        tables.compact, compact_every), f"{root}/_checkpoint")
+    return ride_stream.status_events(tables, spark, challenges, trails, radius)

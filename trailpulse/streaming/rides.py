@@ -23,6 +23,7 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
 from trailpulse.functions.timeparse import utc_date
 from trailpulse.operators import rides
 from trailpulse.schemas import RIDE_PINGS
+from trailpulse.session import checkpointed
 from trailpulse.streaming import store
 
 DEFAULT_LATENESS = dt.timedelta(minutes=10)
@@ -118,3 +119,67 @@ def final_progress(tables: RideTables, spark: SparkSession, challenges: DataFram
     idle = rides.ride_progress(challenges, spark.createDataFrame([], RIDE_PINGS), trails)
     return (idle.join(stored.select("challenge_id"), "challenge_id", "left_anti").unionByName(
         stored.join(challenges.select(F.col("id").alias("challenge_id")), "challenge_id", "left_semi")))
+
+
+STATUS_EVENT_SCHEMA = StructType([
+    StructField("challenge_id", LongType()), StructField("event_no", LongType()), StructField("ping_id", LongType()),
+    StructField("ts", TimestampType()), StructField("cursor", IntegerType()), StructField("status", StringType())])
+CURSOR_SCHEMA = StructType([StructField("challenge_id", LongType()), StructField("cursor", IntegerType()), StructField("events", LongType())])
+
+
+class StatusTables:
+    """``waiting`` holds the pings that earlier ones may still overtake, ``cursors`` the state of each ride, ``events`` what was reported."""
+
+    def __init__(self, root: str):
+        self.waiting = f"{root}/waiting"
+        self.cursors = f"{root}/cursors"
+        self.events = f"{root}/events"
+
+    def compact(self, spark: SparkSession) -> None:
+        store.compact(spark, self.cursors, CURSOR_SCHEMA, ["challenge_id"], "challenge_id")
+
+    def waiting_after(self, spark: SparkSession, batch: int | None) -> DataFrame:
+        """Pings still waiting after a batch; batches are numbered without gaps, and each stores its whole remainder."""
+        return store.read_committed(spark, self.waiting, RIDE_PINGS, where=F.col("batch") == F.lit(-1 if batch is None else batch)).drop("batch")
+
+
+def _known_rides(pings: DataFrame, challenges: DataFrame, trails: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The rides that ``pings`` belong to, with their path and what was reported of them so far."""
+    own = challenges.select(F.col("id").alias("challenge_id"), "trail_id").join(pings.select("challenge_id"), "challenge_id", "left_semi")
+    return own.join(trails.select("trail_id", "path"), "trail_id", "left").join(cursors, "challenge_id", "left").select(
+        "challenge_id", "path", F.coalesce("cursor", F.lit(0)).alias("cursor"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+
+
+def status_micro_batch(tables: StatusTables, batch: DataFrame, batch_id: int, challenges: DataFrame, trails: DataFrame,
+                       radius: float, lateness: dt.timedelta) -> None:
+    """Report one event for every ping that no ping still to come can precede.
+
+    Pings arrive in the order of ``received_at`` and count up to ``lateness`` after they were measured.  So once the stream has
+    passed a ping's latest arrival, all counted pings measured before it are here; it then applies, and until then it waits.  Events and their
+    numbers thus don't depend on how the stream is cut into batches.
+    """
+    spark = batch.sparkSession
+    reached = batch.agg(F.max("received_at")).first()[0]
+    if reached is None:
+        store.append_batch(tables.waiting_after(spark, batch_id - 1), tables.waiting, batch_id, "challenge_id")
+        return
+    usable = on_time(batch, lateness).filter("latitude is not null and longitude is not null").join(
+        challenges.select(F.col("id").alias("challenge_id")), "challenge_id", "left_semi")
+    pings = checkpointed(rides.unique_pings(tables.waiting_after(spark, batch_id - 1).unionByName(usable.select(*RIDE_PINGS.fieldNames()))))
+    # As if each ping arrived only now: one that would still count can be preceded by a ping to come.
+    early = on_time(pings.withColumn("received_at", F.lit(reached)), lateness).select("ping_id")
+    waiting, ready = pings.join(early, "ping_id", "left_semi"), pings.join(early, "ping_id", "left_anti")
+    known = _known_rides(ready, challenges, trails, store.read_current(spark, tables.cursors, CURSOR_SCHEMA, ["challenge_id"], before=batch_id))
+    events = checkpointed(rides.ride_events(ready, known, radius))
+    store.append_batch(events, tables.events, batch_id, "challenge_id")
+    reached_now = events.groupBy("challenge_id").agg(F.max("cursor").alias("cursor"), F.max("event_no").alias("events"))
+    store.append_batch(reached_now, tables.cursors, batch_id, "challenge_id")
+    store.append_batch(waiting, tables.waiting, batch_id, "challenge_id")
+
+
+def status_events(tables: StatusTables, spark: SparkSession, challenges: DataFrame, trails: DataFrame, radius: float) -> DataFrame:
+    """All events reported so far, and those that the pings still waiting give if no earlier ones arrive."""
+    waiting = tables.waiting_after(spark, store.last_batch(spark, tables.waiting))
+    known = _known_rides(waiting, challenges, trails, store.read_current(spark, tables.cursors, CURSOR_SCHEMA, ["challenge_id"]))
+    reported = store.read_committed(spark, tables.events, STATUS_EVENT_SCHEMA).drop("batch")
+    return reported.unionByName(rides.ride_events(waiting, known, radius)).select(*STATUS_EVENT_SCHEMA.fieldNames())

@@ -98,15 +98,19 @@ def _base(spark: SparkSession, table: str) -> tuple[str | None, int]:
 
 
 def read_current(spark: SparkSession, table: str, schema: StructType, keys: list[str],
-                 buckets: list[int] | None = None, where: Column | None = None) -> DataFrame:
+                 buckets: list[int] | None = None, where: Column | None = None, before: int | None = None) -> DataFrame:
     """Rows of the newest committed batch for each key of a versioned table (``where`` may only test keys).
 
+    ``before`` leaves out this batch and later ones, so that a batch that is run again starts from the same rows.
+
     Reading starts from the newest compaction (see :func:`compact`) and adds
     only the versions written after it; the batch is a partition column, so
     older versions are not even listed.
     """
     base_path, upto = _base(spark, table)
     later = F.col("batch") > F.lit(upto)
+    if before is not None:
+        later = later & (F.col("batch") < F.lit(before))
     rows = read_committed(spark, table, schema, buckets, later if where is None else (later & where))
     if base_path is not None:
         stored = StructType(list(schema.fields) + [StructField("_bucket", IntegerType())])
@@ -139,6 +143,11 @@ def compact(spark: SparkSession, table: str, schema: StructType, keys: list[str]
     return upto
 
 
+def last_batch(spark: SparkSession, table: str) -> int | None:
+    """Number of the newest committed batch, also if it had no rows."""
+    return _commits(spark, table).agg(F.max("batch")).first()[0]
+
+
 def buckets_of(keys: DataFrame, column: str) -> list[int]:
     """Buckets touched by a micro-batch's keys (at most ``BUCKETS`` small integers)."""
     return [r[0] for r in keys.select(bucket_of(F.col(column)).alias("b")).distinct().collect()]
