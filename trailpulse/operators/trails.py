@@ -77,6 +77,17 @@ def apply_trail_status(trails: DataFrame, posts: DataFrame) -> tuple[DataFrame,
     return updated, unknown.select("post_id", "trail_id", "status")
 
 
+def status_after_work(trails: DataFrame, posts: DataFrame, completions: DataFrame) -> DataFrame:
+    """``trail_id, status`` after staff changes and completed maintenance, whichever was posted last.
+
+    ``completions`` has ``post_id, trail_id, freed``; one that freed a booking sets its trail green.
+    """
+    done = completions.filter("freed > 0").select("post_id", "trail_id", F.lit("green").alias("status"))
+    latest = status_posts(posts).unionByName(done).groupBy("trail_id").agg(F.max_by(F.struct("status"), "post_id").alias("_last"))
+    return trails.select("trail_id", "status").join(latest, "trail_id", "left").select(
+        "trail_id", F.when(F.col("_last").isNotNull(), F.col("_last.status")).otherwise(F.col("status")).alias("status"))
+
+
 def list_trails(trails: DataFrame) -> DataFrame:
     return trails.select("trail_id", "name", "status", "difficulty")
 

@@ -16,6 +16,7 @@ from trailpulse.functions.text import null_if_missing_marker
 from trailpulse.operators.gaps import fill_gap_days
 from trailpulse.functions.timeparse import parse_datetime_text
 from trailpulse.schemas import BIDIRECTIONAL, INFRARED
+from trailpulse.session import checkpointed
 
 # Hourly counter column named in the trail map -> the cumulative counter of
 # the same channel, and the feed family that carries both.
@@ -170,6 +171,20 @@ def trail_wear(trail_map: DataFrame, readings: DataFrame, as_of: dt.datetime | C
         .when(riders < 0, F.lit("negative")).otherwise(F.lit("ok")).alias("outcome"))
 
 
+def riders_and_wear(trail_map: DataFrame, readings: DataFrame, at: dt.datetime) -> DataFrame:
+    """``trail_id, riders_now, riders_since_maintenance`` at hour ``at``; NULL where the outcome is not ``ok``.
+
+    :func:`trail_riders` and :func:`trail_wear` ask for two readings of each trail.  Those are looked up and stored first, so
+    the feeds are cleaned once for both.
+    """
+    times = F.array(F.col("last_maintenance"), F.lit(at).cast("timestamp_ntz"))
+    wanted = _sensor_requests(trail_map).filter("has_sensor").select("family", "dev_id", F.explode(times).alias("at")).filter("at is not null")
+    found = checkpointed(readings_at(readings, wanted))
+    now, wear = trail_riders(trail_map, found, at), trail_wear(trail_map, found, at)
+    measured = lambda name: F.when(F.col("outcome") == "ok", F.col("riders")).alias(name)
+    return now.select("trail_id", measured("riders_now")).join(wear.select("trail_id", measured("riders_since_maintenance")), "trail_id")
+
+
 def wear_history(trail_map: DataFrame, readings: DataFrame, maintained: DataFrame) -> DataFrame:
     """Riders since the latest maintenance for every trail with a sensor and every time its device reported.
 
@@ -262,5 +277,5 @@ def traffic_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 __all__ = ["COUNTER_METRIC", "counter_readings", "first_per_hour", "hourly_trail_riders", "park_occupancy",
-           "readings_at", "traffic_quantiles", "trail_daily_riders", "trail_riders", "trail_sensor_map",
+           "readings_at", "riders_and_wear", "traffic_quantiles", "trail_daily_riders", "trail_riders", "trail_sensor_map",
            "trail_wear", "wear_alerts", "wear_history"]

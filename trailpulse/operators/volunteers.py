@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailpulse.functions.timeparse import clock_minutes, trim_blank
@@ -174,3 +174,33 @@ def users_after(users: DataFrame, jobs: DataFrame) -> DataFrame:
         "id", "email", "role", "current_points", "total_points",
         F.when(F.col("_open").isNull(), F.col("current_jobs"))
         .otherwise(F.array_union(F.array_except(before, "_freed"), F.col("_open"))).alias("current_jobs"))
+
+
+def offered_slots(users: DataFrame, slots: DataFrame, open_bookings: DataFrame) -> DataFrame:
+    """One slot of every volunteer without an open booking: the earliest posted one that starts before it ends.
+
+    ``slots`` has the ``site`` of its post.  Returns ``site, availability_id, volunteer_id, email, day, start_time, end_time``.
+    """
+    first = slots.filter("start_time < end_time").groupBy("volunteer_id").agg(F.min_by(
+        F.struct("site", "availability_id", "day", "start_time", "end_time"), "availability_id").alias("_s"))
+    free = users.filter(F.col("role") == "volunteer").select(F.col("id").alias("volunteer_id"), "email").join(
+        open_bookings.select("volunteer_id"), "volunteer_id", "left_anti")
+    return free.join(first, "volunteer_id").select("_s.site", "_s.availability_id", "volunteer_id", "email", "_s.day", "_s.start_time", "_s.end_time")
+
+
+def maintenance_roster(due: DataFrame, offers: DataFrame, shares: int = 32) -> DataFrame:
+    """Give the n-th most worn due trail of each park the n-th slot offered there.
+
+    ``due`` has ``trail_id, site, name, riders_since_maintenance``; unmeasured trails come last, ties go to the lower id.  A park
+    needs no more slots than it has due trails.  So each share of its offers is cut to that many before the shares are ranked
+    together, and a park with very many volunteers doesn't fill one task.
+    """
+    ranked = due.withColumn("priority", F.row_number().over(
+        Window.partitionBy("site").orderBy(F.desc_nulls_last("riders_since_maintenance"), "trail_id")))
+    wanted = due.groupBy("site").agg(F.count(F.lit(1)).alias("_wanted"))
+    rank = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("availability_id"))
+    needed = offers.join(wanted, "site").withColumn("_share", F.pmod("volunteer_id", F.lit(shares)))
+    needed = needed.withColumn("priority", rank("site", "_share")).filter("priority <= _wanted")
+    taken = needed.withColumn("priority", rank("site")).filter("priority <= _wanted").drop("_wanted", "_share")
+    return ranked.join(taken, ["site", "priority"], "left").select(
+        "trail_id", "site", "name", "riders_since_maintenance", "priority", "availability_id", "volunteer_id", "email", "day", "start_time", "end_time")

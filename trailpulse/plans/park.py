@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trailpulse.operators import accounts, clock, condition, maintenance, references, trails, usage, volunteers
 from trailpulse.plans import sensors
 from trailpulse.plans.sql_fragments import parse_datetime_sql, trail_map_sql
-from trailpulse.session import table_root, workspace_dir
+from trailpulse.session import checkpointed, table_root, workspace_dir
 from trailpulse.sources import geojson
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
@@ -505,6 +505,46 @@ def complete_maintenance(spark: SparkSession, base_dir: str, out_root: str | Non
     return spark.read.parquet(result_path)
 
 
+# ---------------------------------------------------------- staff overview
+
+def _overview(spark: SparkSession, base_dir: str, at: dt.datetime, root: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """The dashboard rows at hour ``at`` and the open bookings; bookings are made once and stored."""
+    posts, _, requests, open_slots = _booking_inputs(spark, base_dir)
+    booked = _stored_bookings(root, run, requests, open_slots)
+    completions, freed = volunteers.complete_maintenance(posts, booked)
+    still_open = booked.filter(F.col("outcome") == "booked").join(freed.select("post_id"), "post_id", "left_anti")
+
+    imported = imported_trails(spark, base_dir).select("trail_id", "site", "name", "difficulty", "status")
+    trail_map = sensors.trail_sensor_map(spark, base_dir)
+    maintained = maintenance.record_maintenance(trail_map, posts)[0].select("trail_id", "last_maintenance")
+    trail_map = checkpointed(trail_map.drop("last_maintenance").join(maintained, "trail_id"))
+    until = usage.reading_limits(trail_map, F.col("last_maintenance"), F.lit(at).cast("timestamp_ntz"))
+    riders = usage.riders_and_wear(trail_map, sensors.counter_readings(spark, base_dir, until), at)
+    people = sensors.park_occupancy(spark, base_dir, at).select("site", F.col("occupancy").alias("park_people"))
+    work = still_open.groupBy("trail_id").agg(F.count(F.lit(1)).alias("open_bookings"))
+    rows = imported.drop("status").join(trails.status_after_work(imported, posts, completions), "trail_id")
+    for part in (trail_map.select("trail_id", "last_maintenance"), riders, work):
+        rows = rows.join(part, "trail_id", "left")
+    return rows.join(people, "site", "left").select(
+        "trail_id", "site", "name", "difficulty", "status", "riders_now", "last_maintenance", "riders_since_maintenance",
+        F.coalesce("open_bookings", F.lit(0)).cast("bigint").alias("open_bookings"), "park_people"), still_open
+
+
+def operations_dashboard(spark: SparkSession, base_dir: str, at: dt.datetime = sensors.DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Every trail's status, traffic, wear and open bookings at hour ``at``, after the whole form log; stored as a table."""
+    root, run = table_root(spark, base_dir, out_root), new_run_id()
+    return spark.read.parquet(write_snapshot(_overview(spark, base_dir, at, root, run)[0], root, "operations_dashboard", run))
+
+
+def maintenance_roster(spark: SparkSession, base_dir: str, at: dt.datetime = sensors.DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """A free volunteer slot for each red trail without a booking, most worn trails first; stored as a table."""
+    root, run = table_root(spark, base_dir, out_root), new_run_id()
+    overview, still_open = _overview(spark, base_dir, at, root, run)
+    posts = read_table(spark, base_dir, "form_posts").select(F.col("post_id").alias("availability_id"), "site")
+    offers = volunteers.offered_slots(read_table(spark, base_dir, "park_users"), slots(spark, base_dir).join(posts, "availability_id"), still_open)
+    due = checkpointed(overview.filter("status = 'red' and open_bookings = 0").select("trail_id", "site", "name", "riders_since_maintenance"))
+    return spark.read.parquet(write_snapshot(volunteers.maintenance_roster(due, offers), root, "maintenance_roster", run))
+
 
 # ---------------------------------------------------------- condition model
 
