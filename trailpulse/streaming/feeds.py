@@ -119,7 +119,7 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
 
     Only bronze days from that day on are read (partition pruning); the
     values carried into it come from the stored day tails.  Returns the
-    touched devices (``dev_id, _site, _from, _last``), their buckets and the
+    touched devices (``dev_id, _from, _last``), their buckets and the
     earliest touched day.
     """
     spark, spec = batch.sparkSession, tables.spec
@@ -129,8 +129,7 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
     store.append_batch(cleaning.quarantine(batch, spec.table), tables.quarantine, batch_id, "seq")
     parsed = cleaning.parse_readings(batch.select("dev_id", "datetime", "site")).filter(
         F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
-    touched = parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("site").alias("_site"),
-                                           F.max("_ts").alias("_last"))
+    touched = parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("_ts").alias("_last"))
     buckets = store.buckets_of(touched, "dev_id")
     if not buckets:
         return touched, buckets, None
@@ -150,11 +149,16 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
 
 def occupancy_micro_batch(tables: FeedTables, occupancy_table: str, touched: DataFrame, earliest,
                           batch_id: int) -> None:
-    """Recompute park occupancy for the parks and days a Wi-Fi micro-batch touched."""
+    """Recompute park occupancy for the parks and days a Wi-Fi micro-batch touched.
+
+    The parks are those of all rows cleaned again: a device may have moved between parks, and a late row can change what is
+    filled in at a park that the batch doesn't name.
+    """
     spark = touched.sparkSession
-    sites = touched.groupBy(F.col("_site").alias("site")).agg(F.min("_from").alias("_from"))
-    rows = (tables.current_clean(spark, where=since("date", earliest)).join(sites, "site")
-            .filter(F.col("date") >= F.col("_from")))
+    clean = tables.current_clean(spark, where=since("date", earliest))
+    sites = (clean.join(touched.select("dev_id", F.col("_from").alias("_since")), "dev_id").filter(F.col("date") >= F.col("_since"))
+             .groupBy("site").agg(F.min("date").alias("_from")))
+    rows = clean.join(sites, "site").filter(F.col("date") >= F.col("_from"))
     first = rows.groupBy("site", F.col("datetime").alias("hour")).agg(
         F.min_by(F.struct("dev_id", "current"), F.col("seq")).alias("_r"))
     out = first.select("site", "hour", "_r.dev_id", F.col("_r.current").alias("occupancy"),
@@ -188,7 +192,9 @@ def wear_micro_batch(tables: FeedTables, wear_table: str, trail_map: DataFrame,
     store.append_batch(latest, tables.latest, batch_id, "dev_id")
     latest = store.read_current(spark, tables.latest, LATEST_SCHEMA, ["dev_id"], buckets).join(
         touched.select("dev_id"), "dev_id", "left_semi")
-    trails = trail_map.join(latest, "dev_id")
+    # A device can send to both counter feeds; each trail is counted by one of them.
+    own = [counter for counter, family in usage.COUNTER_FAMILY.items() if family == tables.spec.family]
+    trails = trail_map.filter(F.col("counter").isin(*own)).join(latest, "dev_id")
     days = [r[0] for r in trails.select(F.explode(F.array(F.to_date("last_maintenance"), F.to_date("latest_at"))))
             .filter(F.col("col").isNotNull()).distinct().collect()]
     months = sorted({d.replace(day=1) for d in days})
