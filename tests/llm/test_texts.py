@@ -13,7 +13,7 @@ from trailpulse.llm.fingerprints import PrefixHashes, common_extension, fingerpr
 from trailpulse.llm.licenses import PHRASES, license_summary, scan_licenses
 from trailpulse.llm.mixing import mix_plan, mixed_documents, source_targets
 from trailpulse.llm.near_duplicates import _cells, near_duplicates
-from trailpulse.llm.pieces import checked_pieces, decode_pieces, encode_pieces, load_pieces
+from trailpulse.llm.pieces import checked_pieces, decode_pieces, encode_pieces, fit_pieces, load_pieces
 
 DOCS = "doc_id long, text string, lang string, source string, entry long, component_id string, size int"
 
@@ -106,7 +106,27 @@ def test_pieces_give_the_text_back(spark, pieces):
     assert [r.text for r in decode_pieces(encoded, pieces).orderBy("doc_id").collect()] == [t or "" for t in texts]
 
 
-def test_best_segmentations_equal_a_full_search(spark, pieces):
+@pytest.fixture(scope="module")
+def fitted(spark):
+    """Pieces scored on English sentences."""
+    texts = ["the best of all the books is the one that you read to the end", "she reads the newspaper and the weather report every morning", "all is well that ends well"] * 5
+    return fit_pieces(documents(spark, [None, "", *texts]), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def test_fitted_pieces_keep_common_words_whole(spark, fitted):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["the best of all", "the weather report is the best that you read every morning", "another sentence with other words about history and government"]
+    rows = {r.doc_id: r.piece_ids for r in encode_pieces(documents(spark, texts), fitted).collect()}
+    assert rows[0] == model.encode(texts[0]) and rows[1] == model.encode(texts[1])
+    assert len(rows[2]) <= len(model.encode(texts[2]))
+    assert {r.text for r in decode_pieces(encode_pieces(documents(spark, texts), fitted), fitted).collect()} == set(texts)
+
+
+@pytest.mark.parametrize("scored", ["pieces", "fitted"])
+def test_best_segmentations_equal_a_full_search(spark, scored, request):
+    pieces = request.getfixturevalue(scored)
     spelled = {bytes(pieces.data[pieces.offsets[i] : pieces.offsets[i + 1]]): s for i, s in zip(pieces.ids, pieces.scores)}
     texts = ["low lower", "in in in", "attention", "the best of all"]
     for row in encode_pieces(documents(spark, texts), pieces, best=5).collect():

@@ -14,7 +14,7 @@ from trailpulse.llm.mixing import mix_plan, turned_weights
 from trailpulse.llm.near_duplicates import near_duplicates
 from trailpulse.llm.neighbours import nearest_vectors
 from trailpulse.llm.phrases import collocations
-from trailpulse.llm.pieces import checked_pieces, load_pieces
+from trailpulse.llm.pieces import checked_pieces, fit_pieces
 from trailpulse.llm.quality import fit_quality_model, score_quality
 from trailpulse.llm.samples import text_remainder
 from trailpulse.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -63,9 +63,8 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document as pieces of a SentencePiece model, and whether decoding gives its text back."""
-    pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, base_dir, "documents")
-    return checked_pieces(docs, pieces)
+    return checked_pieces(docs, fit_pieces(docs, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
