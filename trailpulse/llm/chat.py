@@ -34,7 +34,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    role = lambda at: F.get(F.col("turns.role"), at)
+    role = lambda at: F.get("turns", at)["role"]
     places = F.sequence(F.lit(0), F.size("turns") - 1)
     talks = talks.withColumn("starts", F.filter(places, lambda at: (at == 0) | (role(at) != role(at - 1))))
 
