@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailpulse.llm.recurrent import Adam, Network, gradients, new_network, states
-from trailpulse.llm.samples import bounded_sample
+from trailpulse.llm.samples import bounded_texts
 from trailpulse.llm.words import text_slices
 
 STEPS = 64
 HIDDEN = 8
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 512
+#: Characters of all sampled texts together.
+SAMPLE_CHARACTERS = 6_000_000
 UNDETERMINED = "und"
 _TOGETHER = 3000
 
@@ -54,12 +55,14 @@ def _position_scores(net: Network, hidden: np.ndarray) -> np.ndarray:
 def fit_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, rounds: int = 300, seed: int = 1) -> LanguageModel:
     """Learn from rows of ``doc_id, text, lang``; rows without a language or text are ignored.
 
-    The fit uses a seeded sample of at most about ``sample_documents`` rows and up to 512 characters from
-    each.  Languages count alike, however many rows they have.
+    Every language has its own seeded sample of whole texts, so that a rare one is learned at any size of the input.
+    Together the samples hold at most about ``sample_documents`` rows and 6 million characters, shared equally among the
+    languages, which also count alike in the fit.
     """
-    rows = bounded_sample(labelled.filter("lang is not null and length(text) > 0").select("doc_id", "text", "lang"), "doc_id", sample_documents)
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1))).cast("int") + 1
-    sample = sorted((r.lang, r.part) for r in rows.select("lang", F.col("text").substr(start, F.lit(SAMPLE_CHARACTERS)).alias("part")).collect())
+    rows = labelled.filter("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
+    languages = max(rows.select("lang").distinct().count(), 1)
+    rows = bounded_texts(rows, "lang", -(-sample_documents // languages), SAMPLE_CHARACTERS // languages)
+    sample = sorted((r.lang, r.text) for r in rows.select("lang", "text").collect())
     languages = sorted({lang for lang, _ in sample})
     if not languages:
         return LanguageModel([], new_network([257], HIDDEN, [(1, 2 * HIDDEN), (1,)], seed))

@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailpulse.llm.samples import bounded_sample, calibrated, calibration
+from trailpulse.llm.samples import bounded_texts, calibrated, calibration
 from trailpulse.llm.words import NOT_SPACE, Texts, byte_class, find_words, text_slices
 
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 8000
+#: Characters of all sampled texts together.
+SAMPLE_CHARACTERS = 12_000_000
+#: The fit cuts the chain of a text after so many lines, so that it takes few steps however long a text is.
+CHAIN_LINES = 100
 THRESHOLD = 0.3
 
 _KINDS = [byte_class((65, 90)), byte_class((97, 122), (128, 255)), byte_class((48, 57)), ~NOT_SPACE, byte_class((46, 46), (44, 44)),
@@ -107,26 +110,25 @@ def fit_quality_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUME
     """Learn from rows of ``doc_id, text, quality`` (0 or 1; rows with nulls are ignored).
 
     The fit uses a seeded sample of at most about ``sample_documents`` rows, half of them of label 0 if there
-    are so many, and up to 8,000 characters from each.  Lines of good documents are good.  Lines of a bad one start as bad; those that the chain
+    are so many.  Every sampled text is read whole; together they have at most about 12 million characters.  Lines of good documents are good.  Lines of a bad one start as bad; those that the chain
     finds good then count as good, but for its worst line.
     """
     rows = labelled.filter("text is not null and quality in (0, 1)").select("doc_id", "quality", "text")
-    sample = []
-    for quality in (0, 1):
-        part = bounded_sample(rows.filter(F.col("quality") == quality), "doc_id", sample_documents // 2)
-        sample += sorted((r.quality, r.part) for r in part.select("quality", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part")).collect())
+    part = bounded_texts(rows, "quality", sample_documents // 2, SAMPLE_CHARACTERS // 2)
+    sample = sorted((r.quality, r.text) for r in part.select("quality", "text").collect())
     texts = next(text_slices([pa.RecordBatch.from_arrays([pa.array([p for _, p in sample], pa.string())], names=["text"])], slice_bytes=1 << 40), None)
     if texts is None:
         return QualityModel(np.zeros(3 * (len(_KINDS) + 4) + 1, np.float32), (0.0, 0.0), (1.0, 0.0))
     lines, quality = _lines(texts), np.array([q for q, _ in sample])
     owner = np.repeat(np.arange(len(texts)), np.diff(lines.first))
     label = quality[owner].astype(float)
-    follows = np.flatnonzero(np.diff(owner) == 0)
+    begins = (np.arange(len(owner)) - lines.first[owner]) % CHAIN_LINES == 0
+    chains, follows = np.append(np.flatnonzero(begins), len(owner)), np.flatnonzero(~begins[1:])
     values = np.zeros(lines.features.shape[1] + 2)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
         ties = (values[-2], values[-1])
-        good, forward, backward = _marginals(lines.features @ values[:-2], lines.first, ties)
+        good, forward, backward = _marginals(lines.features @ values[:-2], chains, ties)
         if step % 50 == 0:
             worst = np.minimum.reduceat(good, lines.first[:-1])[owner]
             label = np.where(quality[owner] == 1, 1.0, (good > 0.5) & (good > worst))

@@ -20,6 +20,20 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> Data
     return rows.filter(F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) < int((1 << 40) * limit / total))
 
 
+def bounded_texts(rows: DataFrame, group: str, documents: int, characters: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Whole texts for a fit: for each value of ``group`` about ``documents`` rows, or fewer whose ``text`` has about ``characters`` characters in all.
+
+    Rows are chosen by a hash of the key, and reruns choose the same ones.  A text that alone holds more than a
+    twentieth of the characters is not used.  The values of ``group`` come to the driver: they are the labels to be learned.
+    """
+    rows = rows.filter(F.length("text") <= characters // 20)
+    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("size")).collect()
+    if not totals:
+        return rows
+    rates = [x for r in totals for x in (F.lit(r[group]), F.lit(min(1.0, documents / r.n, characters / max(r.size, 1))))]
+    return rows.filter(F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) < F.create_map(*rates)[F.col(group)] * (1 << 40))
+
+
 def _evidence(score: np.ndarray) -> np.ndarray:
     score = np.clip(score, 1e-7, 1 - 1e-7)
     return np.log(score / (1 - score))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailpulse.llm.recurrent import Adam, Network, gradients, new_network, states
-from trailpulse.llm.samples import bounded_sample, calibrated, calibration
+from trailpulse.llm.samples import bounded_texts, calibrated, calibration
 from trailpulse.llm.words import ALPHANUMERIC, Texts, find_words, mixed, span_hashes, text_slices
 
 STEPS = 24
@@ -31,7 +31,8 @@ RUN = 3
 #: Embeddings that all runs share by their hash; the first one belongs to padding.
 RUN_KINDS = 1 << 14
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 6000
+#: Characters of all sampled texts together.
+SAMPLE_CHARACTERS = 7_000_000
 VOCABULARY = 4000
 SEEN_IN_TEXTS = 8
 #: Share of known words that the fit shows as unknown ones, so that the network learns to read their characters.
@@ -149,14 +150,15 @@ def fit_toxicity_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
     """Learn from rows of ``doc_id, text, toxic`` (0 or 1; rows with nulls are ignored).
 
     The fit uses a seeded sample of at most about ``sample_documents`` rows, a third of them toxic
-    if there are so many, and up to 6,000 characters from each.
+    if there are so many.  Every sampled text is read whole, since its label may rest on any passage; together they have at
+    most about 7 million characters.
     """
     rows = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "toxic", "text")
     sample = []
-    for toxic, limit in ((1, sample_documents // 3), (0, sample_documents - sample_documents // 3)):
-        part = bounded_sample(rows.filter(F.col("toxic") == toxic), "doc_id", limit)
-        sample += sorted((r.toxic, r.part) for r in part.select("toxic", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part")).collect())
-    return _fitted([part for _, part in sample], np.array([toxic for toxic, _ in sample], dtype=np.int64), rounds, seed)
+    for toxic, share in ((1, 1), (0, 2)):
+        part = bounded_texts(rows.filter(F.col("toxic") == toxic), "toxic", sample_documents * share // 3, SAMPLE_CHARACTERS * share // 3)
+        sample += sorted((r.toxic, r.text) for r in part.select("toxic", "text").collect())
+    return _fitted([text for _, text in sample], np.array([toxic for toxic, _ in sample], dtype=np.int64), rounds, seed)
 
 
 def _fitted(parts: list[str], labels: np.ndarray, rounds: int, seed: int) -> ToxicityModel:
