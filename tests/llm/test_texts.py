@@ -6,10 +6,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from trailpulse.llm.chat import format_conversations, read_conversations
 from trailpulse.llm.components import connected_components
-from trailpulse.llm.fingerprints import PrefixHashes, common_extension, fingerprints, likeness
+from trailpulse.llm.fingerprints import PREFIX_SIZES, PrefixHashes, common_extension, common_prefix, fingerprints, likeness
 from trailpulse.llm.licenses import PHRASES, license_summary, scan_licenses
 from trailpulse.llm.mixing import mix_plan, mixed_documents, source_targets
 from trailpulse.llm.near_duplicates import _cells, near_duplicates
@@ -171,6 +172,21 @@ def test_fingerprints_tell_equal_and_like_texts(spark):
     assert same == 1 and near > 0.8 and far == 0
 
 
+def test_fingerprints_find_how_far_texts_agree(spark):
+    rng = random.Random(4)
+    pairs = [("", "a"), ("é", "è"), ("ab", "ac"), ("abc", "abcabc")]
+    for size in (2, 3, 7, 20, 47, 48, 300, 5000):
+        start = "".join(rng.choices("abcdefgh ", k=size - size // 2))
+        pairs.append(tuple(start + "".join(rng.choices(letters, k=size // 2)) for letters in ("ijklmnop", "qrstuvwx")))
+    table = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    found = fingerprints(table, ["a", "b"], ["doc_id"]).select("doc_id", common_prefix(F.col("a_fingerprint"), F.col("b_fingerprint")).alias("same"),
+                                                               likeness(F.col("a_fingerprint"), F.col("b_fingerprint")).alias("like"))
+    for row in found.collect():
+        same = len(os.path.commonprefix([t.encode() for t in pairs[row.doc_id]]))
+        assert row.same == max([0, *(s for s in PREFIX_SIZES if s <= same)])
+        assert row.doc_id < 4 or 0.4 <= row.like < 0.9
+
+
 def test_prefix_hashes_find_the_longest_common_extension():
     import numpy as np
 

@@ -2,7 +2,8 @@
 
 For every prefix of a text an array holds a polynomial of its bytes modulo a prime.  Two entries give the hash of
 any span at once, so spans are compared without reading them, and a binary search over lengths finds how far two
-texts agree.  A fingerprint joins the hash of the whole text with its smallest span hashes, which show how much two texts have in common.
+texts agree.  A fingerprint joins the hash of the whole text with its smallest span hashes, which show how much two texts have in
+common anywhere, and with the hashes of ever longer prefixes, on which the same search finds how far two texts agree from their start.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from trailpulse.llm.words import text_slices
 
 SPAN_BYTES = 24
 SPANS_KEPT = 32
+#: Bytes of the prefixes in a fingerprint: 1 to 8, and then 4 sizes until each doubling.
+PREFIX_SIZES = [*range(1, 9), *(int(2 ** (3 + k / 4)) for k in range(1, 113))]
 _PRIMES = (2147483647, 2147483629)
 _BASES = (911382323, 972663749)
 
@@ -67,6 +70,10 @@ def _smallest(hashes: np.ndarray, prime: int) -> np.ndarray:
     return (kept if len(kept) >= SPANS_KEPT else np.unique(hashes))[:SPANS_KEPT]
 
 
+def _hex(hashes: np.ndarray) -> str:
+    return hashes.astype(">u4").tobytes().hex()
+
+
 def _printed(columns: list[str], keep: list[str]):
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,9 +86,11 @@ def _printed(columns: list[str], keep: list[str]):
                     whole = first.span(a, b) << np.uint64(32) | second.span(a, b)
                     at = np.arange(max(len(texts.data) - SPAN_BYTES + 1, 0))
                     spans = first.span(at, at + SPAN_BYTES)
+                    ends = np.searchsorted(PREFIX_SIZES, b - a, side="right")
                     for k, (start, end) in enumerate(zip(a.tolist(), b.tolist())):
                         own = spans[start : end - SPAN_BYTES + 1] if end - start >= SPAN_BYTES else whole[k : k + 1] >> np.uint64(32)
-                        found.append(f"{int(whole[k]):016x}" + _smallest(own, _PRIMES[0]).astype(">u4").tobytes().hex())
+                        prefixes = first.span(start, start + np.array(PREFIX_SIZES[: ends[k]], dtype=np.int64))
+                        found.append(f"{int(whole[k]):016x}.{end - start:x}.{_hex(_smallest(own, _PRIMES[0]))}.{_hex(prefixes)}")
                 out.append(pa.array(found, pa.string()))
             yield pa.RecordBatch.from_arrays(out, names=[*keep, *(f"{c}_fingerprint" for c in columns)])
 
@@ -91,7 +100,8 @@ def _printed(columns: list[str], keep: list[str]):
 def fingerprints(docs: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """The columns to keep and ``<column>_fingerprint`` for each text column, for every row of ``docs``.
 
-    A fingerprint is hexadecimal: 16 digits for the whole text and 8 for each of up to 32 spans of 24 bytes.
+    A fingerprint has four hexadecimal parts, separated by dots: 16 digits for the whole text, its size in bytes, 8 digits for
+    each of up to 32 spans of 24 bytes, and 8 for each prefix of ``PREFIX_SIZES`` bytes.
     Equal texts have equal fingerprints; a null text counts as empty, and a shorter text is one span.
     """
     schema = docs.select(*keep).schema
@@ -100,9 +110,32 @@ def fingerprints(docs: DataFrame, columns: list[str], keep: list[str]) -> DataFr
     return docs.select(*keep, *columns).mapInArrow(_printed(columns, keep), schema)
 
 
+def _part(fingerprint: Column, number: int) -> Column:
+    return F.split_part(fingerprint, F.lit("."), F.lit(number))
+
+
+def common_prefix(left: Column, right: Column) -> Column:
+    """From two fingerprints, how many bytes their texts share at the start, rounded down to one of ``PREFIX_SIZES``; by binary search."""
+    left, right = _part(left, 4), _part(right, 4)
+
+    def farther(found: Column, step: Column) -> Column:
+        at = (found + step - 1) * 8 + 1
+        hashes = left.substr(at, F.lit(8)), right.substr(at, F.lit(8))
+        return F.when((hashes[0] != "") & (hashes[0] == hashes[1]), found + step).otherwise(found)
+
+    count = F.aggregate(F.lit([64, 32, 16, 8, 4, 2, 1]), F.lit(0), farther)
+    return F.get(F.lit([0, *PREFIX_SIZES]), count)
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of spans that two fingerprints have in common, from 0 to 1."""
-    spans = lambda c: F.regexp_extract_all(F.substring(c, 17, 8 * SPANS_KEPT), F.lit("[0-9a-f]{8}"), F.lit(0))
+    """How much of two texts is the same, from 0 to 1, judged by their fingerprints.
+
+    This is the estimated share of spans that they have in common, or the share of the longer text that their
+    common prefix makes up, if that is more.
+    """
+    spans = lambda c: F.regexp_extract_all(_part(c, 3), F.lit("[0-9a-f]{8}"), F.lit(0))
+    size = lambda c: F.conv(_part(c, 2), 16, 10).cast("long")
     smallest = F.slice(F.array_sort(F.array_union(spans(left), spans(right))), 1, SPANS_KEPT)
     common = F.size(F.array_intersect(F.array_intersect(smallest, spans(left)), spans(right)))
-    return F.when(left == right, 1.0).otherwise(common / F.size(smallest))
+    start = common_prefix(left, right) / F.greatest(size(left), size(right), F.lit(1))
+    return F.when(left == right, 1.0).otherwise(F.greatest(common / F.size(smallest), start))
