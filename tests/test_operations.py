@@ -98,6 +98,16 @@ def test_booking_matches_brute_force_on_random_requests(spark):
     assert got == _brute_force_book(reqs, slots)
 
 
+def test_a_busy_day_is_booked_in_small_clusters(spark):
+    rng = random.Random(5)
+    slots = [(i + 1, 7, "1", at, at + rng.randrange(5, 19), False) for i, at in enumerate(rng.choice(range(0, 1420, 20)) for _ in range(300))]
+    reqs = [(1000 + i, None, 1, "1", at, at + 3, True, 7) for i, at in enumerate(rng.randrange(0, 1430) for _ in range(400))]
+    clusters = volunteers.slot_clusters(_requests(spark, reqs), _slot_rows(spark, slots))
+    assert {(r.low, r.cluster) for r in clusters.collect()} == {(s[3], s[3]) for s in slots}
+    got = {r.post_id: r.availability_id for r in volunteers.book_volunteers(_requests(spark, reqs), _slot_rows(spark, slots)).collect()}
+    assert got == _brute_force_book(reqs, slots)
+
+
 def test_completion_frees_matching_bookings_once(spark):
     bookings = spark.createDataFrame(
         [(10, 5, 1, 7, "3", 540, 600, "booked"), (12, 5, 2, 7, "3", 600, 660, "booked")],

@@ -16,6 +16,13 @@ def test_csv_upload_keeps_ids_as_text_and_numbers_upload_order(spark, tmp_path):
                     (3, "ab", "2024-01-01 02:00:00", 7, 3, 1.0, None)]
 
 
+def test_quoted_csv_fields_may_hold_commas_and_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"note","dev_id",datetime,"peopleCount"\n"moved, again","gate ""A"", north",2024-01-01 00:00:00,"5"\n'
+                                    'x,plain,"2024-01-01 01:00:00",\n')
+    rows = read_feed_csv(spark, str(tmp_path), INFRARED).orderBy("seq").select("dev_id", "datetime", "peopleCount").collect()
+    assert [tuple(r) for r in rows] == [('gate "A", north', "2024-01-01 00:00:00", 5), ("plain", "2024-01-01 01:00:00", None)]
+
+
 def test_rerun_replaces_the_committed_snapshot(spark, tmp_path):
     root = str(tmp_path)
     assert latest_snapshot_path(spark, root, "t") is None

@@ -91,22 +91,41 @@ def available_volunteers(requests: DataFrame, slots: DataFrame, users: DataFrame
         F.col("slot_start").alias("available_start"), F.col("slot_end").alias("available_end"))
 
 
+def slot_clusters(requests: DataFrame, slots: DataFrame) -> DataFrame:
+    """``volunteer_id, day, low, cluster``: slots of a volunteer's day that overlap, directly or through others, form a cluster.
+
+    A slot is found by its earlier end ``low``, and a cluster is named by its earliest minute.  All slots that contain a request lie
+    in one cluster.  For a reversed request this holds because it joins the slots it spans.  Times are minutes, so a day has
+    at most 1440 rows, however many slots it holds.
+    """
+    spans = slots.select("volunteer_id", "day", "start_time", "end_time").unionByName(
+        requests.filter("valid and start_time > end_time").select("volunteer_id", "day", "start_time", "end_time"))
+    minutes = spans.groupBy("volunteer_id", "day", F.least("start_time", "end_time").alias("low")).agg(
+        F.max(F.greatest("start_time", "end_time")).alias("_high"))
+    day = Window.partitionBy("volunteer_id", "day").orderBy("low")
+    reached = F.max("_high").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    begins = minutes.withColumn("_begin", F.when(reached.isNull() | (F.col("low") > reached), F.col("low")))
+    return begins.select("volunteer_id", "day", "low", F.max("_begin").over(day).alias("cluster"))
+
+
 def book_volunteers(requests: DataFrame, slots: DataFrame) -> DataFrame:
     """Book requests in post order; each takes the lowest-id free slot of its volunteer containing it.
 
     ``requests`` carries ``volunteer_id`` (NULL when the email is unknown).
     A booked slot is taken whole, so it is unavailable to later requests.
-    Requests compete only within one (volunteer, day), so each such group is
-    folded on its own with a JVM-side ``aggregate`` over the group's
-    requests and candidate slots; groups spread over all tasks.
+    Requests compete only for slots of one cluster (see ``slot_clusters``), so
+    each cluster is folded on its own with a JVM-side ``aggregate`` over its
+    requests and their candidate slots; a busy volunteer's day spreads over
+    many tasks.  Requests that no slot contains take no part.
     """
     valid = requests.filter(F.col("valid") & F.col("volunteer_id").isNotNull())
-    pairs = containing_slots(valid, slots.filter(~F.col("booked")), keys=("day", "volunteer_id"))
-    options = pairs.groupBy("post_id").agg(F.array_sort(F.collect_list("availability_id")).alias("_options"))
-    per_request = valid.join(options, "post_id", "left").select(
-        "volunteer_id", "day", F.struct("post_id", F.coalesce("_options", F.array().cast("array<bigint>"))
-                                        .alias("options")).alias("_r"))
-    groups = per_request.groupBy("volunteer_id", "day").agg(F.array_sort(F.collect_list("_r")).alias("_rs"))
+    free_slots = slots.filter(~F.col("booked"))
+    pairs = containing_slots(valid, free_slots, keys=("day", "volunteer_id"))
+    per_request = pairs.groupBy("volunteer_id", "day", "post_id").agg(
+        F.array_sort(F.collect_list("availability_id")).alias("options"), F.min(F.least("slot_start", "slot_end")).alias("low"))
+    clustered = per_request.join(slot_clusters(valid, free_slots), ["volunteer_id", "day", "low"]).select(
+        "volunteer_id", "day", "cluster", F.struct("post_id", "options").alias("_r"))
+    groups = clustered.groupBy("volunteer_id", "day", "cluster").agg(F.array_sort(F.collect_list("_r")).alias("_rs"))
     # Fold over requests in post order, carrying the slots taken so far.  A
     # refusal records -1, never NULL, so array_contains stays two-valued.
     init = F.struct(F.array().cast("array<bigint>").alias("taken"),

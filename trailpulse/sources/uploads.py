@@ -14,8 +14,10 @@ from trailpulse.schemas import BIDIRECTIONAL, INFRARED, OBJECTS, VIBRATION, WEAT
 
 #: How uploads write a missing value.
 MISSING_VALUES = ("", "NA", "NaN")
-#: Records of one upload take this many bits of ``seq``.
-RECORD_BITS = 24
+#: Records of one upload take this many bits of ``seq``; a text column holds less than 2 to this power bytes, and so fewer records.
+RECORD_BITS = 31
+#: A comma with an even number of quotes after it stands between fields.
+_SEPARATOR = ',(?=[^"]*+(?:"[^"]*+"[^"]*+)*+$)'
 #: Every measure of the six feeds; battery columns, which several feeds share, come last.
 MEASURES = dict(sorted(((m, spec.dtype(m)) for spec in (WEATHER, WIFI, OBJECTS, BIDIRECTIONAL, INFRARED, VIBRATION)
                         for m in spec.measures), key=lambda m: m[0].startswith("battery")))
@@ -30,24 +32,30 @@ def _typed(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double")) if isinstance(kind, DoubleType) else text
 
 
+def _cells(line: Column) -> Column:
+    """Fields of a line; a quoted field may hold commas and doubled quotes."""
+    unquoted = F.transform(F.split(line, _SEPARATOR), lambda c: F.replace(F.regexp_replace(c, '^ *"|" *$', ""), F.lit('""'), F.lit('"')))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
+
+
 def upload_records(uploads: DataFrame) -> DataFrame:
     """``upload_id, record, family, site, seq, dev_id, datetime`` and every measure, for each record of the files.
 
     ``uploads`` has ``upload_id, family, site, content``; a file is read as a whole.  ``record`` counts a file's records from 1 and
     ``seq`` rises with the upload and the record.  Columns that a file lacks are NULL, as are values that are
-    missing or not of the column's type; a count may end in a zero decimal part.  Fields hold no
-    comma, quote or line break.
+    missing or not of the column's type; a count may end in a zero decimal part.  Quoted fields may
+    hold commas and quotes, but no field holds a line break.
     """
-    content = F.regexp_replace("content", '^﻿|"', "")
+    content = F.regexp_replace("content", "^﻿", "")
     files = uploads.select("upload_id", "family", "site", F.filter(
         F.split(content, r"\r\n|\n|\r"), lambda line: F.trim(line) != "").alias("lines"))
-    header = F.split(F.get("lines", F.lit(0)), ",")
+    header = _cells(F.get("lines", F.lit(0)))
     columns = {"dev_id": None, "datetime": None, **MEASURES}
     places = F.struct(*[(F.array_position(header, name) - 1).cast("int").alias(name) for name in columns])
     body = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
     files = files.select("upload_id", "family", "site", places.alias("places"), body.alias("body"))
     rows = files.select("upload_id", "family", "site", "places", F.posexplode("body").alias("at", "line")).select(
-        "upload_id", "family", "site", "places", (F.col("at") + 1).alias("record"), F.split("line", ",").alias("cells"))
+        "upload_id", "family", "site", "places", (F.col("at") + 1).alias("record"), _cells(F.col("line")).alias("cells"))
 
     def value(name: str) -> Column:
         text = F.get("cells", F.col(f"places.{name}"))
