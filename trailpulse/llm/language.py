@@ -88,29 +88,33 @@ def _scored(model: LanguageModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             ids, owner = _windows(texts.data, texts.offsets)
-            sums = np.zeros((len(texts), len(model.languages)))
+            sums, clear = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
             for at in range(0, len(owner), _TOGETHER):
                 part = ids[:, at : at + _TOGETHER]
                 found = _position_scores(model.net, states(model.net, [part])) * (part > 0)[:, None, :]
                 np.add.at(sums, owner[at : at + _TOGETHER], found.sum(axis=0).T)
-            sums /= np.maximum(np.diff(texts.offsets), 1)[:, None]
+                np.add.at(clear, owner[at : at + _TOGETHER], found.max(axis=1).sum(axis=0))
+            sizes = np.maximum(np.diff(texts.offsets), 1)
+            sums /= sizes[:, None]
             best = sums.argmax(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column("doc_id"), texts.rows.column("has_letter"), pa.array(np.array(model.languages, dtype=object)[best], pa.string()), pa.array(sums.max(axis=1))],
-                names=["doc_id", "has_letter", "lang_pred", "score"])
+                [texts.rows.column("doc_id"), texts.rows.column("has_letter"), pa.array(np.array(model.languages, dtype=object)[best], pa.string()), pa.array(sums.max(axis=1)), pa.array(clear / sizes)],
+                names=["doc_id", "has_letter", "lang_pred", "score", "clearness"])
 
     return score
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+    """``doc_id, lang_pred, score, clearness`` for every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     A text that is null or holds no letter is ``und`` with score 0, as is every text if the model has
-    learned no language.  Repeated rows are scored alike.
+    learned no language.  Repeated rows are scored alike.  ``clearness`` is the mean probability of the likeliest language of each
+    position, whichever it is: high for a text that mixes learned languages, low for one in none of them.
     """
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    scored = docs.select("doc_id", letter.alias("has_letter"), "text").mapInArrow(_scored(model), "doc_id long, has_letter boolean, lang_pred string, score double")
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("clearness"))
+    scored = docs.select("doc_id", letter.alias("has_letter"), "text").mapInArrow(_scored(model), "doc_id long, has_letter boolean, lang_pred string, score double, clearness double")
     return scored.select("doc_id", F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-                         F.when(F.col("has_letter"), F.least("score", F.lit(1.0))).otherwise(0.0).alias("score"))
+                         F.when(F.col("has_letter"), F.least("score", F.lit(1.0))).otherwise(0.0).alias("score"),
+                         F.when(F.col("has_letter"), F.least("clearness", F.lit(1.0))).otherwise(0.0).alias("clearness"))
