@@ -29,6 +29,8 @@ CASES = [
     (rides.trail_start_nodes, rides.TRAIL_START_NODES_SQL),
     (rides.ride_progress, rides.RIDE_PROGRESS_SQL),
     (rides.challenge_outcomes, rides.CHALLENGE_OUTCOMES_SQL),
+    (rides.gps_daily_riders, rides.GPS_DAILY_RIDERS_SQL),
+    (rides.diversion_audit, rides.DIVERSION_AUDIT_SQL),
     (rides.routes_via_trail, rides.ROUTES_VIA_TRAIL_SQL),
 ]
 

@@ -63,3 +63,8 @@ def trim_blank(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a zoned timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def full_hour(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ cut to its full hour (``date_trunc`` would go through the session time zone)."""
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

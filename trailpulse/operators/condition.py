@@ -24,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailpulse.session import checkpointed
+
 FEATURES = ("riders_7d", "wear", "humidity_7d", "wind_7d", "temperature_7d", "status_posts_30d")
 HORIZON_DAYS = 7
 #: From this probability on a trail raises an alert if held-out days cannot tell.
@@ -32,7 +34,10 @@ ALERT_PROBABILITY = 0.5
 
 def condition_panel(daily_riders: DataFrame, trail_map: DataFrame, weather_clean: DataFrame,
                     status_posts: DataFrame) -> DataFrame:
-    """Features and label per trail and day (windows run per trail, a few hundred days each)."""
+    """Features and label per trail and day (windows run per trail, a few hundred days each).
+
+    The panel is stored before its means are taken, so that weather and later fits do not read the raw feeds again.
+    """
     weather = (weather_clean.groupBy("site", F.to_date("datetime").alias("date"))
                .agg(F.avg("relativeHumidity").alias("h"), F.avg("windSpeed").alias("w"),
                     F.avg("airTemperature").alias("t")))
@@ -59,9 +64,8 @@ def condition_panel(daily_riders: DataFrame, trail_map: DataFrame, weather_clean
              .withColumn("red_next_7d", (F.coalesce(F.sum("reds").over(by_trail.rangeBetween(1, HORIZON_DAYS)),
                                                     F.lit(0)) > 0).cast("double")))
     last_day = F.max("date").over(Window.partitionBy("trail_id"))
-    panel = (panel.withColumn("_labelled", F.col("date") <= F.date_sub(last_day, HORIZON_DAYS))
-             .select("trail_id", "site", "name", "date", *[F.col(c).cast("double").alias(c) for c in FEATURES],
-                     "red_next_7d", "_labelled"))
+    panel = checkpointed(panel.withColumn("_labelled", F.col("date") <= F.date_sub(last_day, HORIZON_DAYS)).select(
+        "trail_id", "site", "name", "date", *[F.col(c).cast("double").alias(c) for c in FEATURES], "red_next_7d", "_labelled"))
     means = panel.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
     return panel.fillna({c: means[c] or 0.0 for c in FEATURES})
 

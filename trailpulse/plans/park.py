@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trailpulse.operators import accounts, clock, condition, maintenance, references, trails, usage, volunteers
 from trailpulse.plans import sensors
 from trailpulse.plans.sql_fragments import parse_datetime_sql, trail_map_sql
-from trailpulse.session import checkpointed, table_root, workspace_dir
+from trailpulse.session import checkpointed, table_root
 from trailpulse.sources import geojson
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
@@ -85,6 +85,12 @@ def import_trails(spark: SparkSession, base_dir: str, out_root: str | None = Non
     return spark.read.parquet(path)
 
 
+def dated_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff status changes with the time of their post."""
+    posts = read_table(spark, base_dir, "form_posts")
+    return trails.status_posts(posts).join(posts.select("post_id", "posted_at"), "post_id")
+
+
 def trails_with_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return trails.apply_trail_status(imported_trails(spark, base_dir), read_table(spark, base_dir, "form_posts"))[0]
 
@@ -549,17 +555,13 @@ def maintenance_roster(spark: SparkSession, base_dir: str, at: dt.datetime = sen
 # ---------------------------------------------------------- condition model
 
 def condition_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trail-day features and labels of the condition model."""
-    posts = trails.status_posts(read_table(spark, base_dir, "form_posts")).join(
-        read_table(spark, base_dir, "form_posts").select("post_id", "posted_at"), "post_id")
-    return condition.condition_panel(sensors.trail_daily_riders(spark, base_dir),
+    """Trail-day features and labels of the condition model; daily riders are stored first, as their span is asked for too."""
+    return condition.condition_panel(checkpointed(sensors.trail_daily_riders(spark, base_dir)),
                                      sensors.trail_sensor_map(spark, base_dir),
-                                     sensors.clean_weather(spark, base_dir), posts)
+                                     sensors.clean_weather(spark, base_dir), dated_status_changes(spark, base_dir))
 
 
 def trail_condition_model(spark: SparkSession, base_dir: str,
                           threshold: float | None = None) -> DataFrame:
     """Per trail: probability that staff mark it red within a week, from wear, weather and status history."""
-    workspace_dir(spark)
-    # The fit makes many passes; cut the lineage so they read the panel, not the raw feeds.
-    return condition.condition_alerts(condition_panel(spark, base_dir).checkpoint(), threshold)
+    return condition.condition_alerts(condition_panel(spark, base_dir), threshold)

@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailpulse.operators import cleaning, forecast, readings, references, usage
+from trailpulse.operators import cleaning, forecast, readings, references, usage, wear_forecast
 from trailpulse.plans.sql_fragments import clean_feed_sql, counter_readings_sql, parse_datetime_sql, trail_map_sql
 from trailpulse.schemas import (ALL_FEEDS, BIDIRECTIONAL, INFRARED, OBJECTS, STACK_ORDER, VIBRATION, WEATHER, WIFI,
                                 FeedSpec)
-from trailpulse.session import table_root, workspace_dir
+from trailpulse.session import checkpointed, table_root, workspace_dir
 from trailpulse.sources.snapshots import new_run_id, write_snapshot
 from trailpulse.sources.tables import read_table
 from trailpulse.sources.uploads import upload_records
@@ -430,6 +430,20 @@ WEAR_ALERTS_SQL = f"""SELECT trail_id, site, name, riders FROM ({TRAIL_WEAR_SQL}
 WHERE outcome = 'ok' AND riders >= {DEFAULT_WEAR_THRESHOLD}"""
 
 
+def maintenance_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         threshold: int = DEFAULT_WEAR_THRESHOLD) -> DataFrame:
+    """The hour in which each trail will have carried ``threshold`` riders since its last maintenance.
+
+    The trail counters are cleaned once, for their wear as well as for their usual week.
+    """
+    trail_map = trail_sensor_map(spark, base_dir)
+    until = usage.reading_limits(trail_map, F.col("last_maintenance"), F.lit(as_of).cast("timestamp_ntz"))
+    readings_so_far = checkpointed(usage.first_per_hour(
+        counter_readings(spark, base_dir, until), ["family", "dev_id", "datetime"], usage.COUNTER_COLUMNS))
+    return wear_forecast.maintenance_forecast(usage.trail_wear(trail_map, readings_so_far, as_of),
+                                              usage.hourly_trail_riders(trail_map, readings_so_far), as_of, threshold)
+
+
 def park_occupancy(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_OCCUPANCY_AT,
                    cutoff: dt.datetime = usage.OCCUPANCY_CUTOFF) -> DataFrame:
     """Wi-Fi occupancy of each park at hour ``at`` (shifted 14 hours before ``cutoff``)."""
@@ -459,7 +473,7 @@ def trail_daily_riders(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.trail_daily_riders(hourly_riders(spark, base_dir))
 
 
-_HOURLY_RIDERS_SQL = f"""
+HOURLY_RIDERS_SQL = f"""
 WITH m AS ({trail_map_sql()}), r AS ({READINGS_SQL})
 SELECT m.trail_id, r.datetime AS hour,
        CASE m.counter WHEN 'nonNegDifCount1' THEN r.nonNegDifCount1 WHEN 'nonNegDifCount2' THEN r.nonNegDifCount2
@@ -468,7 +482,7 @@ FROM m JOIN r ON r.fam = m.fam AND r.dev_id = m.dev_id
 WHERE m.dev_id IS NOT NULL AND m.metric IS NOT NULL"""
 
 TRAIL_DAILY_RIDERS_SQL = f"""
-WITH h AS ({_HOURLY_RIDERS_SQL}),
+WITH h AS ({HOURLY_RIDERS_SQL}),
 d AS (SELECT trail_id, CAST(hour AS DATE) AS date, sum(riders) AS riders FROM h GROUP BY 1, 2),
 b AS (SELECT trail_id, min(date) AS lo, max(date) AS hi FROM d GROUP BY 1),
 sp AS (SELECT trail_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b)
@@ -483,7 +497,7 @@ def trail_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TRAIL_USAGE_PROFILE_SQL = f"""
 SELECT trail_id, dayname(hour) AS weekday, CAST(extract('hour' FROM hour) AS INTEGER) AS hour, count(*) AS hours, avg(riders) AS mean_riders
-FROM ({_HOURLY_RIDERS_SQL}) h WHERE riders IS NOT NULL GROUP BY trail_id, dayname(h.hour), extract('hour' FROM h.hour)"""
+FROM ({HOURLY_RIDERS_SQL}) h WHERE riders IS NOT NULL GROUP BY trail_id, dayname(h.hour), extract('hour' FROM h.hour)"""
 
 
 def hourly_traffic_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,7 +507,7 @@ def hourly_traffic_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 HOURLY_TRAFFIC_EXACT_SQL = f"""
 SELECT trail_id, count(*) AS n, list(riders ORDER BY riders) AS sorted_values
-FROM ({_HOURLY_RIDERS_SQL}) WHERE riders IS NOT NULL GROUP BY trail_id"""
+FROM ({HOURLY_RIDERS_SQL}) WHERE riders IS NOT NULL GROUP BY trail_id"""
 
 
 def trail_traffic_forecast(spark: SparkSession, base_dir: str, horizon_hours: int = 168) -> DataFrame:

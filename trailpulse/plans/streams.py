@@ -151,7 +151,7 @@ def trail_riders_stream(spark: SparkSession, base_dir: str, out_root: str | None
     return parts[0].unionByName(parts[1]).select("trail_id", "hour", "riders")
 
 
-TRAIL_RIDERS_STREAM_SQL = sensors._HOURLY_RIDERS_SQL
+TRAIL_RIDERS_STREAM_SQL = sensors.HOURLY_RIDERS_SQL
 
 
 def live_trail_wear(spark: SparkSession, base_dir: str, out_root: str | None = None,
