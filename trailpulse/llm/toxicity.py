@@ -30,6 +30,8 @@ HIDDEN = 8
 RUN = 3
 #: Embeddings that all runs share by their hash; the first one belongs to padding.
 RUN_KINDS = 1 << 14
+#: Words with more runs than this are summed in another way.
+LONG_WORD = 256
 SAMPLE_DOCUMENTS = 3000
 #: Characters of all sampled texts together.
 SAMPLE_CHARACTERS = 7_000_000
@@ -94,6 +96,25 @@ def _word_inputs(texts: Texts, known: np.ndarray) -> tuple[list[np.ndarray], np.
     return [ids, np.append(number[kind], len(order)).astype(np.int32)], words.first, _character_runs(words.data, words.starts[where], words.ends[where])
 
 
+def _summed(table: np.ndarray, runs: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The sum of the embeddings (columns of ``table``) of each word's runs; every word has at least one.
+
+    All first runs are taken together, then all second ones, and so on; if there is a very long word, one row of the table at a time.
+    """
+    sizes = np.diff(np.append(begin, len(runs)))
+    if sizes.max() > LONG_WORD:
+        return np.stack([np.add.reduceat(row[runs], begin) for row in table])
+    order = np.argsort(-sizes, kind="stable")
+    first, embeddings = begin[order], np.ascontiguousarray(table.T)
+    sums = embeddings[runs[first]]
+    for place in range(1, sizes.max()):
+        longer = np.count_nonzero(sizes > place)
+        sums[:longer] += embeddings[runs[first[:longer] + place]]
+    in_order = np.empty_like(sums)
+    in_order[order] = sums
+    return np.ascontiguousarray(in_order.T)
+
+
 def _spelled(net: Network, ids: list[np.ndarray], spellings: Spellings) -> tuple[Network, list[np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """The network with one summed embedding for each spelling in use, ids that fit it, and the runs behind each sum."""
     place = np.zeros(len(spellings.first) - 1, dtype=np.int32)
@@ -101,8 +122,7 @@ def _spelled(net: Network, ids: list[np.ndarray], spellings: Spellings) -> tuple
     used = np.flatnonzero(place)
     place[used] = np.arange(len(used))
     runs, begin = spellings.of(used)
-    sums = np.ascontiguousarray(np.add.reduceat(np.ascontiguousarray(net.tables[1].T)[runs], begin, axis=0).T)
-    return Network([net.tables[0], sums], net.recurrent, net.head), [ids[0], place[ids[1]]], (runs, begin)
+    return Network([net.tables[0], _summed(net.tables[1], runs, begin)], net.recurrent, net.head), [ids[0], place[ids[1]]], (runs, begin)
 
 
 def _to_runs(gain: np.ndarray, runs: np.ndarray, begin: np.ndarray) -> np.ndarray:
