@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from trailpulse.operators import diversion, rides, wear_forecast
 
 T = dt.datetime
@@ -62,3 +64,19 @@ def test_forecast_repeats_the_usual_week(spark):
     assert due(171)[1] == T(2024, 3, 8, 12)
     assert due(100 + 70 * 52 + 5)[1] == T(2024, 3, 1, 12) + dt.timedelta(weeks=52)
     assert due(2 ** 63 - 1) == {1: None, 2: None, 3: None}
+
+
+def test_rides_do_not_each_carry_their_trail(spark):
+    """2000 rides share a path of 1000 points (40 KB); one copy for each ride would be a table of 80 MB."""
+    at = F.timestamp_seconds(F.lit(1704110400) + F.col("id"))
+    trails = spark.range(1).select(F.col("id").alias("trail_id"), F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.array(i.cast("double"), F.lit(0.0))).alias("path"))
+    challenges = spark.range(2000).select("id", F.col("id").alias("user_id"), F.lit(0).cast("long").alias("trail_id"))
+    pings = spark.range(4000).select(
+        F.col("id").alias("ping_id"), F.floor(F.col("id") / 2).alias("challenge_id"), F.floor(F.col("id") / 2).alias("user_id"), at.alias("ts"),
+        F.lit(0.0).alias("latitude"), (F.col("id") % 2).cast("double").alias("longitude"), at.alias("received_at"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "20m")
+    try:
+        rows = rides.ride_progress(challenges, pings, trails, radius=0.5).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(rows) == 2000 and {(r.waypoints, r.pings, r.cursor, r.complete) for r in rows} == {(1000, 2, 2, False)}

@@ -143,11 +143,11 @@ class StatusTables:
         return store.read_committed(spark, self.waiting, RIDE_PINGS, where=F.col("batch") == F.lit(-1 if batch is None else batch)).drop("batch")
 
 
-def _known_rides(pings: DataFrame, challenges: DataFrame, trails: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The rides that ``pings`` belong to, with their path and what was reported of them so far."""
+def _known_rides(pings: DataFrame, challenges: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The rides that ``pings`` belong to, with their trail and what was reported of them so far."""
     own = challenges.select(F.col("id").alias("challenge_id"), "trail_id").join(pings.select("challenge_id"), "challenge_id", "left_semi")
-    return own.join(trails.select("trail_id", "path"), "trail_id", "left").join(cursors, "challenge_id", "left").select(
-        "challenge_id", "path", F.coalesce("cursor", F.lit(0)).alias("cursor"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+    return own.join(cursors, "challenge_id", "left").select(
+        "challenge_id", "trail_id", F.coalesce("cursor", F.lit(0)).alias("cursor"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
 
 
 def status_micro_batch(tables: StatusTables, batch: DataFrame, batch_id: int, challenges: DataFrame, trails: DataFrame,
@@ -169,8 +169,8 @@ def status_micro_batch(tables: StatusTables, batch: DataFrame, batch_id: int, ch
     # As if each ping arrived only now: one that would still count can be preceded by a ping to come.
     early = on_time(pings.withColumn("received_at", F.lit(reached)), lateness).select("ping_id")
     waiting, ready = pings.join(early, "ping_id", "left_semi"), pings.join(early, "ping_id", "left_anti")
-    known = _known_rides(ready, challenges, trails, store.read_current(spark, tables.cursors, CURSOR_SCHEMA, ["challenge_id"], before=batch_id))
-    events = checkpointed(rides.ride_events(ready, known, radius))
+    known = _known_rides(ready, challenges, store.read_current(spark, tables.cursors, CURSOR_SCHEMA, ["challenge_id"], before=batch_id))
+    events = checkpointed(rides.ride_events(ready, known, radius, trails.select("trail_id", "path")))
     store.append_batch(events, tables.events, batch_id, "challenge_id")
     reached_now = events.groupBy("challenge_id").agg(F.max("cursor").alias("cursor"), F.max("event_no").alias("events"))
     store.append_batch(reached_now, tables.cursors, batch_id, "challenge_id")
@@ -180,6 +180,6 @@ def status_micro_batch(tables: StatusTables, batch: DataFrame, batch_id: int, ch
 def status_events(tables: StatusTables, spark: SparkSession, challenges: DataFrame, trails: DataFrame, radius: float) -> DataFrame:
     """All events reported so far, and those that the pings still waiting give if no earlier ones arrive."""
     waiting = tables.waiting_after(spark, store.last_batch(spark, tables.waiting))
-    known = _known_rides(waiting, challenges, trails, store.read_current(spark, tables.cursors, CURSOR_SCHEMA, ["challenge_id"]))
+    known = _known_rides(waiting, challenges, store.read_current(spark, tables.cursors, CURSOR_SCHEMA, ["challenge_id"]))
     reported = store.read_committed(spark, tables.events, STATUS_EVENT_SCHEMA).drop("batch")
-    return reported.unionByName(rides.ride_events(waiting, known, radius)).select(*STATUS_EVENT_SCHEMA.fieldNames())
+    return reported.unionByName(rides.ride_events(waiting, known, radius, trails.select("trail_id", "path"))).select(*STATUS_EVENT_SCHEMA.fieldNames())
