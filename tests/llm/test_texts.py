@@ -1,6 +1,7 @@
 """Text operators against brute force on small rows, odd ones among them.  All texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -125,6 +126,20 @@ def test_fitted_pieces_keep_common_words_whole(spark, fitted):
     assert {r.text for r in decode_pieces(encode_pieces(documents(spark, texts), fitted), fitted).collect()} == set(texts)
 
 
+def test_pieces_are_scored_on_every_text(spark):
+    """One text among 3000 has a word that no other has; its piece is scored as used once."""
+    import sentencepiece
+
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    the, weather = model.encode("the")[0], model.encode("weather")[0]
+    for place in (0, 1234, 2999):
+        docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == place, "weather").otherwise("the").alias("text"))
+        fitted = fit_pieces(docs, model_file)
+        scores = dict(zip(fitted.ids.tolist(), fitted.scores.tolist()))
+        assert scores[the] - scores[weather] == pytest.approx(math.log(2999), rel=0.02)
+
+
 @pytest.mark.parametrize("scored", ["pieces", "fitted"])
 def test_best_segmentations_equal_a_full_search(spark, scored, request):
     pieces = request.getfixturevalue(scored)
