@@ -15,7 +15,7 @@ from trailpulse.llm.fingerprints import PREFIX_SIZES, PrefixHashes, common_exten
 from trailpulse.llm.licenses import PHRASES, license_summary, scan_licenses
 from trailpulse.llm.mixing import mix_plan, mixed_documents, source_targets
 from trailpulse.llm.near_duplicates import _cells, near_duplicates
-from trailpulse.llm.pieces import checked_pieces, decode_pieces, encode_pieces, fit_pieces, load_pieces
+from trailpulse.llm.pieces import _words, checked_pieces, decode_pieces, encode_pieces, fit_pieces, load_pieces
 
 DOCS = "doc_id long, text string, lang string, source string, entry long, component_id string, size int"
 
@@ -140,6 +140,14 @@ def test_pieces_are_scored_on_every_text(spark):
         assert scores[the] - scores[weather] == pytest.approx(math.log(2999), rel=0.02)
 
 
+def test_words_are_encoded_as_in_their_text():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for text in ["", " ", " a b", "a b ", "a  b c", "\ta b\n c", "x \u0301y", "\u00a8 b", "the cat sat on the mat"]:
+        assert [piece for word in _words(text) for piece in model.encode(word)] == model.encode(text)
+
+
 @pytest.mark.parametrize("scored", ["pieces", "fitted"])
 def test_best_segmentations_equal_a_full_search(spark, scored, request):
     pieces = request.getfixturevalue(scored)
