@@ -107,7 +107,7 @@ def award_points(users: DataFrame, paid: DataFrame) -> DataFrame:
     once = paid.groupBy("challenge_id").agg(F.min_by(F.struct("user_id", "amount"), "user_id").alias("_p"))
     per_user = once.groupBy(F.col("_p.user_id").alias("id")).agg(F.sum("_p.amount").alias("awarded"))
     got = F.col("awarded").isNotNull()
-    return users.join(per_user, "id", "left").select(
+    return users.join(per_user.hint("merge"), "id", "left").select(
         "id", F.coalesce("awarded", F.lit(0.0)).alias("awarded"),
         F.when(got, F.coalesce("current_points", F.lit(0.0)) + F.col("awarded"))
         .otherwise(F.col("current_points")).alias("current_points"),
