@@ -1,7 +1,7 @@
 """Strict parsers for the time texts found in uploads and forms.
 
 Each parser matches the whole text with a regular expression first and then
-builds the value with ``try_make_timestamp_ntz``, so impossible dates such as
+builds the value with a function that gives NULL on error, so impossible dates such as
 2024-02-30 become NULL, fields may be unpadded (``2024-1-2 3:4:5``), and the
 result never depends on the session time zone.
 """
@@ -24,15 +24,11 @@ def _parts(text: Column, pattern: str, count: int) -> list[Column]:
 def parse_datetime_text(text: Column) -> Column:
     """``yyyy-M-d H:m:s`` text to TIMESTAMP_NTZ; NULL for anything else.
 
-    The pattern match fixes the shape (field widths); the fields are then
-    split out, as single-character splits take Spark's fast path.
+    The pattern match fixes the shape (field widths), as the cast alone
+    takes other ones too.  The cast reads the text once; taking it apart
+    field by field costs many times as much.
     """
-    shaped = text.rlike(DATETIME_PATTERN)
-    halves = F.split(text, " ")
-    day, clock = F.split(F.get(halves, 0), "-"), F.split(F.get(halves, 1), ":")
-    y, mo, d = [F.get(day, i).try_cast("int") for i in range(3)]
-    h, mi, sec = [F.get(clock, i).try_cast("int") for i in range(3)]
-    return F.when(shaped, F.when(sec < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)))
+    return F.when(text.rlike(DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_date_text(text: Column) -> Column:

@@ -20,6 +20,9 @@ from trailpulse.functions.timeparse import parse_datetime_text
 from trailpulse.operators.gaps import number_in_order
 from trailpulse.schemas import FeedSpec
 
+# The fill sorts, joins and groups its rows in one task, which takes about 2 KB of memory for each.
+FILL_TASK_ROWS = 250_000
+
 QUARANTINE_COLUMNS = ["feed", "seq", "dev_id", "datetime_text", "reason"]
 
 
@@ -60,9 +63,18 @@ def order_key(df: DataFrame, order: Sequence[str]) -> Column:
     return (micros * F.lit(str(2 ** 64)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 
+def fill_tasks(raw: DataFrame) -> int | None:
+    """Number of tasks for filling ``raw`` with at most about ``FILL_TASK_ROWS`` rows in each; None if Spark's own choice keeps to that.
+
+    Spark merges small shuffle partitions by their compressed size.  Readings compress so well that a task could get millions.
+    """
+    tasks = -(-raw.count() // FILL_TASK_ROWS)
+    return tasks if tasks > raw.sparkSession.sparkContext.defaultParallelism else None
+
+
 def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str],
                  block: Column, null_keys: bool = False, initial: DataFrame | None = None,
-                 keep_block: bool = False) -> DataFrame:
+                 keep_block: bool = False, tasks: int | None = None) -> DataFrame:
     """Replace each NULL in ``columns`` by the last earlier non-NULL value of its key group.
 
     "Earlier" follows ``order`` (one integer column, or a timestamp and an
@@ -77,14 +89,16 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     partitioning.  ``initial`` (keys and columns) holds values known from
     before the first row of each group, e.g. from history that is not being
     recomputed.  ``keep_block`` keeps the ``_blk`` column, whose partitioning
-    a following aggregation can reuse.
+    a following aggregation can reuse.  ``tasks`` fixes the number of tasks
+    that the blocks are dealt to (see :func:`fill_tasks`).
     """
     keys, order, columns = list(keys), list(order), list(columns)
     blocked = df.withColumn("_blk", block)
     inside = (Window.partitionBy(*keys, "_blk").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     others = [c for c in blocked.columns if c not in columns]
-    local = blocked.select(*others, *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in columns])
+    dealt = blocked.repartition(tasks, *keys, "_blk") if tasks else blocked
+    local = dealt.select(*others, *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in columns])
 
     position = order_key(blocked, order)
     tails = blocked.groupBy(*keys, "_blk").agg(
@@ -152,7 +166,7 @@ def carry_from_tails(tails: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None,
-               initial: DataFrame | None = None) -> DataFrame:
+               initial: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Cleaned rows of one raw feed: ``seq, dev_id, datetime, <kept measures>, site``.
 
     Rows without a device or with an invalid reading time are left out (see
@@ -165,14 +179,15 @@ def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None,
     for the same device (earlier reading time): they are not cleaned again
     but supply the values carried into the first gaps, which lets a stream
     recompute only the days a late upload touched.  ``initial`` gives those
-    carried values directly (``dev_id`` and the kept measures).
+    carried values directly (``dev_id`` and the kept measures).  ``tasks``
+    is the number of tasks for large feeds (see :func:`fill_tasks`).
     """
     kept = spec.kept
     valid = _valid_rows(raw, spec)
     if before is not None:
         initial = last_values(_valid_rows(before, spec), kept)
     filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=F.to_date("datetime"),
-                          initial=initial, keep_block=True)
+                          initial=initial, keep_block=True, tasks=tasks)
     # The block (reading date) is implied by the time; grouping by it too lets
     # the repeat removal reuse the (device, date) partitioning of the fill.
     deduped = filled.groupBy("dev_id", "_blk", "datetime", "site", *kept).agg(F.min("seq").alias("seq"))

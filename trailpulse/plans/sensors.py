@@ -26,7 +26,7 @@ def cleaned(spark: SparkSession, base_dir: str, spec: FeedSpec,
             until: dt.datetime | DataFrame | None = None) -> DataFrame:
     """A cleaned feed, or the part of it up to ``until`` (see :func:`cleaning.readings_until`)."""
     raw = read_table(spark, base_dir, spec.table)
-    return cleaning.clean_feed(raw if until is None else cleaning.readings_until(raw, until), spec)
+    return cleaning.clean_feed(raw if until is None else cleaning.readings_until(raw, until), spec, tasks=cleaning.fill_tasks(raw))
 
 
 def clean_bidirectional(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +378,7 @@ def clean_all_feeds(spark: SparkSession, base_dir: str, out_root: str | None = N
 
     def store_feed(spec: FeedSpec) -> DataFrame:
         raw = read_table(spark, base_dir, spec.table)
-        clean_path = write_snapshot(cleaning.clean_feed(raw, spec).withColumn("date", F.to_date("datetime")),
+        clean_path = write_snapshot(cleaning.clean_feed(raw, spec, tasks=cleaning.fill_tasks(raw)).withColumn("date", F.to_date("datetime")),
                                     root, f"clean_{spec.family}", run, partition_by=["date"])
         bad_path = write_snapshot(cleaning.quarantine(raw, spec.table), root, f"quarantine_{spec.family}", run)
         family = F.lit(spec.family).alias("family")

@@ -26,6 +26,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from trailpulse.operators import cleaning, usage
 from trailpulse.schemas import BIDIRECTIONAL, FeedSpec
+from trailpulse.session import checkpointed
 from trailpulse.streaming import store
 
 
@@ -129,7 +130,8 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
     store.append_batch(cleaning.quarantine(batch, spec.table), tables.quarantine, batch_id, "seq")
     parsed = cleaning.parse_readings(batch.select("dev_id", "datetime", "site")).filter(
         F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
-    touched = parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("_ts").alias("_last"))
+    # One row per device, which many steps below start from.
+    touched = checkpointed(parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("_ts").alias("_last")))
     buckets = store.buckets_of(touched, "dev_id")
     if not buckets:
         return touched, buckets, None
@@ -140,7 +142,7 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
     carried_tails = (store.read_current(spark, tables.tails, _tails_schema(spec), ["dev_id", "date"], buckets)
                      .join(starts, "dev_id").filter(F.col("date") < F.col("_from")))
     initial = cleaning.carry_from_tails(carried_tails, spec.kept)
-    cleaned = cleaning.clean_feed(recent, spec, initial=initial).withColumn("date", F.to_date("datetime"))
+    cleaned = cleaning.clean_feed(recent, spec, initial=initial, tasks=cleaning.fill_tasks(recent)).withColumn("date", F.to_date("datetime"))
     store.append_batch(cleaned.withColumn("_month", F.trunc("date", "month")), tables.clean, batch_id, "dev_id",
                        partition_by=("_month",))
     store.append_batch(cleaning.day_tails(recent, spec), tables.tails, batch_id, "dev_id")
