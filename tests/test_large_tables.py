@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import normalise
 from trailpulse.operators import accounts, rides
 from trailpulse.plans.rides import completed_rewards
+from trailpulse.streaming import store
 
 
 def _plan(df) -> str:
@@ -50,3 +51,10 @@ def test_rewards_do_not_broadcast_users_or_completions(stored):
     awarded = accounts.award_points(stored["users"], rewards)
     assert "Broadcast" not in _plan(awarded)
     assert normalise(tuple(r) for r in awarded.collect()) == [(7, 5.0, 6.0, 6.0), (9, 0.0, None, None)]
+
+
+def test_a_batch_adds_one_file_to_each_folder(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).select("id", (F.col("id") % 3).alias("month"))
+    store.append_batch(rows, str(tmp_path), 0, "id", partition_by=("month",))
+    files = list((tmp_path / "data").rglob("*.parquet"))
+    assert len(files) == len({f.parent for f in files}) == store.BUCKETS * 3

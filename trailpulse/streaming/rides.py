@@ -84,7 +84,7 @@ def ride_micro_batch(tables: RideTables, batch: DataFrame, batch_id: int, challe
     day = utc_date(F.col("ts"))
     store.append_batch(batch.withColumn("_day", day).withColumn("_month", F.trunc(day, "month")), tables.bronze,
                        batch_id, "challenge_id", partition_by=("_month",))
-    starts = batch.groupBy("challenge_id").agg(F.min(day).alias("first_day"))
+    starts = checkpointed(batch.groupBy("challenge_id").agg(F.min(day).alias("first_day")))
     touched = starts.select("challenge_id")
     buckets = store.buckets_of(touched, "challenge_id")
     if not buckets:
@@ -101,24 +101,25 @@ def ride_micro_batch(tables: RideTables, batch: DataFrame, batch_id: int, challe
     mine = challenges.join(touched.withColumnRenamed("challenge_id", "id"), "id", "left_semi")
     progress = rides.ride_progress(mine, on_time(history, lateness), trails, radius)
     before = tables.current_progress(spark, buckets).join(touched, "challenge_id", "left_semi").select(
-        "challenge_id", F.col("cursor").alias("_c0"), F.col("pings").alias("_p0"))
+        "challenge_id", F.col("cursor").alias("_c0"), F.col("pings").alias("_p0")).hint("merge")
     changed = (progress.join(before, "challenge_id", "left")
                .filter(F.col("_c0").isNull() | (F.col("cursor") != F.col("_c0")) | (F.col("pings") != F.col("_p0")))
                .select(*PROGRESS_SCHEMA.fieldNames()))
     store.append_batch(changed, tables.progress, batch_id, "challenge_id")
-    events = changed.select("challenge_id", F.when(F.col("complete"), F.lit("complete"))
+    # Read back, so that rides are replayed once, and a batch that stopped here still reports its events when run again.
+    written = store.read_committed(spark, tables.progress, PROGRESS_SCHEMA, buckets, F.col("batch") == batch_id).drop("batch")
+    events = written.select("challenge_id", F.when(F.col("complete"), F.lit("complete"))
                             .otherwise(F.lit("in_progress")).alias("status"), "cursor", "pings")
     store.append_batch(events, tables.events, batch_id, "challenge_id")
-    return store.read_committed(spark, tables.progress, PROGRESS_SCHEMA, buckets).filter(
-        F.col("batch") == batch_id).drop("batch")
+    return written
 
 
 def final_progress(tables: RideTables, spark: SparkSession, challenges: DataFrame, trails: DataFrame) -> DataFrame:
     """Progress of every challenge: stored progress, or the untouched state for challenges without pings."""
     stored = tables.current_progress(spark)
     idle = rides.ride_progress(challenges, spark.createDataFrame([], RIDE_PINGS), trails)
-    return (idle.join(stored.select("challenge_id"), "challenge_id", "left_anti").unionByName(
-        stored.join(challenges.select(F.col("id").alias("challenge_id")), "challenge_id", "left_semi")))
+    return (idle.join(stored.select("challenge_id").hint("merge"), "challenge_id", "left_anti").unionByName(
+        stored.join(challenges.select(F.col("id").alias("challenge_id")).hint("merge"), "challenge_id", "left_semi")))
 
 
 STATUS_EVENT_SCHEMA = StructType([

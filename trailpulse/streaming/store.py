@@ -50,15 +50,17 @@ def append_batch(df: DataFrame, table: str, batch: int, bucket_key: str, partiti
     """Write ``df`` as micro-batch ``batch`` of ``table`` exactly once (a committed batch is skipped).
 
     ``partition_by`` names further columns of ``df`` to partition by (e.g. a
-    day), so readers can prune on them as well as on the bucket.
+    day), so readers can prune on them as well as on the bucket.  Rows are first
+    gathered by these folders; otherwise each task would add a file to every one.
     """
     spark = df.sparkSession
     if is_committed(spark, table, batch):
         return
     attempt = "a" + uuid.uuid4().hex
-    (df.withColumn("_bucket", bucket_of(F.col(bucket_key)))
+    folders = ["_bucket", *partition_by]
+    (df.withColumn("_bucket", bucket_of(F.col(bucket_key))).hint("rebalance", *map(F.col, folders))
      .withColumn("batch", F.lit(batch).cast("long")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("_bucket", *partition_by, "batch", "attempt").parquet(f"{table}/data"))
+     .write.mode("append").partitionBy(*folders, "batch", "attempt").parquet(f"{table}/data"))
     spark.createDataFrame([(batch, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table}/_commits")
 
 
@@ -120,7 +122,8 @@ def read_current(spark: SparkSession, table: str, schema: StructType, keys: list
         if where is not None:
             base = base.filter(where)
         rows = rows.unionByName(base.drop("_bucket").withColumn("batch", F.lit(upto).cast("long")))
-    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    # Stored keys compress so well that Spark would take millions of them for a small table and broadcast it.
+    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch")).hint("merge")
     return rows.join(newest, [*keys, "batch"], "left_semi").drop("batch")
 
 
