@@ -63,6 +63,12 @@ def order_key(df: DataFrame, order: Sequence[str]) -> Column:
     return (micros * F.lit(str(2 ** 64)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 
+def _last_known(positioned: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per ``keys`` group, the non-NULL value of each column at the highest ``_position`` (a column, so that it is computed once per row)."""
+    return positioned.groupBy(*keys).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_position"))).alias(c) for c in columns])
+
+
 def fill_tasks(raw: DataFrame) -> int | None:
     """Number of tasks for filling ``raw`` with at most about ``FILL_TASK_ROWS`` rows in each; None if Spark's own choice keeps to that.
 
@@ -100,9 +106,7 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     dealt = blocked.repartition(tasks, *keys, "_blk") if tasks else blocked
     local = dealt.select(*others, *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in columns])
 
-    position = order_key(blocked, order)
-    tails = blocked.groupBy(*keys, "_blk").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
+    tails = _last_known(blocked.withColumn("_position", order_key(blocked, order)), [*keys, "_blk"], columns)
     if initial is not None:
         blk_type = tails.schema["_blk"].dataType
         tails = tails.unionByName(initial.select(*keys, F.lit(None).cast(blk_type).alias("_blk"), *columns))
@@ -137,9 +141,7 @@ def clamp_expressions(spec: FeedSpec) -> dict[str, Column]:
 
 def last_values(parsed_valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Last non-NULL value of each column per device, by (datetime, seq): the fill carried into later rows."""
-    position = order_key(parsed_valid, ["datetime", "seq"])
-    return parsed_valid.groupBy("dev_id").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
+    return _last_known(parsed_valid.withColumn("_position", order_key(parsed_valid, ["datetime", "seq"])), ["dev_id"], columns)
 
 
 def _valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -154,9 +156,8 @@ def _valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 def day_tails(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per device and reading date, the last non-NULL value of each kept measure (what that day carries forward)."""
     valid = _valid_rows(raw, spec)
-    position = order_key(valid, ["datetime", "seq"])
-    return valid.groupBy("dev_id", F.to_date("datetime").alias("date")).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in spec.kept])
+    positioned = valid.withColumns({"date": F.to_date("datetime"), "_position": order_key(valid, ["datetime", "seq"])})
+    return _last_known(positioned, ["dev_id", "date"], spec.kept)
 
 
 def carry_from_tails(tails: DataFrame, columns: Sequence[str]) -> DataFrame:
