@@ -17,7 +17,7 @@ from trailpulse.llm.language import fit_language_model, identify_languages
 from trailpulse.llm.mixing import mix_plan, mixed_documents, turned_weights
 from trailpulse.llm.near_duplicates import near_duplicates
 from trailpulse.llm.pieces import checked_pieces, fit_pieces
-from trailpulse.llm.queries import labelled_documents
+from trailpulse.llm.queries import document_labels
 from trailpulse.llm.toxicity import fit_toxicity_model, score_toxicity
 from trailpulse.session import output_root
 from trailpulse.sources.tables import read_table
@@ -33,7 +33,7 @@ _KEY = "corpus_row_key"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    model = fit_toxicity_model(labelled_documents(spark, sf_dir, "toxic"))
+    model = fit_toxicity_model(document_labels(spark, sf_dir, "toxic"), texts=read_table(spark, sf_dir, "documents"))
     return _without(docs, score_toxicity(_keyed(docs), model).filter("predicted = 1"))
 
 
