@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import normalise
 from trailpulse.operators import cleaning
 from trailpulse.schemas import BIDIRECTIONAL
+from trailpulse.streaming import feeds
 
 
 def _readings(spark, days):
@@ -27,3 +28,21 @@ def test_cleaning_deals_a_large_feed_to_more_tasks(spark, monkeypatch):
     per_task = many.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(per_task) > 12
     assert normalise(tuple(r) for r in many.collect()) == normalise(tuple(r) for r in few.collect())
+
+
+def test_a_micro_batch_is_read_once(spark, tmp_path):
+    """Storing, quarantine and cleaning of a micro-batch share one pass over its source."""
+    raw = _readings(spark, 4)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(raw.collect(), 2).map(counted), BIDIRECTIONAL.schema)
+    tables = feeds.FeedTables(str(tmp_path), BIDIRECTIONAL)
+    feeds.clean_micro_batch(tables, batch, 0)
+    assert reads.value == 96
+    want = cleaning.clean_feed(raw, BIDIRECTIONAL)
+    got = tables.current_clean(spark).select(*want.columns)
+    assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())

@@ -80,7 +80,7 @@ def fill_tasks(raw: DataFrame) -> int | None:
 
 def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str],
                  block: Column, null_keys: bool = False, initial: DataFrame | None = None,
-                 keep_block: bool = False, tasks: int | None = None) -> DataFrame:
+                 keep_block: bool = False, tasks: int | None = None, tails: DataFrame | None = None) -> DataFrame:
     """Replace each NULL in ``columns`` by the last earlier non-NULL value of its key group.
 
     "Earlier" follows ``order`` (one integer column, or a timestamp and an
@@ -96,7 +96,9 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     before the first row of each group, e.g. from history that is not being
     recomputed.  ``keep_block`` keeps the ``_blk`` column, whose partitioning
     a following aggregation can reuse.  ``tasks`` fixes the number of tasks
-    that the blocks are dealt to (see :func:`fill_tasks`).
+    that the blocks are dealt to (see :func:`fill_tasks`).  ``tails`` (keys,
+    ``_blk`` and columns) gives the last values of every block if they are
+    stored already.
     """
     keys, order, columns = list(keys), list(order), list(columns)
     blocked = df.withColumn("_blk", block)
@@ -106,7 +108,9 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     dealt = blocked.repartition(tasks, *keys, "_blk") if tasks else blocked
     local = dealt.select(*others, *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in columns])
 
-    tails = _last_known(blocked.withColumn("_position", order_key(blocked, order)), [*keys, "_blk"], columns)
+    stored = tails is not None
+    if not stored:
+        tails = _last_known(blocked.withColumn("_position", order_key(blocked, order)), [*keys, "_blk"], columns)
     if initial is not None:
         blk_type = tails.schema["_blk"].dataType
         tails = tails.unionByName(initial.select(*keys, F.lit(None).cast(blk_type).alias("_blk"), *columns))
@@ -115,6 +119,10 @@ def fill_forward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], ord
     carried = tails.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_blk").alias("_key_blk"),
                            *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns])
 
+    if stored:
+        # Stored values compress so well that Spark would take millions of them for a small table and broadcast it.
+        carried = carried.hint("merge")
+
     same = (lambda a, b: a.eqNullSafe(b)) if null_keys else (lambda a, b: a == b)
     match = [same(local[k], carried[f"_key_{k}"]) for k in keys] + [local["_blk"] == carried["_key_blk"]]
     joined = local.join(carried, match, "left")
@@ -167,7 +175,7 @@ def carry_from_tails(tails: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None,
-               initial: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
+               initial: DataFrame | None = None, tasks: int | None = None, tails: DataFrame | None = None) -> DataFrame:
     """Cleaned rows of one raw feed: ``seq, dev_id, datetime, <kept measures>, site``.
 
     Rows without a device or with an invalid reading time are left out (see
@@ -182,13 +190,15 @@ def clean_feed(raw: DataFrame, spec: FeedSpec, before: DataFrame | None = None,
     recompute only the days a late upload touched.  ``initial`` gives those
     carried values directly (``dev_id`` and the kept measures).  ``tasks``
     is the number of tasks for large feeds (see :func:`fill_tasks`).
+    ``tails`` are the :func:`day_tails` of ``raw`` if they are stored already.
     """
     kept = spec.kept
     valid = _valid_rows(raw, spec)
     if before is not None:
         initial = last_values(_valid_rows(before, spec), kept)
     filled = fill_forward(valid, kept, keys=["dev_id"], order=["datetime", "seq"], block=F.to_date("datetime"),
-                          initial=initial, keep_block=True, tasks=tasks)
+                          initial=initial, keep_block=True, tasks=tasks,
+                          tails=None if tails is None else tails.withColumnRenamed("date", "_blk"))
     # The block (reading date) is implied by the time; grouping by it too lets
     # the repeat removal reuse the (device, date) partitioning of the fill.
     deduped = filled.groupBy("dev_id", "_blk", "datetime", "site", *kept).agg(F.min("seq").alias("seq"))

@@ -42,15 +42,21 @@ WEAR_SCHEMA = StructType([StructField("trail_id", LongType()), StructField("dev_
 COMPACT_EVERY = 50
 
 
-def _handler(step, compact=None, every: int = COMPACT_EVERY):
-    """foreachBatch callback that caches the micro-batch while ``step`` reads it several times,
-    and compacts the stream's versioned tables every ``every`` batches."""
+def _cached(step):
+    """``step`` with the micro-batch cached, for steps that read it several times."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             step(batch, batch_id)
         finally:
             batch.unpersist()
+    return run
+
+
+def _handler(step, compact=None, every: int = COMPACT_EVERY):
+    """foreachBatch callback that runs ``step`` and compacts the stream's versioned tables every ``every`` batches."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        step(batch, batch_id)
         if compact is not None and (batch_id + 1) % every == 0:
             compact(batch.sparkSession)
     return run
@@ -197,7 +203,7 @@ def ride_progress_stream(spark: SparkSession, base_dir: str, out_root: str | Non
         pay_once(spark, completed_rewards(changed, challenges, users), f"{base}/award_ledger")
 
     stream = ride_stream.read_ping_stream(spark, source_dir or base_dir, max_files_per_trigger=max_files_per_trigger)
-    feeds.run_until_caught_up(stream, _handler(step, tables.compact, compact_every), f"{root}/_checkpoint")
+    feeds.run_until_caught_up(stream, _handler(_cached(step), tables.compact, compact_every), f"{root}/_checkpoint")
     return ride_stream.final_progress(tables, spark, challenges, trails)
 
 
@@ -213,6 +219,6 @@ def ride_status_events(spark: SparkSession, base_dir: str, out_root: str | None
     trails = imported_trails(spark, base_dir)
     stream = ride_stream.read_ping_stream(spark, source_dir or base_dir, max_files_per_trigger=max_files_per_trigger)
     feeds.run_until_caught_up(stream, _handler(
-        lambda batch, batch_id: ride_stream.status_micro_batch(tables, batch, batch_id, challenges, trails, radius, lateness),
+        _cached(lambda batch, batch_id: ride_stream.status_micro_batch(tables, batch, batch_id, challenges, trails, radius, lateness)),
         tables.compact, compact_every), f"{root}/_checkpoint")
     return ride_stream.status_events(tables, spark, challenges, trails, radius)

@@ -118,6 +118,8 @@ class FeedTables:
 def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int], object]:
     """Store one raw micro-batch and re-clean the touched devices from their earliest touched day.
 
+    The micro-batch itself is read once, to store it; all else starts from
+    the stored rows, of which each step reads only the columns it needs.
     Only bronze days from that day on are read (partition pruning); the
     values carried into it come from the stored day tails.  Returns the
     touched devices (``dev_id, _from, _last``), their buckets and the
@@ -127,11 +129,12 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
     day = F.to_date(cleaning.parse_datetime_text(F.col("datetime")))
     store.append_batch(batch.withColumn("_day", day).withColumn("_month", F.trunc(day, "month")), tables.bronze,
                        batch_id, "dev_id", partition_by=("_month",))
-    store.append_batch(cleaning.quarantine(batch, spec.table), tables.quarantine, batch_id, "seq")
-    parsed = cleaning.parse_readings(batch.select("dev_id", "datetime", "site")).filter(
-        F.col("dev_id").isNotNull() & F.col("_ts").isNotNull())
+    stored = store.read_committed(spark, tables.bronze, _bronze_schema(spec), where=F.col("batch") == batch_id)
+    valid = F.col("dev_id").isNotNull() & F.col("_day").isNotNull()
+    store.append_batch(cleaning.quarantine(stored.filter(~valid), spec.table), tables.quarantine, batch_id, "seq")
+    parsed = cleaning.parse_readings(stored.filter(valid).select("dev_id", "datetime", "_day"))
     # One row per device, which many steps below start from.
-    touched = checkpointed(parsed.groupBy("dev_id").agg(F.min(F.to_date("_ts")).alias("_from"), F.max("_ts").alias("_last")))
+    touched = checkpointed(parsed.groupBy("dev_id").agg(F.min("_day").alias("_from"), F.max("_ts").alias("_last")))
     buckets = store.buckets_of(touched, "dev_id")
     if not buckets:
         return touched, buckets, None
@@ -142,10 +145,12 @@ def clean_micro_batch(tables: FeedTables, batch: DataFrame, batch_id: int) -> tu
     carried_tails = (store.read_current(spark, tables.tails, _tails_schema(spec), ["dev_id", "date"], buckets)
                      .join(starts, "dev_id").filter(F.col("date") < F.col("_from")))
     initial = cleaning.carry_from_tails(carried_tails, spec.kept)
-    cleaned = cleaning.clean_feed(recent, spec, initial=initial, tasks=cleaning.fill_tasks(recent)).withColumn("date", F.to_date("datetime"))
+    store.append_batch(cleaning.day_tails(recent, spec), tables.tails, batch_id, "dev_id")
+    tails = store.read_committed(spark, tables.tails, _tails_schema(spec), buckets, F.col("batch") == batch_id).drop("batch")
+    cleaned = cleaning.clean_feed(recent, spec, initial=initial, tasks=cleaning.fill_tasks(recent), tails=tails).withColumn(
+        "date", F.to_date("datetime"))
     store.append_batch(cleaned.withColumn("_month", F.trunc("date", "month")), tables.clean, batch_id, "dev_id",
                        partition_by=("_month",))
-    store.append_batch(cleaning.day_tails(recent, spec), tables.tails, batch_id, "dev_id")
     return touched, buckets, earliest
 
 
