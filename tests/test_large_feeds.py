@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import normalise
 from trailpulse.operators import cleaning
 from trailpulse.schemas import BIDIRECTIONAL
-from trailpulse.streaming import feeds
+from trailpulse.streaming import feeds, store
 
 
 def _readings(spark, days):
@@ -46,3 +46,22 @@ def test_a_micro_batch_is_read_once(spark, tmp_path):
     want = cleaning.clean_feed(raw, BIDIRECTIONAL)
     got = tables.current_clean(spark).select(*want.columns)
     assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
+
+
+def test_versions_are_compared_only_once_there_are_several(spark, tmp_path):
+    """A table written by one batch is read as it is; from the second on, the newest version of each key counts."""
+    table, schema = str(tmp_path), spark.createDataFrame([], "k long, v string").schema
+
+    def current():
+        return store.read_current(spark, table, schema, ["k"])
+
+    store.append_batch(spark.createDataFrame([(1, "a"), (2, "a"), (None, "a")], schema), table, 0, "k")
+    first = current()
+    assert "Aggregate [k" not in first._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, first.collect())) == [(1, "a"), (2, "a")]
+    store.append_batch(spark.createDataFrame([(2, "b")], schema), table, 1, "k")
+    assert sorted(map(tuple, current().collect())) == [(1, "a"), (2, "b")]
+    store.compact(spark, table, schema, ["k"], "k")
+    assert sorted(map(tuple, current().collect())) == [(1, "a"), (2, "b")]
+    store.append_batch(spark.createDataFrame([(1, "c")], schema), table, 2, "k")
+    assert sorted(map(tuple, current().collect())) == [(1, "c"), (2, "b")]

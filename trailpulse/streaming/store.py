@@ -122,6 +122,9 @@ def read_current(spark: SparkSession, table: str, schema: StructType, keys: list
         if where is not None:
             base = base.filter(where)
         rows = rows.unionByName(base.drop("_bucket").withColumn("batch", F.lit(upto).cast("long")))
+    if (base_path is not None) + _commits(spark, table).filter(later).select("batch").distinct().limit(2).count() < 2:
+        # Nothing was written twice yet, as after the first load of a long record.
+        return rows.dropna(subset=keys).drop("batch")
     # Stored keys compress so well that Spark would take millions of them for a small table and broadcast it.
     newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch")).hint("merge")
     return rows.join(newest, [*keys, "batch"], "left_semi").drop("batch")
